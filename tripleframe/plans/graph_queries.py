@@ -379,3 +379,298 @@ def federated_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     pats = [("?u", dv("makesPurchase"), "?b"), ("?b", dv("purchaseFor"), PRODUCT_1),
             ("?u", pn("name"), "?n")]
     return P.match_graph(fed, pats).select("u", "b", "n")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what one query above returns, over the original
+# ``graph_triples(subject, predicate, object, source)`` table, sharing no code
+# with the DataFrame plans.
+
+_DV = "http://data.example.org/vocab#"
+_PN = "http://people.example.net/ns#"
+_XSD = "http://www.w3.org/2001/XMLSchema#"
+
+
+def _num_sql(x: str) -> str:
+    """SQL for a term's numeric value (NaN kept); NULL when not a number."""
+    return (f"(CASE WHEN {x} LIKE '\"%' AND regexp_extract({x}, '(?s)\"\\^\\^<([^\"]*)>$', 1) IN "
+            f"('{_XSD}integer', '{_XSD}decimal', '{_XSD}double') "
+            f"THEN TRY_CAST(regexp_extract({x}, '(?s)^\"(.*)\"', 1) AS DOUBLE) "
+            f"WHEN regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({x} AS DOUBLE) END)")
+
+
+def _cmp_sql(x: str) -> str:
+    """Numeric value with NaN as NULL."""
+    return f"(CASE WHEN isnan({_num_sql(x)}) THEN NULL ELSE {_num_sql(x)} END)"
+
+
+def _lex_sql(x: str) -> str:
+    return f"(CASE WHEN {x} LIKE '\"%' THEN regexp_extract({x}, '(?s)^\"(.*)\"', 1) END)"
+
+
+def _pat(pred: str, s: str = "subject", o: str = "object", name: str = "t") -> str:
+    return (f"(SELECT subject AS {s}, object AS {o} FROM graph_triples "
+            f"WHERE predicate = '<{pred}>' AND subject IS NOT NULL AND object IS NOT NULL) {name}")
+
+
+COUNT_PATTERN_SQL = """
+SELECT r.request, COUNT(g.subject) AS total FROM (VALUES
+ (1, NULL, NULL, NULL), (2, '<http://data.example.org/user/1>', NULL, NULL),
+ (3, NULL, '<http://data.example.org/vocab#follows>', NULL), (4, NULL, NULL, '<http://data.example.org/user/2>'),
+ (5, '<http://data.example.org/user/1>', '<http://data.example.org/vocab#follows>', NULL),
+ (6, '<http://data.example.org/user/1>', NULL, '<http://data.example.org/user/2>'),
+ (7, NULL, '<http://data.example.org/vocab#follows>', '<http://data.example.org/user/2>'),
+ (8, '<http://data.example.org/user/1>', '<http://data.example.org/vocab#follows>', '<http://data.example.org/user/2>')
+) r(request, cs, cp, co)
+LEFT JOIN graph_triples g ON (r.cs IS NULL OR g.subject = r.cs) AND (r.cp IS NULL OR g.predicate = r.cp)
+  AND (r.co IS NULL OR g.object = r.co)
+GROUP BY r.request
+"""
+
+FIND_TRIPLES_SQL = """
+SELECT r.request, g.subject AS s, g.predicate AS p, g.object AS o FROM (VALUES
+ (1, NULL, NULL, NULL), (2, '<http://data.example.org/user/1>', NULL, NULL),
+ (3, NULL, '<http://data.example.org/vocab#follows>', NULL), (4, NULL, NULL, '<http://data.example.org/user/2>'),
+ (5, '<http://data.example.org/user/1>', '<http://data.example.org/vocab#follows>', NULL),
+ (6, '<http://data.example.org/user/1>', NULL, '<http://data.example.org/user/2>'),
+ (7, NULL, '<http://data.example.org/vocab#follows>', '<http://data.example.org/user/2>'),
+ (8, '<http://data.example.org/user/1>', '<http://data.example.org/vocab#follows>', '<http://data.example.org/user/2>')
+) r(request, cs, cp, co)
+JOIN graph_triples g ON (r.cs IS NULL OR g.subject = r.cs) AND (r.cp IS NULL OR g.predicate = r.cp)
+  AND (r.co IS NULL OR g.object = r.co)
+"""
+
+PATTERN_CARDINALITIES_SQL = f"""
+SELECT r.pattern, COUNT(g.subject) AS total FROM (VALUES
+ (1, '<{_DV}likes>', NULL), (2, '<{_DV}hasReview>', NULL), (3, '<{_DV}reviewer>', NULL),
+ (4, '<{_DV}nationality>', NULL), (5, '<{_DV}includes>', NULL),
+ (6, '<{_DV}eligibleRegion>', '<http://data.example.org/country/0>')) r(pattern, cp, co)
+LEFT JOIN graph_triples g ON g.predicate = r.cp AND (r.co IS NULL OR g.object = r.co)
+GROUP BY r.pattern
+"""
+
+SOURCE_COVERAGE_SQL = f"""
+WITH pats(pattern, cp, co) AS (VALUES (1, '<{_DV}makesPurchase>', NULL),
+  (2, '<{_DV}purchaseFor>', '<http://data.example.org/product/1>'), (3, '<{_PN}name>', NULL)),
+srcs AS (SELECT DISTINCT source FROM graph_triples),
+per AS (
+  SELECT pats.pattern, srcs.source,
+         (SELECT COUNT(*) FROM graph_triples g WHERE g.source = srcs.source AND g.predicate = pats.cp
+            AND (pats.co IS NULL OR g.object = pats.co)) AS total
+  FROM pats CROSS JOIN srcs)
+SELECT pattern, source, total FROM per
+UNION ALL SELECT pattern, NULL, SUM(total)::BIGINT FROM per GROUP BY pattern
+"""
+
+MATCH_PATTERN_SQL = f"""
+SELECT subject AS x FROM graph_triples
+WHERE predicate = '<{_DV}follows>' AND subject = object
+"""
+
+ASK_PATTERN_SQL = f"""
+SELECT EXISTS (SELECT 1 FROM graph_triples WHERE predicate = '<{_DV}follows>' AND subject = object) AS answer
+"""
+
+BGP_LINEAR_SQL = f"""
+SELECT a.u, b.c, k.k FROM {_pat(_DV + 'follows', 'u', 'x', 'a')}
+JOIN {_pat(_DV + 'livesIn', 'u', 'c', 'b')} ON a.u = b.u
+JOIN {_pat(_DV + 'inCountry', 'c', 'k', 'k')} ON b.c = k.c
+WHERE a.x = '<http://data.example.org/user/1>'
+"""
+
+BGP_STAR_SQL = f"""
+SELECT n.u, n.n, a.a, e.e FROM {_pat(_PN + 'name', 'u', 'n', 'n')}
+JOIN {_pat(_PN + 'age', 'u', 'a', 'a')} ON n.u = a.u
+JOIN {_pat(_PN + 'email', 'u', 'e', 'e')} ON n.u = e.u
+JOIN {_pat(_DV + 'nationality', 'u', 'k', 'k')} ON n.u = k.u
+WHERE k.k = '<http://data.example.org/country/3>'
+"""
+
+BGP_SNOWFLAKE_SQL = f"""
+SELECT g.p, l.l, i.o, x.x, t.t, tl.tl FROM {_pat(_DV + 'hasGenre', 'p', 'genre', 'g')}
+JOIN {_pat('http://www.w3.org/2000/01/rdf-schema#label', 'p', 'l', 'l')} ON g.p = l.p
+JOIN {_pat(_DV + 'includes', 'o', 'p', 'i')} ON i.p = g.p
+JOIN {_pat(_DV + 'price', 'o', 'x', 'x')} ON x.o = i.o
+JOIN {_pat(_DV + 'offers', 't', 'o', 't')} ON t.o = i.o
+JOIN {_pat('http://www.w3.org/2000/01/rdf-schema#label', 't', 'tl', 'tl')} ON tl.t = t.t
+WHERE g.genre = '<http://data.example.org/genre/2>'
+"""
+
+BGP_COMPLEX_SQL = f"""
+SELECT l.u, l.p, h.r, n.k, i.o FROM {_pat(_DV + 'likes', 'u', 'p', 'l')}
+JOIN {_pat(_DV + 'hasReview', 'p', 'r', 'h')} ON h.p = l.p
+JOIN {_pat(_DV + 'reviewer', 'r', 'u', 'v')} ON v.r = h.r AND v.u = l.u
+JOIN {_pat(_DV + 'nationality', 'u', 'k', 'n')} ON n.u = l.u
+JOIN {_pat(_DV + 'includes', 'o', 'p', 'i')} ON i.p = l.p
+JOIN {_pat(_DV + 'eligibleRegion', 'o', 'k', 'e')} ON e.o = i.o AND e.k = n.k
+"""
+
+CROSS_PATTERNS_SQL = f"""
+SELECT a.object AS n, b.object AS l FROM graph_triples a, graph_triples b
+WHERE a.subject = '<http://data.example.org/user/1>' AND a.predicate = '<{_PN}name>' AND a.object IS NOT NULL
+  AND b.subject = '<http://data.example.org/product/1>'
+  AND b.predicate = '<http://www.w3.org/2000/01/rdf-schema#label>' AND b.object IS NOT NULL
+"""
+
+OPTIONAL_MATCH_SQL = f"""
+SELECT n.u, n.n, a.a FROM {_pat(_PN + 'name', 'u', 'n', 'n')}
+LEFT JOIN (SELECT * FROM {_pat(_PN + 'age', 'u', 'a', 'x')} WHERE {_cmp_sql('x.a')} >= 65) a ON a.u = n.u
+"""
+
+WITHOUT_MATCH_SQL = f"""
+SELECT n.u, n.n FROM {_pat(_PN + 'name', 'u', 'n', 'n')}
+WHERE NOT EXISTS (SELECT 1 FROM graph_triples g WHERE g.subject = n.u AND g.predicate = '<{_PN}email>')
+"""
+
+THETA_MATCH_SQL = f"""
+SELECT f.u, f.v, a.a, b.b FROM {_pat(_DV + 'follows', 'u', 'v', 'f')}
+JOIN {_pat(_PN + 'age', 'u', 'a', 'a')} ON a.u = f.u
+JOIN {_pat(_PN + 'age', 'v', 'b', 'b')} ON b.v = f.v
+WHERE {_cmp_sql('a.a')} > {_cmp_sql('b.b')}
+"""
+
+JOIN_PATTERN_SQL = f"""
+WITH lft AS (SELECT n.u, n.n, c.c FROM {_pat(_PN + 'name', 'u', 'n', 'n')}
+             LEFT JOIN {_pat(_DV + 'livesIn', 'u', 'c', 'c')} ON c.u = n.u),
+rgt AS (SELECT * FROM {_pat(_DV + 'inCountry', 'c', 'k', 'r')})
+SELECT lft.u, lft.n, rgt.c, rgt.k FROM lft JOIN rgt ON lft.c IS NULL OR lft.c = rgt.c
+"""
+
+UNION_BINDINGS_SQL = f"""
+SELECT u, x, NULL AS c FROM {_pat(_PN + 'email', 'u', 'x', 'a')}
+UNION ALL SELECT u, NULL, c FROM {_pat(_DV + 'livesIn', 'u', 'c', 'b')}
+"""
+
+SELECT_VARS_SQL = f"""
+SELECT n, NULL AS missing FROM {_pat(_PN + 'name', 'u', 'n', 'a')}
+"""
+
+FILTER_BINDINGS_SQL = f"""
+SELECT r, v FROM {_pat(_DV + 'rating', 'r', 'v', 'a')} WHERE {_cmp_sql('v')} > 8
+"""
+
+DISTINCT_BINDINGS_SQL = f"""
+SELECT DISTINCT n.n, e.e FROM {_pat(_PN + 'name', 'u', 'n', 'n')}
+LEFT JOIN {_pat(_PN + 'email', 'u', 'e', 'e')} ON e.u = n.u
+"""
+
+ORDER_BY_TERMS_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY {_cmp_sql('v')} IS NULL, {_cmp_sql('v')} DESC, r, v) AS pos, r, v
+FROM {_pat(_DV + 'rating', 'r', 'v', 'a')}
+"""
+
+TOP_K_BINDINGS_SQL = f"""
+SELECT * FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY {_cmp_sql('a')} DESC, u, a) AS pos, u, a
+  FROM {_pat(_PN + 'age', 'u', 'a', 'x')} WHERE {_cmp_sql('a')} IS NOT NULL)
+WHERE pos BETWEEN 11 AND 110
+"""
+
+PAGE_TRIPLES_SQL = f"""
+SELECT * FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY subject, predicate, object) AS pos, subject AS s, predicate AS p, object AS o
+  FROM graph_triples WHERE predicate = '<{_DV}likes>' AND object = '<http://data.example.org/product/1>')
+WHERE pos BETWEEN 201 AND 300
+"""
+
+DESCRIBE_RESOURCES_SQL = f"""
+SELECT DISTINCT subject AS s, predicate AS p, object AS o FROM graph_triples
+WHERE subject IN (SELECT object FROM graph_triples
+                  WHERE subject = '<http://data.example.org/user/1>' AND predicate = '<{_DV}likes>')
+"""
+
+CONSTRUCT_GRAPH_SQL = f"""
+WITH sol AS (SELECT l.u, l.p, e.e FROM {_pat(_DV + 'likes', 'u', 'p', 'l')}
+             LEFT JOIN {_pat(_PN + 'email', 'u', 'e', 'e')} ON e.u = l.u)
+SELECT DISTINCT p AS s, '<{_DV}likedBy>' AS p, u AS o FROM sol
+UNION SELECT DISTINCT u, '<{_DV}contact>', e FROM sol WHERE e IS NOT NULL
+"""
+
+LIKED_OR_REVIEWED_SQL = f"""
+WITH prods AS (
+  SELECT object AS p FROM graph_triples WHERE subject = '<http://data.example.org/user/1>'
+    AND predicate = '<{_DV}likes>' AND object IS NOT NULL
+  UNION ALL
+  SELECT h.subject FROM graph_triples r JOIN graph_triples h ON h.object = r.subject
+  WHERE r.predicate = '<{_DV}reviewer>' AND r.object = '<http://data.example.org/user/1>'
+    AND h.predicate = '<{_DV}hasReview>' AND h.subject IS NOT NULL),
+lab AS (SELECT DISTINCT prods.p, l.object AS l FROM prods JOIN graph_triples l ON l.subject = prods.p
+        WHERE l.predicate = '<http://www.w3.org/2000/01/rdf-schema#label>' AND l.object IS NOT NULL)
+SELECT * FROM (SELECT ROW_NUMBER() OVER (ORDER BY l, p) AS pos, p, l FROM lab) WHERE pos <= 20
+"""
+
+OPTIONAL_FILTER_SQL = f"""
+WITH users AS (
+  SELECT k.u, n.n FROM {_pat(_DV + 'nationality', 'u', 'k', 'k')}
+  JOIN {_pat(_PN + 'name', 'u', 'n', 'n')} ON n.u = k.u
+  WHERE k.k = '<http://data.example.org/country/3>' AND starts_with({_lex_sql('n.n')}, 'K')),
+sol AS (SELECT users.u, users.n, e.e FROM users LEFT JOIN {_pat(_PN + 'email', 'u', 'e', 'e')} ON e.u = users.u)
+SELECT * FROM (SELECT ROW_NUMBER() OVER (ORDER BY n, u, e NULLS FIRST) AS pos, u, n, e FROM sol) WHERE pos <= 50
+"""
+
+TERM_ARITHMETIC_SQL = f"""
+SELECT p.o, p.x, 2 * {_num_sql('p.x')} - 1 AS doubled, NULL::DOUBLE AS share, {_num_sql('p.x')} / 4 AS ratio
+FROM {_pat(_DV + 'price', 'o', 'x', 'p')} JOIN {_pat(_DV + 'validThrough', 'o', 'd', 'd')} ON d.o = p.o
+"""
+
+TERM_EQUALITY_SQL = f"""
+SELECT u, v, u = v AS same, u <> v AS differ FROM {_pat(_DV + 'follows', 'u', 'v', 'f')}
+"""
+
+TERM_COMPARISON_SQL = f"""
+SELECT u, a, {_cmp_sql('a')} >= 18 AS adult FROM {_pat(_PN + 'age', 'u', 'a', 'x')}
+"""
+
+TERM_LOGIC_SQL = f"""
+SELECT n.u, n.n, a.a, (NOT ({_cmp_sql('a.a')} < 30)) OR starts_with({_lex_sql('n.n')}, 'K') AS value
+FROM {_pat(_PN + 'name', 'u', 'n', 'n')} LEFT JOIN {_pat(_PN + 'age', 'u', 'a', 'a')} ON a.u = n.u
+"""
+
+TERM_LANG_SQL = f"""
+SELECT p, c, CASE WHEN c LIKE '"%' THEN lower(regexp_extract(c, '(?s)^".*"@([^"]*)$', 1)) END AS lang
+FROM {_pat(_DV + 'caption', 'p', 'c', 'x')}
+"""
+
+TERM_LANG_MATCHES_SQL = f"""
+SELECT p, c FROM {_pat(_DV + 'caption', 'p', 'c', 'x')}
+WHERE lower(regexp_extract(c, '(?s)^".*"@([^"]*)$', 1)) = 'en'
+   OR starts_with(lower(regexp_extract(c, '(?s)^".*"@([^"]*)$', 1)), 'en-')
+"""
+
+TERM_REGEX_SQL = f"""
+SELECT u, n FROM {_pat(_PN + 'name', 'u', 'n', 'x')} WHERE regexp_matches({_lex_sql('n')}, 'a[a-z]* T')
+"""
+
+TERM_STR_SQL = """
+SELECT predicate AS p, object AS o,
+  CASE WHEN object LIKE '<%>' THEN '"' || substr(object, 2, length(object) - 2) || '"'
+       WHEN object LIKE '\\_:%' ESCAPE '\\' THEN '"' || object || '"' ELSE object END AS str
+FROM graph_triples WHERE subject = '<http://data.example.org/user/1>' AND object IS NOT NULL
+  AND predicate IS NOT NULL
+"""
+
+TERM_TO_DOUBLE_SQL = f"""
+SELECT r, v, {_num_sql('v')} AS d FROM {_pat(_DV + 'rating', 'r', 'v', 'x')}
+"""
+
+TERM_BOUND_SQL = f"""
+SELECT n.u, n.n, e.e, e.e IS NOT NULL AS has_email FROM {_pat(_PN + 'name', 'u', 'n', 'n')}
+LEFT JOIN {_pat(_PN + 'email', 'u', 'e', 'e')} ON e.u = n.u
+"""
+
+FEDERATE_SOURCES_SQL = """
+SELECT CASE WHEN subject LIKE '\\_:%' ESCAPE '\\' THEN '_:' || source || '_' || substr(subject, 3) ELSE subject END AS s,
+       predicate AS p,
+       CASE WHEN object LIKE '\\_:%' ESCAPE '\\' THEN '_:' || source || '_' || substr(object, 3) ELSE object END AS o,
+       source
+FROM graph_triples
+"""
+
+FEDERATED_MATCH_SQL = f"""
+WITH fed AS ({FEDERATE_SOURCES_SQL})
+SELECT m.s AS u, m.o AS b, n.o AS n FROM fed m
+JOIN fed f ON f.s = m.o JOIN fed n ON n.s = m.s
+WHERE m.p = '<{_DV}makesPurchase>' AND f.p = '<{_DV}purchaseFor>' AND f.o = '<http://data.example.org/product/1>'
+  AND n.p = '<{_PN}name>' AND n.o IS NOT NULL AND m.o IS NOT NULL AND m.s IS NOT NULL
+"""
