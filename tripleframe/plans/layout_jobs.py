@@ -192,3 +192,99 @@ PREDICATE_USAGE_SQL = """
 SELECT source, p AS predicate, COUNT(*) AS triples
 FROM graph_triples GROUP BY source, p
 """
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+STORED_TRIPLES_SQL = "SELECT subject, predicate, object, source FROM graph_triples"
+
+DELIMITED_TRIPLES_SQL = "SELECT subject AS s, predicate AS p, object AS o, source FROM graph_triples"
+
+SKOLEMIZED_SQL = """
+SELECT CASE WHEN subject LIKE '\\_:%' ESCAPE '\\'
+            THEN '<http://fragments.example.org/.well-known/genid/' || source || '/' || substr(subject, 3) || '>'
+            ELSE subject END AS subject,
+       predicate,
+       CASE WHEN object LIKE '\\_:%' ESCAPE '\\'
+            THEN '<http://fragments.example.org/.well-known/genid/' || source || '/' || substr(object, 3) || '>'
+            ELSE object END AS object,
+       source
+FROM graph_triples
+"""
+
+DESKOLEMIZED_SQL = """
+SELECT CASE WHEN subject LIKE '\\_:%' ESCAPE '\\'
+            THEN '_:' || regexp_replace(source || '/' || substr(subject, 3), '[^A-Za-z0-9_]', '_', 'g')
+            ELSE subject END AS subject,
+       predicate,
+       CASE WHEN object LIKE '\\_:%' ESCAPE '\\'
+            THEN '_:' || regexp_replace(source || '/' || substr(object, 3), '[^A-Za-z0-9_]', '_', 'g')
+            ELSE object END AS object,
+       source
+FROM graph_triples
+"""
+
+VALIDATED_SQL = """
+SELECT subject, predicate, object, source,
+  CASE WHEN subject IS NULL OR predicate IS NULL OR object IS NULL THEN 'null_term'
+       WHEN NOT (regexp_full_match(subject, '<[^ <>"]+>') OR regexp_full_match(subject, '_:[A-Za-z0-9_.\\-]+'))
+         THEN 'bad_subject'
+       WHEN NOT regexp_full_match(predicate, '<[^ <>"]+>') THEN 'bad_predicate'
+       WHEN NOT (regexp_full_match(object, '<[^ <>"]+>') OR regexp_full_match(object, '_:[A-Za-z0-9_.\\-]+')
+                 OR regexp_full_match(object, '(?s)".*"(@[A-Za-z]+(-[A-Za-z0-9]+)*|\\^\\^<[^ <>"]+>)?'))
+         THEN 'bad_object'
+  END AS reason
+FROM graph_triples
+"""
+
+SHORT_LABELS_SQL = """
+SELECT term,
+  CASE WHEN term LIKE '<%>' THEN
+         CASE WHEN regexp_extract(substr(term, 2, length(term) - 2), '([^#/]*)$', 1) = ''
+              THEN substr(term, 2, length(term) - 2)
+              ELSE regexp_extract(substr(term, 2, length(term) - 2), '([^#/]*)$', 1) END
+       WHEN regexp_matches(term, '(?s)^".*"') THEN regexp_extract(term, '(?s)^"(.*)"', 1)
+       ELSE term END AS label
+FROM (SELECT DISTINCT object AS term FROM graph_triples WHERE object IS NOT NULL)
+"""
+
+STAR_MATCH_SQL = """
+SELECT DISTINCT n.subject AS u, n.object AS n, e.object AS e
+FROM graph_triples n JOIN graph_triples e ON e.subject = n.subject
+JOIN graph_triples k ON k.subject = n.subject
+WHERE n.predicate = '<http://people.example.net/ns#name>' AND n.object IS NOT NULL
+  AND e.predicate = '<http://people.example.net/ns#email>' AND e.object IS NOT NULL
+  AND k.predicate = '<http://data.example.org/vocab#nationality>' AND k.object = '<http://data.example.org/country/3>'
+"""
+
+STAR_JOIN_SQL = """
+SELECT DISTINCT n.subject AS u, n.object AS n, l.object AS p, lb.object AS l
+FROM graph_triples n
+JOIN graph_triples k ON k.subject = n.subject
+JOIN graph_triples l ON l.subject = n.subject
+JOIN graph_triples lb ON lb.subject = l.object
+JOIN graph_triples g ON g.subject = l.object
+WHERE n.predicate = '<http://people.example.net/ns#name>' AND n.object IS NOT NULL
+  AND k.predicate = '<http://data.example.org/vocab#nationality>' AND k.object = '<http://data.example.org/country/3>'
+  AND l.predicate = '<http://data.example.org/vocab#likes>' AND l.object IS NOT NULL
+  AND lb.predicate = '<http://www.w3.org/2000/01/rdf-schema#label>' AND lb.object IS NOT NULL
+  AND g.predicate = '<http://data.example.org/vocab#hasGenre>' AND g.object = '<http://data.example.org/genre/2>'
+"""
+
+FLATTENED_PROPERTIES_SQL = """
+WITH subj AS (
+  SELECT DISTINCT subject AS s FROM graph_triples WHERE object IS NOT NULL AND predicate IN (
+    '<http://people.example.net/ns#name>', '<http://people.example.net/ns#email>',
+    '<http://people.example.net/ns#age>', '<http://data.example.org/vocab#nationality>',
+    '<http://data.example.org/vocab#livesIn>', '<http://data.example.org/vocab#likes>',
+    '<http://data.example.org/vocab#follows>', '<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>')),
+vals AS (SELECT DISTINCT subject AS s, predicate AS p, object AS o FROM graph_triples WHERE object IS NOT NULL)
+SELECT subj.s, n.o AS name, k.o AS nationality, l.o AS likes FROM subj
+LEFT JOIN vals n ON n.s = subj.s AND n.p = '<http://people.example.net/ns#name>'
+LEFT JOIN vals k ON k.s = subj.s AND k.p = '<http://data.example.org/vocab#nationality>'
+LEFT JOIN vals l ON l.s = subj.s AND l.p = '<http://data.example.org/vocab#likes>'
+"""
+
+SQL_OVER_GRAPH_SQL = """
+SELECT source, predicate, COUNT(*) AS triples FROM graph_triples GROUP BY source, predicate
+"""
