@@ -90,8 +90,8 @@ c AS (
     AND regexp_matches(line, '^\s*([0-9]+),(-?[0-9.]+),(-?[0-9.]+),(-?[0-9.]+)(,|$)')),
 s AS (
   SELECT log_file, line_no, parts, split_part(line, ',', 1) AS path,
-         TRY_CAST(regexp_extract(split_part(line, ',', list_position(string_split(header, ','), 'Average Runtime (Arithmetic)')),
-                                 '(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)', 1) AS DOUBLE) AS seconds
+         TRY_CAST(trim(regexp_replace(trim(split_part(line, ',', list_position(string_split(header, ','), 'Average Runtime (Arithmetic)'))),
+                                 '^[A-Za-z_][A-Za-z0-9_.]*\((.*)\)$', '\1')) AS DOUBLE) AS seconds
   FROM l WHERE fmt = 'statistics' AND NOT is_header),
 u AS (
   SELECT log_file, line_no, parts, TRY_CAST(nullif(regexp_extract(path, 'gen_queries_([0-9]+)_([A-Za-z][0-9]+)\.txt', 1), '') AS INTEGER) AS instance,

@@ -28,7 +28,6 @@ TIMING_COLUMNS = ["log_file", "line_no", "system", "scale", "template", "query_c
 _QUERY_FILE = r"gen_queries_([0-9]+)_([A-Za-z][0-9]+)\.txt"
 _ELAPSED = r"^(.*?),\s*(?:([0-9]+):)?([0-9]+):([0-9]+(?:\.[0-9]+)?)\s*$"
 _CLIENT_ROW = r"^\s*([0-9]+),(-?[0-9.]+),(-?[0-9.]+),(-?[0-9.]+)(,|$)"
-_NUMBER_IN = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 
 
 def _path_fields(path: Column) -> tuple[Column, Column]:
@@ -84,7 +83,9 @@ def read_run_log(lines: DataFrame) -> DataFrame:
     # statistics CSV
     fields = _split_csv(line)
     raw_value = F.when(F.col("stat_index") > 0, F.try_element_at(fields, F.col("stat_index").cast("int")))
-    st_seconds = F.regexp_extract(F.coalesce(raw_value, F.lit("")), _NUMBER_IN, 1).try_cast("double")
+    # Values may be wrapped as a call, e.g. np.float64(8.51); keep what is inside.
+    unwrapped = F.regexp_replace(F.trim(F.coalesce(raw_value, F.lit(""))), r"^[A-Za-z_][A-Za-z0-9_.]*\((.*)\)$", "$1")
+    st_seconds = F.trim(unwrapped).try_cast("double")
     st_inst, st_tmpl = _path_fields(F.try_element_at(fields, F.lit(1)))
 
     fmt = F.col("format")
