@@ -28,24 +28,28 @@ def _by_length(entries):
     return sorted(entries, key=lambda e: len(e[2]), reverse=True)
 
 
-def encode_term(term: Column, entries: Sequence[tuple[int, str, str]]) -> tuple[Column, Column]:
-    """(ns_id, local) of a term: the longest namespace an IRI starts with, else (0, term).
+def namespace_id(term: Column, entries: Sequence[tuple[int, str, str]]) -> Column:
+    """Id of the longest namespace that an IRI term ``<X>`` starts with, else 0 (NULL for NULL).
 
-    The namespaces form one literal array, longest first; the first one the
-    IRI starts with is the match, and a literal map gives its id. The
-    expression stays the same size whatever the dictionary holds.
+    One CASE WHEN over the namespaces, longest first, testing the stored term
+    against ``<`` + namespace; it compiles into the generated code of the scan.
     """
-    ordered = _by_length(entries)
-    inner = term.substr(F.lit(2), F.length(term) - 2)
-    is_iri = term.startswith("<") & term.endswith(">") & (F.length(term) >= 2)
-    if not ordered:
-        return (F.when(term.isNotNull(), F.lit(0)), term)
-    candidates = F.array(*[F.lit(ns) for _, _, ns in ordered])
-    match = F.when(is_iri, F.try_element_at(F.filter(candidates, lambda n: inner.startswith(n)), F.lit(1)))
-    ids = F.create_map(*[x for i, _, ns in ordered for x in (F.lit(ns), F.lit(i))])
-    ns_id = F.coalesce(F.try_element_at(ids, match), F.lit(0))
-    local = F.when(match.isNotNull(), inner.substr(F.length(match) + 1, F.length(inner))).otherwise(term)
-    return (F.when(term.isNotNull(), ns_id.cast("int")), F.when(term.isNotNull(), local))
+    is_iri = term.startswith("<") & term.endswith(">")
+    chain = None
+    for i, _prefix, namespace in _by_length(entries):
+        cond = term.startswith("<" + namespace)
+        chain = F.when(cond, F.lit(i)) if chain is None else chain.when(cond, F.lit(i))
+    ns_id = F.lit(0) if chain is None else chain.otherwise(F.lit(0))
+    return F.when(term.isNotNull(), F.when(is_iri, ns_id).otherwise(F.lit(0)).cast("int"))
+
+
+def local_name(term: Column, ns_id: Column, entries: Sequence[tuple[int, str, str]]) -> Column:
+    """The rest of the term after its namespace (whole term for id 0)."""
+    lengths = F.create_map(*[x for i, _, ns in entries for x in (F.lit(i), F.lit(len(ns)))]) \
+        if entries else F.create_map().cast("map<int,int>")
+    n = F.try_element_at(lengths, ns_id)
+    inner_len = F.length(term) - n - 2
+    return F.when(ns_id > 0, term.substr(n + 2, inner_len)).otherwise(term)
 
 
 def encode_constant(term: str | None, entries: Sequence[tuple[int, str, str]]) -> tuple[int, str] | None:
@@ -62,15 +66,22 @@ def encode_constant(term: str | None, entries: Sequence[tuple[int, str, str]]) -
 
 def encode_namespaces(triples: DataFrame, namespaces: DataFrame,
                       slots: Sequence[str] = SLOTS, keep: Sequence[str] = ("source",)) -> DataFrame:
-    """Encode every slot against the namespace dictionary."""
+    """Encode every slot against the namespace dictionary.
+
+    Ids are computed in one projection and local names from them in the next,
+    so each CASE WHEN chain is evaluated once per term.
+    """
     entries = collect_namespaces(namespaces)
-    cols = []
-    for slot in slots:
-        ns, local = encode_term(F.col(slot), entries)
-        cols += [ns.alias(f"{slot}_ns"), local.alias(f"{slot}_local")]
     extra = [c for c in triples.columns if c not in slots and (c in keep)]
     others = [c for c in triples.columns if c not in slots and c not in extra]
-    return triples.select(*others, *cols, *extra)
+    with_ids = triples.select(*others, *slots, *extra,
+                              *[namespace_id(F.col(s), entries).alias(f"{s}_ns") for s in slots])
+    cols = []
+    for slot in slots:
+        cols += [F.col(f"{slot}_ns"),
+                 F.when(F.col(slot).isNotNull(), local_name(F.col(slot), F.col(f"{slot}_ns"), entries))
+                 .alias(f"{slot}_local")]
+    return with_ids.select(*others, *cols, *extra)
 
 
 def _namespace_map(entries) -> Column:

@@ -34,52 +34,60 @@ def _money(c: str):
     return typed_field(F.col(c).cast("decimal(18,2)"), XSD_DECIMAL)
 
 
-def order_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the order graph ``s, p, o`` from the shared order tables."""
+def order_graph(spark: SparkSession, tables_dir: str, single_scan: bool = False) -> DataFrame:
+    """Build the order graph ``s, p, o`` from the shared order tables.
+
+    The default form keeps every predicate a literal of its own union branch,
+    so a pattern query reads only the tables and columns its predicates need;
+    ``single_scan=True`` reads each table once, for exporting the whole graph.
+    """
     def t(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
 
+    def rt(records: DataFrame, subject, rdf_type, fields) -> DataFrame:
+        return records_to_triples(records, subject, rdf_type, fields, single_scan=single_scan)
+
     lineitem = t("lineitem")
     parts = [
-        records_to_triples(t("region"), iri_from_template(BASE + "region/", F.col("r_regionkey")),
-                           ex("Region"), [FieldMap(ex("name"), literal_field(F.col("r_name")))]),
-        records_to_triples(t("nation"), iri_from_template(BASE + "nation/", F.col("n_nationkey")),
-                           ex("Nation"), [
-                               FieldMap(ex("name"), literal_field(F.col("n_name"))),
-                               FieldMap(ex("region"), link_field(BASE + "region/", F.col("n_regionkey"))),
-                           ]),
-        records_to_triples(t("customer"), iri_from_template(BASE + "customer/", F.col("c_custkey")),
-                           ex("Customer"), [
-                               FieldMap(ex("name"), literal_field(F.col("c_name"))),
-                               FieldMap(ex("segment"), literal_field(F.col("c_mktsegment"))),
-                               FieldMap(ex("balance"), _money("c_acctbal")),
-                               FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("c_nationkey"))),
-                           ]),
-        records_to_triples(t("supplier"), iri_from_template(BASE + "supplier/", F.col("s_suppkey")),
-                           ex("Supplier"), [
-                               FieldMap(ex("name"), literal_field(F.col("s_name"))),
-                               FieldMap(ex("balance"), _money("s_acctbal")),
-                               FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("s_nationkey"))),
-                           ]),
-        records_to_triples(t("part"), iri_from_template(BASE + "part/", F.col("p_partkey")),
-                           ex("Part"), [
-                               FieldMap(ex("name"), literal_field(F.col("p_name"))),
-                               FieldMap(ex("brand"), literal_field(F.col("p_brand"))),
-                               FieldMap(ex("size"), typed_field(F.col("p_size"), XSD_INTEGER)),
-                               FieldMap(ex("retailPrice"), _money("p_retailprice")),
-                           ]),
-        records_to_triples(t("orders"), iri_from_template(BASE + "order/", F.col("o_orderkey")),
-                           ex("Order"), [
-                               FieldMap(ex("status"), literal_field(F.col("o_orderstatus"))),
-                               FieldMap(ex("priority"), literal_field(F.col("o_orderpriority"))),
-                               FieldMap(ex("totalPrice"), _money("o_totalprice")),
-                               FieldMap(ex("date"), typed_field(
+        rt(t("region"), iri_from_template(BASE + "region/", F.col("r_regionkey")),
+           ex("Region"), [FieldMap(ex("name"), literal_field(F.col("r_name")))]),
+        rt(t("nation"), iri_from_template(BASE + "nation/", F.col("n_nationkey")),
+           ex("Nation"), [
+               FieldMap(ex("name"), literal_field(F.col("n_name"))),
+               FieldMap(ex("region"), link_field(BASE + "region/", F.col("n_regionkey"))),
+           ]),
+        rt(t("customer"), iri_from_template(BASE + "customer/", F.col("c_custkey")),
+           ex("Customer"), [
+               FieldMap(ex("name"), literal_field(F.col("c_name"))),
+               FieldMap(ex("segment"), literal_field(F.col("c_mktsegment"))),
+               FieldMap(ex("balance"), _money("c_acctbal")),
+               FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("c_nationkey"))),
+           ]),
+        rt(t("supplier"), iri_from_template(BASE + "supplier/", F.col("s_suppkey")),
+           ex("Supplier"), [
+               FieldMap(ex("name"), literal_field(F.col("s_name"))),
+               FieldMap(ex("balance"), _money("s_acctbal")),
+               FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("s_nationkey"))),
+           ]),
+        rt(t("part"), iri_from_template(BASE + "part/", F.col("p_partkey")),
+           ex("Part"), [
+               FieldMap(ex("name"), literal_field(F.col("p_name"))),
+               FieldMap(ex("brand"), literal_field(F.col("p_brand"))),
+               FieldMap(ex("size"), typed_field(F.col("p_size"), XSD_INTEGER)),
+               FieldMap(ex("retailPrice"), _money("p_retailprice")),
+           ]),
+        rt(t("orders"), iri_from_template(BASE + "order/", F.col("o_orderkey")),
+           ex("Order"), [
+               FieldMap(ex("status"), literal_field(F.col("o_orderstatus"))),
+               FieldMap(ex("priority"), literal_field(F.col("o_orderpriority"))),
+               FieldMap(ex("totalPrice"), _money("o_totalprice")),
+               FieldMap(ex("date"), typed_field(
                                    F.date_format(F.col("o_orderdate"), "yyyy-MM-dd"), XSD_DATE)),
-                               FieldMap(ex("customer"), link_field(BASE + "customer/", F.col("o_custkey"))),
-                           ]),
+               FieldMap(ex("customer"), link_field(BASE + "customer/", F.col("o_custkey"))),
+           ]),
         _pair_links(lineitem, "l_suppkey", "l_partkey", BASE + "supplier/", ex("supplies")),
         _pair_links(lineitem, "l_orderkey", "l_partkey", BASE + "order/", ex("includes")),
-        _document_triples(t("documents"), t("labels")),
+        _document_triples(t("documents"), t("labels"), single_scan),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -95,18 +103,18 @@ def _pair_links(lineitem: DataFrame, from_key: str, part_key: str, prefix: str,
                         iri_from_template(BASE + "part/", F.col(part_key)).alias("o"))
 
 
-def _document_triples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def _document_triples(documents: DataFrame, labels: DataFrame, single_scan: bool = False) -> DataFrame:
     subject = iri_from_template(BASE + "document/", F.col("doc_id"))
     excerpt = F.substring(F.col("text"), 1, EXCERPT_CHARS)
-    docs = records_to_triples(documents, subject, ex("Document"), [
+    docs = records_to_triples(documents, subject, ex("Document"), single_scan=single_scan, fields=[
         FieldMap(ex("excerpt"), tagged_field(excerpt, F.col("lang"))),
         FieldMap(ex("source"), literal_field(F.col("source"))),
     ])
     label_node = F.concat(F.lit("_:label"), F.col("doc_id").cast("string"))
     labelled = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
-    label_links = records_to_triples(labelled, subject, None, [
+    label_links = records_to_triples(labelled, subject, None, single_scan=single_scan, fields=[
         FieldMap(ex("label"), label_node)])
-    label_values = records_to_triples(labelled, label_node, None, [
+    label_values = records_to_triples(labelled, label_node, None, single_scan=single_scan, fields=[
         FieldMap(ex("quality"), typed_field(F.col("quality"), XSD_INTEGER)),
         FieldMap(ex("toxic"), typed_field(F.col("toxic"), XSD_INTEGER)),
     ])
@@ -137,7 +145,8 @@ def flagship_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def records_to_triples_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_graph(spark, tables_dir)
+    """The whole order graph, each table read once."""
+    return order_graph(spark, tables_dir, single_scan=True)
 
 
 FLAGSHIP_ORDERS_SQL = """

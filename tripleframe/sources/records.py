@@ -2,13 +2,14 @@
 
 Each record gets a type triple and one triple per mapped field, written as an
 IRI or a literal; empty and NULL values give no triple. All fields of a table
-are emitted from a single scan with ``inline(array(struct(...)))`` rather than
-one scan per field.
+are either one ``select`` per field with a literal predicate (so filters on the
+predicate prune whole branches) or one scan with ``inline(array(struct(...)))``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +55,24 @@ def link_field(prefix: str, key: Column) -> Column:
 
 
 def records_to_triples(records: DataFrame, subject: Column, rdf_type: str | None,
-                       fields: list[FieldMap]) -> DataFrame:
-    """Triples ``s, p, o`` for every record: its type and each non-empty mapped field."""
+                       fields: list[FieldMap], single_scan: bool = False) -> DataFrame:
+    """Triples ``s, p, o`` for every record: its type and each non-empty mapped field.
+
+    By default each field is its own ``select`` with a literal predicate, and
+    the selects are unioned: a later filter on ``p`` (every triple pattern
+    with a constant predicate) then removes whole branches before any scan,
+    and each remaining branch reads only its own columns. With
+    ``single_scan=True`` all fields come from one pass over the table
+    (``inline`` of an array of structs), which suits exporting the whole graph.
+    """
     entries = []
     if rdf_type is not None:
-        entries.append(F.struct(F.lit(RDF_TYPE).alias("p"), F.lit(rdf_type).alias("o")))
-    for f in fields:
-        entries.append(F.struct(F.lit(f.predicate).alias("p"), f.obj.alias("o")))
-    return (records.select(subject.alias("s"), F.inline(F.array(*entries)))
-            .where(F.col("o").isNotNull()))
+        entries.append((RDF_TYPE, F.lit(rdf_type)))
+    entries += [(f.predicate, f.obj) for f in fields]
+    if single_scan:
+        structs = [F.struct(F.lit(p).alias("p"), o.alias("o")) for p, o in entries]
+        return (records.select(subject.alias("s"), F.inline(F.array(*structs)))
+                .where(F.col("o").isNotNull()))
+    branches = [records.select(subject.alias("s"), F.lit(p).alias("p"), o.alias("o")).where(F.col("o").isNotNull())
+                for p, o in entries]
+    return reduce(lambda a, b: a.unionByName(b), branches)
