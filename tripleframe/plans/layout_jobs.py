@@ -20,7 +20,6 @@ from tripleframe.session import job_dir, materialize
 from tripleframe.sources.tables import read_graph_triples, read_table
 from tripleframe.vocab import RDF, dv, pn, rdfs
 
-TRIPLE_OUT = ["subject", "predicate", "object", "source"]
 
 
 def _graph(spark, tables_dir):

@@ -9,7 +9,6 @@ carrying its quality and toxicity.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from tripleframe.functions.terms import XSD_DECIMAL, XSD_INTEGER, XSD, lexical,
 from tripleframe.operators.patterns import match_graph
 from tripleframe.sources.records import (FieldMap, iri_from_template, link_field, literal_field,
                                          records_to_triples, tagged_field, typed_field)
+from tripleframe.session import union_all
 from tripleframe.sources.tables import read_table
 
 BASE = "http://example.org/"
@@ -89,7 +89,7 @@ def order_graph(spark: SparkSession, tables_dir: str, single_scan: bool = False)
         _pair_links(lineitem, "l_orderkey", "l_partkey", BASE + "order/", ex("includes")),
         _document_triples(t("documents"), t("labels"), single_scan),
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_all(parts)
 
 
 def _pair_links(lineitem: DataFrame, from_key: str, part_key: str, prefix: str,
@@ -118,7 +118,7 @@ def _document_triples(documents: DataFrame, labels: DataFrame, single_scan: bool
         FieldMap(ex("quality"), typed_field(F.col("quality"), XSD_INTEGER)),
         FieldMap(ex("toxic"), typed_field(F.col("toxic"), XSD_INTEGER)),
     ])
-    return docs.unionByName(label_links).unionByName(label_values)
+    return union_all([docs, label_links, label_values])
 
 
 # The flagship question: orders above 200,000 from BUILDING customers in ASIA.

@@ -88,3 +88,24 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def union_all(frames: list[DataFrame], by_name: bool = True) -> DataFrame:
+    """Bag union of many DataFrames, built as a balanced tree.
+
+    Each union step analyses the plan built so far, so a left-deep chain of n
+    unions costs O(n^2) analysis; a balanced tree keeps it near O(n log n).
+    Catalyst flattens the tree into one n-ary union when it optimises.
+    """
+    if not frames:
+        raise ValueError("union_all needs at least one DataFrame")
+    level = list(frames)
+    while len(level) > 1:
+        nxt = []
+        for i in range(0, len(level) - 1, 2):
+            a, b = level[i], level[i + 1]
+            nxt.append(a.unionByName(b) if by_name else a.union(b))
+        if len(level) % 2:
+            nxt.append(level[-1])
+        level = nxt
+    return level[0]

@@ -9,12 +9,12 @@ predicate prune whole branches) or one scan with ``inline(array(struct(...)))``.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import RDF_TYPE
+from tripleframe.session import union_all
 
 
 @dataclass(frozen=True)
@@ -75,4 +75,4 @@ def records_to_triples(records: DataFrame, subject: Column, rdf_type: str | None
                 .where(F.col("o").isNotNull()))
     branches = [records.select(subject.alias("s"), F.lit(p).alias("p"), o.alias("o")).where(F.col("o").isNotNull())
                 for p, o in entries]
-    return reduce(lambda a, b: a.unionByName(b), branches)
+    return union_all(branches)
