@@ -116,8 +116,8 @@ def find_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookups that each read only the sorted copy of their first bound slot."""
     ns = _ns(spark, tables_dir)
     entries = collect_namespaces(ns)
-    encoded = L.encode_namespaces(_graph(spark, tables_dir), ns, keep=())
     out = job_dir(spark, "sorted_copies")
+    encoded = materialize(L.encode_namespaces(_graph(spark, tables_dir), ns, keep=()), f"{out}/encoded")
     paths = L.write_sorted_copies(encoded, out)
     ns.write.mode("overwrite").parquet(f"{out}/namespaces")
     parts = []
