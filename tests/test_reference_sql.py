@@ -42,6 +42,8 @@ CASES = [
     (LJ.validate_triple_table, LJ.VALIDATED_SQL), (LJ.short_labels, LJ.SHORT_LABELS_SQL),
     (LJ.star_match, LJ.STAR_MATCH_SQL), (LJ.star_join, LJ.STAR_JOIN_SQL),
     (LJ.flatten_property_table, LJ.FLATTENED_PROPERTIES_SQL), (LJ.sql_over_graph, LJ.SQL_OVER_GRAPH_SQL),
+    (LJ.encode_namespaces, LJ.ENCODED_TRIPLES_SQL), (LJ.expand_prefixes, LJ.EXPANDED_PREFIXES_SQL),
+    (LJ.normalize_literals, LJ.NORMALIZED_LITERALS_SQL),
     (BJ.read_run_log_query, BJ.RUN_LOG_TIMINGS_SQL), (BJ.latency_means, BJ.LATENCY_MEANS_SQL),
     (BJ.latency_distribution, BJ.LATENCY_DISTRIBUTION_SQL), (BJ.latency_rank, BJ.LATENCY_RANK_SQL),
     (BJ.latency_comparison, BJ.LATENCY_COMPARISON_SQL), (BJ.latency_statistics, BJ.LATENCY_STATISTICS_SQL),

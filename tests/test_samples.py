@@ -28,3 +28,23 @@ def test_stream_counts_each_batch_once_and_resumes(spark, tmp_path):
     assert counts.select("batch_id").distinct().count() >= 3
     total = {r.word: r.n for r in counts.groupBy("word").agg(F.sum("count").alias("n")).collect()}
     assert total == Counter(w for batch in texts for t in batch for w in t.split(" ") if w)
+
+
+def test_kmeans_laws(spark, tables_dir):
+    import statistics
+
+    from tripleframe.plans.sample_jobs import kmeans_clusters
+    sample = kmeans_clusters(spark, tables_dir).collect()
+    sizes = [float(r.p_size or 0) for r in spark.read.parquet(f"{tables_dir}/part.parquet").collect()]
+    sd = statistics.stdev(sizes)
+    scaled = [x / sd for x in sizes]
+    centers = sorted({r.center for r in sample})
+    assert 1 <= len(centers) <= 7 and all(0 <= r.cluster < 7 for r in sample)
+    keys = {r.p_partkey: float(r.p_size or 0) / sd
+            for r in spark.read.parquet(f"{tables_dir}/part.parquet").collect()}
+    for r in sample:
+        nearest = min(abs(keys[r.p_partkey] - c) for c in centers)
+        assert abs(abs(keys[r.p_partkey] - r.center) - nearest) <= 1e-6 * max(1.0, abs(r.center))
+    for c in centers:
+        members = [x for x in scaled if min(centers, key=lambda k: abs(x - k)) == c]
+        assert abs(statistics.mean(members) - c) <= 1e-6 * max(1.0, abs(c))

@@ -223,3 +223,17 @@ def percent_decode(text) -> Column:
     """Percent-decoding that keeps '+' as '+' (URI decoding, not form decoding)."""
     protected = F.replace(_c(text), F.lit("+"), F.lit("%2B"))
     return F.coalesce(F.try_url_decode(protected), _c(text))
+
+
+def term_arithmetic(op: str, left, right) -> Column:
+    """``+ - * /`` on the numeric values of two terms (or a term and a number).
+
+    The result is a double with no rounding; it is NULL when an operand is
+    not a number, and division by zero is NULL rather than an error.
+    """
+    a = numeric_value(left) if not isinstance(left, (int, float)) else F.lit(float(left))
+    b = numeric_value(right) if not isinstance(right, (int, float)) else F.lit(float(right))
+    ops = {"+": F.try_add, "-": F.try_subtract, "*": F.try_multiply, "/": F.try_divide}
+    if op == "/":
+        return F.when(b != 0, F.try_divide(a, b))
+    return ops[op](a, b)

@@ -298,9 +298,9 @@ def term_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = T.numeric_value("x")
     return sols.select(
         "o", "x",
-        (F.lit(2.0) * x - F.lit(1.0)).alias("doubled"),
-        F.try_divide(x, x - x).alias("share"),
-        F.try_divide(x, F.lit(4.0)).alias("ratio"))
+        F.try_subtract(T.term_arithmetic("*", 2, "x"), F.lit(1.0)).alias("doubled"),
+        F.when(x - x != 0, x / (x - x)).alias("share"),
+        T.term_arithmetic("/", "x", 4).alias("ratio"))
 
 
 def term_equality(spark: SparkSession, tables_dir: str) -> DataFrame:

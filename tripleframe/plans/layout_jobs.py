@@ -287,3 +287,77 @@ LEFT JOIN vals l ON l.s = subj.s AND l.p = '<http://data.example.org/vocab#likes
 SQL_OVER_GRAPH_SQL = """
 SELECT source, predicate, COUNT(*) AS triples FROM graph_triples GROUP BY source, predicate
 """
+
+ENCODED_TRIPLES_SQL = """
+WITH t AS (SELECT row_number() OVER () AS rid, * FROM graph_triples),
+slots AS (
+  SELECT rid, 's' AS slot, subject AS term FROM t UNION ALL
+  SELECT rid, 'p', predicate FROM t UNION ALL
+  SELECT rid, 'o', object FROM t),
+best AS (
+  SELECT slots.rid, slots.slot, slots.term,
+         arg_max(n.ns_id, length(n.namespace)) AS ns_id, max(length(n.namespace)) AS ns_len
+  FROM slots LEFT JOIN namespaces n
+    ON slots.term LIKE '<%>' AND starts_with(substr(slots.term, 2, length(slots.term) - 2), n.namespace)
+  GROUP BY ALL),
+enc AS (
+  SELECT rid, slot,
+         CASE WHEN term IS NULL THEN NULL ELSE coalesce(ns_id, 0) END AS ns,
+         CASE WHEN term IS NULL THEN NULL WHEN ns_id IS NULL THEN term
+              ELSE substr(term, ns_len + 2, length(term) - ns_len - 2) END AS local
+  FROM best)
+SELECT s.ns AS s_ns, s.local AS s_local, p.ns AS p_ns, p.local AS p_local, o.ns AS o_ns, o.local AS o_local, t.source
+FROM t JOIN enc s ON s.rid = t.rid AND s.slot = 's' JOIN enc p ON p.rid = t.rid AND p.slot = 'p'
+JOIN enc o ON o.rid = t.rid AND o.slot = 'o'
+"""
+
+EXPANDED_PREFIXES_SQL = """
+WITH x AS (
+  SELECT subject, predicate, object, source,
+         CASE WHEN object LIKE '"%' AND regexp_matches(object, '(?s)^(".*")\\^\\^([^:<>"]*):([^"<>]*)$')
+              THEN regexp_extract(object, '(?s)^(".*")\\^\\^([^:<>"]*):([^"<>]*)$', 2) END AS dt_prefix
+  FROM graph_triples)
+SELECT
+  CASE WHEN ns_s.namespace IS NOT NULL THEN '<' || ns_s.namespace || substr(subject, strpos(subject, ':') + 1) || '>'
+       ELSE subject END AS subject,
+  CASE WHEN predicate = 'a' THEN '<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>'
+       WHEN ns_p.namespace IS NOT NULL THEN '<' || ns_p.namespace || substr(predicate, strpos(predicate, ':') + 1) || '>'
+       ELSE predicate END AS predicate,
+  CASE WHEN ns_o.namespace IS NOT NULL THEN '<' || ns_o.namespace || substr(object, strpos(object, ':') + 1) || '>'
+       WHEN ns_d.namespace IS NOT NULL
+         THEN regexp_extract(object, '(?s)^(".*")\\^\\^([^:<>"]*):([^"<>]*)$', 1) || '^^<' || ns_d.namespace
+              || regexp_extract(object, '(?s)^(".*")\\^\\^([^:<>"]*):([^"<>]*)$', 3) || '>'
+       ELSE object END AS object,
+  source
+FROM x
+LEFT JOIN namespaces ns_s ON NOT (subject LIKE '<%' OR subject LIKE '"%' OR subject LIKE '\\_:%' ESCAPE '\\')
+  AND strpos(subject, ':') > 0 AND ns_s.prefix = split_part(subject, ':', 1)
+LEFT JOIN namespaces ns_p ON NOT (predicate LIKE '<%' OR predicate LIKE '"%' OR predicate LIKE '\\_:%' ESCAPE '\\')
+  AND strpos(predicate, ':') > 0 AND ns_p.prefix = split_part(predicate, ':', 1)
+LEFT JOIN namespaces ns_o ON NOT (object LIKE '<%' OR object LIKE '"%' OR object LIKE '\\_:%' ESCAPE '\\')
+  AND strpos(object, ':') > 0 AND ns_o.prefix = split_part(object, ':', 1)
+LEFT JOIN namespaces ns_d ON ns_d.prefix = x.dt_prefix
+"""
+
+NORMALIZED_LITERALS_SQL = """
+WITH x AS (
+  SELECT subject, predicate, object,
+    object LIKE '"%' AND regexp_matches(object, '(?s)^"(.*)"(@([A-Za-z]+(-[A-Za-z0-9]+)*)|\\^\\^<([^<>"]*)>)?$') AS is_lit,
+    regexp_extract(object, '(?s)^"(.*)"(@([A-Za-z]+(-[A-Za-z0-9]+)*)|\\^\\^<([^<>"]*)>)?$', 1) AS lex,
+    lower(regexp_extract(object, '(?s)^"(.*)"(@([A-Za-z]+(-[A-Za-z0-9]+)*)|\\^\\^<([^<>"]*)>)?$', 3)) AS tag,
+    regexp_extract(object, '(?s)^"(.*)"(@([A-Za-z]+(-[A-Za-z0-9]+)*)|\\^\\^<([^<>"]*)>)?$', 5) AS dt,
+    CASE WHEN regexp_full_match(object, '[+-]?[0-9]+') THEN 'http://www.w3.org/2001/XMLSchema#integer'
+         WHEN regexp_full_match(object, '[+-]?[0-9]*\\.[0-9]+') THEN 'http://www.w3.org/2001/XMLSchema#decimal'
+         WHEN regexp_full_match(object, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)[eE][+-]?[0-9]+')
+           THEN 'http://www.w3.org/2001/XMLSchema#double' END AS bare_dt
+  FROM graph_triples)
+SELECT subject, predicate,
+  CASE WHEN is_lit AND tag <> '' THEN '"' || lex || '"@' || tag
+       WHEN is_lit THEN object
+       WHEN bare_dt IS NOT NULL THEN '"' || object || '"^^<' || bare_dt || '>'
+       ELSE object END AS object,
+  CASE WHEN is_lit THEN lex WHEN bare_dt IS NOT NULL THEN object END AS lex,
+  CASE WHEN is_lit AND tag <> '' THEN tag END AS lang,
+  CASE WHEN is_lit AND dt <> '' THEN dt WHEN NOT coalesce(is_lit, false) AND bare_dt IS NOT NULL THEN bare_dt END AS datatype
+FROM x
+"""
