@@ -88,3 +88,17 @@ def test_escape_round_trip_with_long_literal(spark):
 def test_unescape_unicode_forms(spark):
     assert one(spark, unescape_text, r"café \U0001F600 \t") == "café \U0001F600 \t"
     assert one(spark, unescape_text, r"bad \q escape") is None
+
+
+def test_identity_arithmetic_and_sort_keys(spark):
+    from tripleframe.operators.solutions import term_sort_keys
+    df = spark.createDataFrame([('"1"', '"1.0"'), ("<a>", "<a>")], "a string, b string")
+    assert [r.v for r in df.select(T.term_equal("a", "b").alias("v")).collect()] == [False, True]
+    nums = spark.createDataFrame([(f'"7"^^<{XSD}integer>', "2"), (f'"7"^^<{XSD}integer>', "0"), ('"x"', "2")],
+                                 "a string, b string")
+    got = nums.select(T.term_arithmetic("/", "a", "b").alias("q"), T.term_arithmetic("+", "a", 1).alias("s")).collect()
+    assert [(r.q, r.s) for r in got] == [(3.5, 8.0), (None, 8.0), (None, None)]
+    terms = spark.createDataFrame([(t,) for t in ['"10"^^<' + XSD + 'integer>', '"9"^^<' + XSD + 'integer>',
+                                                  '"b"', "<http://x>", "_:z", None]], "t string")
+    ordered = [r.t for r in terms.orderBy(*term_sort_keys("t")).collect()]
+    assert ordered == [None, "_:z", "<http://x>", '"9"^^<' + XSD + 'integer>', '"10"^^<' + XSD + 'integer>', '"b"']

@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import is_blank
+from tripleframe.sources.tables import as_triples
 
 EMPTY_GRAPH_SCHEMA = "s string, p string, o string, source string"
 
@@ -53,3 +55,20 @@ def source_counts(triples: DataFrame, patterns: Mapping[int, Column],
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(i).cast("int").alias("pattern"), F.col(source_col).alias("source"),
                  F.col(f"r{i}").cast("long").alias("total")) for i in patterns])))
+
+
+def federate_tables(spark: SparkSession, paths: Mapping[str, str], skip_missing: bool = False,
+                    distinct: bool = False) -> DataFrame:
+    """Federate stored triple tables given as ``{source name: Parquet path}``.
+
+    A source that cannot be read raises, unless ``skip_missing=True``, in
+    which case it is left out (and all missing still gives an empty graph).
+    """
+    graphs = {}
+    for name, path in paths.items():
+        try:
+            graphs[name] = as_triples(spark.read.parquet(path))
+        except AnalysisException:
+            if not skip_missing:
+                raise
+    return federate(spark, graphs, distinct=distinct)

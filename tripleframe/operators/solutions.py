@@ -18,22 +18,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import comparable_number, is_blank, is_iri, is_literal
+from tripleframe.operators.cleaning import deskolem_term
 from tripleframe.session import job_dir, materialize
 
 _LOCAL_BITS = 33
 
 
-def select_vars(solutions: DataFrame, variables: Sequence[str] | str = "*") -> DataFrame:
-    """Project variables (or ``*``), keeping duplicates; an unknown variable is a NULL column."""
-    if variables == "*":
-        return solutions
+def select_vars(solutions: DataFrame, variables: Sequence[str] | str = "*",
+                deskolemize: bool = False) -> DataFrame:
+    """Project variables (or ``*``), keeping duplicates; an unknown variable is a NULL column.
+
+    With ``deskolemize=True``, skolem IRIs in the result turn back into blank labels.
+    """
+    names = solutions.columns if variables == "*" else [v[1:] if v.startswith("?") else v for v in variables]
     cols = []
-    for v in variables:
-        name = v[1:] if v.startswith("?") else v
-        if name in solutions.columns:
-            cols.append(F.col(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
+    for name in names:
+        col = F.col(name) if name in solutions.columns else F.lit(None).cast("string")
+        if deskolemize:
+            col = deskolem_term(col)
+        cols.append(col.alias(name))
     return solutions.select(*cols)
 
 
