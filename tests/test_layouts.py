@@ -91,3 +91,14 @@ def test_sorted_copies_order(spark, tmp_path):
     for a, b in zip(per_file, per_file[1:]):
         assert a.hi <= b.lo
     assert copy.count() == 200
+
+
+def test_vertical_partitions_prune_by_predicate(spark, tmp_path):
+    rows = [(f"<s{i}>", "<p>" if i % 10 else "1999-01-01", f'"{i}"', "x") for i in range(100)]
+    g = spark.createDataFrame(rows, "s string, p string, o string, source string")
+    path = str(tmp_path / "vp")
+    assert L.write_vertical_partitions(g, path, partitions=4) == 100
+    back = L.read_vertical_partitions(spark, path)
+    assert Counter(tuple(r) for r in back.select("s", "p", "o", "source").collect()) == Counter(rows)
+    plan = back.where(F.col("p") == "<p>")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(p" in plan

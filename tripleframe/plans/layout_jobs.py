@@ -17,7 +17,6 @@ from tripleframe.operators import layouts as L
 from tripleframe.operators.cleaning import collect_namespaces
 from tripleframe.plans.graph_queries import COUNTRY_3, GENRE_2, LOOKUP_REQUESTS
 from tripleframe.session import job_dir, materialize
-from tripleframe.sinks.tables import write_triple_table
 from tripleframe.sources.sql import run_sql
 from tripleframe.sources.tables import read_graph_triples, read_table
 from tripleframe.vocab import RDF, dv, pn, rdfs
@@ -176,10 +175,17 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_delimited_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the delimited table as a Parquet triple table and check its row count."""
+    """Store the delimited table as a predicate-partitioned Parquet triple table; check its row count.
+
+    Nothing is cleaned or validated: NULLs, empty strings and repeats stay.
+    """
     out = job_dir(spark, "triple_table")
     source = _graph(spark, tables_dir)
-    return write_triple_table(source, f"{out}/triples", expected_rows=source.count())
+    expected = source.count()
+    written = L.write_vertical_partitions(source, f"{out}/triples")
+    if written != expected:
+        raise RuntimeError(f"wrote {written} triples, expected {expected}")
+    return L.read_vertical_partitions(spark, f"{out}/triples").select("s", "p", "o", "source")
 
 
 def sql_over_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
