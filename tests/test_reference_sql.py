@@ -36,6 +36,7 @@ CASES = [
     (GQ.term_regex, GQ.TERM_REGEX_SQL), (GQ.term_str, GQ.TERM_STR_SQL),
     (GQ.term_to_double, GQ.TERM_TO_DOUBLE_SQL), (GQ.term_bound, GQ.TERM_BOUND_SQL),
     (GQ.federate_sources, GQ.FEDERATE_SOURCES_SQL), (GQ.federated_match, GQ.FEDERATED_MATCH_SQL),
+    (GQ.void_statistics, GQ.VOID_STATISTICS_SQL),
     (LJ.find_encoded, GQ.FIND_TRIPLES_SQL), (LJ.count_encoded, GQ.COUNT_PATTERN_SQL),
     (LJ.decode_namespaces, LJ.STORED_TRIPLES_SQL), (LJ.load_delimited_triples, LJ.DELIMITED_TRIPLES_SQL),
     (LJ.skolemize_blank_nodes, LJ.SKOLEMIZED_SQL), (LJ.deskolemize_iris, LJ.DESKOLEMIZED_SQL),

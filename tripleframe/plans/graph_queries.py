@@ -380,6 +380,21 @@ def federated_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.match_graph(fed, pats).select("u", "b", "n")
 
 
+
+def void_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per predicate: triples, distinct subjects and distinct objects (VoID property partitions).
+
+    These are the statistics a fragment server publishes and a join planner
+    reads. Distinct counts are exact, computed as two-phase aggregates keyed
+    on (predicate, term), so a hot predicate is spread over many tasks.
+    """
+    g = _graph(spark, tables_dir)
+    return g.groupBy("p").agg(
+        F.count(F.lit(1)).alias("triples"),
+        F.count_distinct("s").alias("distinct_subjects"),
+        F.count_distinct("o").alias("distinct_objects")).select(
+        F.col("p").alias("predicate"), "triples", "distinct_subjects", "distinct_objects")
+
 # ------------------------------------------------- reference SQL (DuckDB)
 # Each constant states what one query above returns, over the original
 # ``graph_triples(subject, predicate, object, source)`` table, sharing no code
@@ -673,3 +688,9 @@ JOIN fed f ON f.s = m.o JOIN fed n ON n.s = m.s
 WHERE m.p = '<{_DV}makesPurchase>' AND f.p = '<{_DV}purchaseFor>' AND f.o = '<http://data.example.org/product/1>'
   AND n.p = '<{_PN}name>' AND n.o IS NOT NULL AND m.o IS NOT NULL AND m.s IS NOT NULL
 """
+
+VOID_STATISTICS_SQL = """
+SELECT predicate, count(*) AS triples, count(DISTINCT subject) AS distinct_subjects,
+       count(DISTINCT object) AS distinct_objects
+FROM graph_triples GROUP BY predicate
+"""
