@@ -72,3 +72,20 @@ def test_harvest_counts_and_controls(spark):
     assert flags[("<http://d/1>", True)] == 1 and flags[(decoded_subject, True)] == 1
     data = {(r.page_url, r.s, r.o) for r in FR.harvest_data(pages).collect()}
     assert data == {(url, "<http://d/1>", "<http://d/2>"), ("http://f.org/other", "<http://d/1>", "<http://d/2>")}
+
+
+def test_harvesting_published_metadata_recovers_counts_and_links(spark):
+    g = spark.createDataFrame([("<s>", "<http://x/p>", f'"{i}"') for i in range(25)] +
+                              [("<s>", "<http://x/q>", '"only"')], "s string, p string, o string")
+    meta = FR.fragment_metadata(g, page_size=10)
+    published = FR.metadata_triples(meta, FR.FRAGMENT_BASE + "#dataset", FR.search_template())
+    pages = published.select("page_url", "s", "p", "o", F.lit(None).cast("string").alias("g"),
+                             F.current_timestamp().alias("fetched_at"))
+    harvested = {r.page_url: r for r in FR.extract_controls(pages).collect()}
+    expected = {r.url: r for r in meta.collect()}
+    assert set(harvested) == set(expected)
+    for url, m in expected.items():
+        h = harvested[url]
+        assert (h.total, h.first, h.next, h.previous) == (m.total, m.first, m.next, m.previous)
+        assert (h.subject_var, h.predicate_var, h.object_var) == ("subject", "predicate", "object")
+        assert h.template == FR.search_template()
