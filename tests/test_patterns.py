@@ -83,3 +83,21 @@ def test_case_clash_rejected(spark):
     except ValueError:
         return
     raise AssertionError("expected a ValueError")
+
+
+def test_predicate_graph_matches_the_full_table(spark):
+    from tripleframe.sources.records import PredicateGraph
+    built = []
+    g = PredicateGraph(spark)
+    rows = [r for r in ROWS if r[1] is not None]
+    for pred in sorted({r[1] for r in rows}):
+        def build(pred=pred):
+            built.append(pred)
+            return triples_df(spark, [r for r in rows if r[1] == pred]).select("s", "o")
+        g.add(pred, build)
+    table = triples_df(spark, rows)
+    pats = [("?a", "<knows>", "?b"), ("?b", "<name>", "?n")]
+    assert bag(P.match_graph(g, pats), ["a", "b", "n"]) == bag(P.match_graph(table, pats), ["a", "b", "n"])
+    assert sorted(set(built)) == ["<knows>", "<name>"]
+    nulls = bag(P.match_pattern(table, ("?x", "?p", "?y")).where("y is not null"), ["x", "p", "y"])
+    assert bag(P.match_pattern(g, ("?x", "?p", "?y")), ["x", "p", "y"]) == nulls

@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleframe.sources.records import PredicateGraph
+
 Pattern = tuple[str | None, str | None, str | None]
 SLOTS = ("s", "p", "o")
 
@@ -77,13 +79,25 @@ def pattern_condition(pattern: Pattern, columns: Sequence[str] = SLOTS) -> Colum
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
-def match_pattern(triples: DataFrame, pattern: Pattern, keep_hidden: bool = False,
+def pattern_source(triples, pattern: Pattern) -> DataFrame:
+    """The triples a pattern reads: a table as is, or one predicate's branches of a
+    :class:`~tripleframe.sources.records.PredicateGraph`."""
+    if isinstance(triples, PredicateGraph):
+        predicate = pattern[1]
+        if predicate is not None and not is_variable(predicate):
+            return triples.triples(predicate)
+        return triples.triples()
+    return triples
+
+
+def match_pattern(triples: DataFrame | PredicateGraph, pattern: Pattern, keep_hidden: bool = False,
                   columns: Sequence[str] = SLOTS) -> DataFrame:
     """Bindings of one pattern: one row per matching triple, a column per variable.
 
     Repeated rows give repeated bindings (bag semantics). A literal in the
     subject or predicate slot simply matches nothing.
     """
+    triples = pattern_source(triples, pattern)
     names = pattern_variables(pattern)
     _check_names(names)
     matched = triples.where(pattern_condition(pattern, columns))

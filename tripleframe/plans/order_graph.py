@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import XSD_DECIMAL, XSD_INTEGER, XSD, lexical, numeric_value
 from tripleframe.operators.patterns import match_graph
-from tripleframe.sources.records import (FieldMap, iri_from_template, link_field, literal_field,
-                                         records_to_triples, tagged_field, typed_field)
+from tripleframe.sources.records import (FieldMap, PredicateGraph, add_record_branches, iri_from_template,
+                                         link_field, literal_field, records_to_triples, tagged_field,
+                                         typed_field)
 from tripleframe.session import union_all
 from tripleframe.sources.tables import read_table
 
@@ -34,61 +35,109 @@ def _money(c: str):
     return typed_field(F.col(c).cast("decimal(18,2)"), XSD_DECIMAL)
 
 
+def _record_specs():
+    """(table, subject, type, fields) of every record kind of the graph."""
+    return [
+        ("region", iri_from_template(BASE + "region/", F.col("r_regionkey")), ex("Region"), [
+            FieldMap(ex("name"), literal_field(F.col("r_name")))]),
+        ("nation", iri_from_template(BASE + "nation/", F.col("n_nationkey")), ex("Nation"), [
+            FieldMap(ex("name"), literal_field(F.col("n_name"))),
+            FieldMap(ex("region"), link_field(BASE + "region/", F.col("n_regionkey")))]),
+        ("customer", iri_from_template(BASE + "customer/", F.col("c_custkey")), ex("Customer"), [
+            FieldMap(ex("name"), literal_field(F.col("c_name"))),
+            FieldMap(ex("segment"), literal_field(F.col("c_mktsegment"))),
+            FieldMap(ex("balance"), _money("c_acctbal")),
+            FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("c_nationkey")))]),
+        ("supplier", iri_from_template(BASE + "supplier/", F.col("s_suppkey")), ex("Supplier"), [
+            FieldMap(ex("name"), literal_field(F.col("s_name"))),
+            FieldMap(ex("balance"), _money("s_acctbal")),
+            FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("s_nationkey")))]),
+        ("part", iri_from_template(BASE + "part/", F.col("p_partkey")), ex("Part"), [
+            FieldMap(ex("name"), literal_field(F.col("p_name"))),
+            FieldMap(ex("brand"), literal_field(F.col("p_brand"))),
+            FieldMap(ex("size"), typed_field(F.col("p_size"), XSD_INTEGER)),
+            FieldMap(ex("retailPrice"), _money("p_retailprice"))]),
+        ("orders", iri_from_template(BASE + "order/", F.col("o_orderkey")), ex("Order"), [
+            FieldMap(ex("status"), literal_field(F.col("o_orderstatus"))),
+            FieldMap(ex("priority"), literal_field(F.col("o_orderpriority"))),
+            FieldMap(ex("totalPrice"), _money("o_totalprice")),
+            FieldMap(ex("date"), typed_field(F.date_format(F.col("o_orderdate"), "yyyy-MM-dd"), XSD_DATE)),
+            FieldMap(ex("customer"), link_field(BASE + "customer/", F.col("o_custkey")))]),
+    ]
+
+
+def _document_subject():
+    return iri_from_template(BASE + "document/", F.col("doc_id"))
+
+
+def _label_node():
+    return F.concat(F.lit("_:label"), F.col("doc_id").cast("string"))
+
+
+def _document_fields():
+    excerpt = F.substring(F.col("text"), 1, EXCERPT_CHARS)
+    return [FieldMap(ex("excerpt"), tagged_field(excerpt, F.col("lang"))),
+            FieldMap(ex("source"), literal_field(F.col("source")))]
+
+
+def _label_fields():
+    return [FieldMap(ex("quality"), typed_field(F.col("quality"), XSD_INTEGER)),
+            FieldMap(ex("toxic"), typed_field(F.col("toxic"), XSD_INTEGER))]
+
+
+def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    return labels.join(documents.select("doc_id"), "doc_id", "left_semi")
+
+
+def _table_reader(spark: SparkSession, tables_dir: str):
+    """Open each table at most once, and only when first needed."""
+    cache: dict[str, DataFrame] = {}
+
+    def read(name: str) -> DataFrame:
+        if name not in cache:
+            cache[name] = read_table(spark, tables_dir, name)
+        return cache[name]
+    return read
+
+
+def order_graph_index(spark: SparkSession, tables_dir: str) -> PredicateGraph:
+    """The order graph as lazily built branches per predicate (see :class:`PredicateGraph`)."""
+    t = _table_reader(spark, tables_dir)
+    graph = PredicateGraph(spark)
+    for table, subject, rdf_type, fields in _record_specs():
+        add_record_branches(graph, lambda table=table: t(table), subject, rdf_type, fields)
+    graph.add(ex("supplies"), lambda: _pair_links(t("lineitem"), "l_suppkey", "l_partkey",
+                                                  BASE + "supplier/", ex("supplies")))
+    graph.add(ex("includes"), lambda: _pair_links(t("lineitem"), "l_orderkey", "l_partkey",
+                                                  BASE + "order/", ex("includes")))
+    add_record_branches(graph, lambda: t("documents"), _document_subject(), ex("Document"), _document_fields())
+    add_record_branches(graph, lambda: _labelled(t("documents"), t("labels")), _document_subject(), None,
+                        [FieldMap(ex("label"), _label_node())])
+    add_record_branches(graph, lambda: _labelled(t("documents"), t("labels")), _label_node(), None,
+                        _label_fields())
+    return graph
+
+
 def order_graph(spark: SparkSession, tables_dir: str, single_scan: bool = False) -> DataFrame:
     """Build the order graph ``s, p, o`` from the shared order tables.
 
-    The default form keeps every predicate a literal of its own union branch,
-    so a pattern query reads only the tables and columns its predicates need;
-    ``single_scan=True`` reads each table once, for exporting the whole graph.
+    The default form is one union branch per predicate (a filter on ``p``
+    prunes the others); ``single_scan=True`` reads each table once with all of
+    its fields, for exporting the whole graph.
     """
-    def t(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
-
-    def rt(records: DataFrame, subject, rdf_type, fields) -> DataFrame:
-        return records_to_triples(records, subject, rdf_type, fields, single_scan=single_scan)
-
+    if not single_scan:
+        return order_graph_index(spark, tables_dir).triples()
+    t = _table_reader(spark, tables_dir)
+    parts = [records_to_triples(t(table), subject, rdf_type, fields, single_scan=True)
+             for table, subject, rdf_type, fields in _record_specs()]
     lineitem = t("lineitem")
-    parts = [
-        rt(t("region"), iri_from_template(BASE + "region/", F.col("r_regionkey")),
-           ex("Region"), [FieldMap(ex("name"), literal_field(F.col("r_name")))]),
-        rt(t("nation"), iri_from_template(BASE + "nation/", F.col("n_nationkey")),
-           ex("Nation"), [
-               FieldMap(ex("name"), literal_field(F.col("n_name"))),
-               FieldMap(ex("region"), link_field(BASE + "region/", F.col("n_regionkey"))),
-           ]),
-        rt(t("customer"), iri_from_template(BASE + "customer/", F.col("c_custkey")),
-           ex("Customer"), [
-               FieldMap(ex("name"), literal_field(F.col("c_name"))),
-               FieldMap(ex("segment"), literal_field(F.col("c_mktsegment"))),
-               FieldMap(ex("balance"), _money("c_acctbal")),
-               FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("c_nationkey"))),
-           ]),
-        rt(t("supplier"), iri_from_template(BASE + "supplier/", F.col("s_suppkey")),
-           ex("Supplier"), [
-               FieldMap(ex("name"), literal_field(F.col("s_name"))),
-               FieldMap(ex("balance"), _money("s_acctbal")),
-               FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("s_nationkey"))),
-           ]),
-        rt(t("part"), iri_from_template(BASE + "part/", F.col("p_partkey")),
-           ex("Part"), [
-               FieldMap(ex("name"), literal_field(F.col("p_name"))),
-               FieldMap(ex("brand"), literal_field(F.col("p_brand"))),
-               FieldMap(ex("size"), typed_field(F.col("p_size"), XSD_INTEGER)),
-               FieldMap(ex("retailPrice"), _money("p_retailprice")),
-           ]),
-        rt(t("orders"), iri_from_template(BASE + "order/", F.col("o_orderkey")),
-           ex("Order"), [
-               FieldMap(ex("status"), literal_field(F.col("o_orderstatus"))),
-               FieldMap(ex("priority"), literal_field(F.col("o_orderpriority"))),
-               FieldMap(ex("totalPrice"), _money("o_totalprice")),
-               FieldMap(ex("date"), typed_field(
-                                   F.date_format(F.col("o_orderdate"), "yyyy-MM-dd"), XSD_DATE)),
-               FieldMap(ex("customer"), link_field(BASE + "customer/", F.col("o_custkey"))),
-           ]),
-        _pair_links(lineitem, "l_suppkey", "l_partkey", BASE + "supplier/", ex("supplies")),
-        _pair_links(lineitem, "l_orderkey", "l_partkey", BASE + "order/", ex("includes")),
-        _document_triples(t("documents"), t("labels"), single_scan),
-    ]
+    parts += [_pair_links(lineitem, "l_suppkey", "l_partkey", BASE + "supplier/", ex("supplies")),
+              _pair_links(lineitem, "l_orderkey", "l_partkey", BASE + "order/", ex("includes"))]
+    documents, labelled = t("documents"), _labelled(t("documents"), t("labels"))
+    parts += [records_to_triples(documents, _document_subject(), ex("Document"), _document_fields(), single_scan=True),
+              records_to_triples(labelled, _document_subject(), None, [FieldMap(ex("label"), _label_node())],
+                                 single_scan=True),
+              records_to_triples(labelled, _label_node(), None, _label_fields(), single_scan=True)]
     return union_all(parts)
 
 
@@ -103,24 +152,6 @@ def _pair_links(lineitem: DataFrame, from_key: str, part_key: str, prefix: str,
                         iri_from_template(BASE + "part/", F.col(part_key)).alias("o"))
 
 
-def _document_triples(documents: DataFrame, labels: DataFrame, single_scan: bool = False) -> DataFrame:
-    subject = iri_from_template(BASE + "document/", F.col("doc_id"))
-    excerpt = F.substring(F.col("text"), 1, EXCERPT_CHARS)
-    docs = records_to_triples(documents, subject, ex("Document"), single_scan=single_scan, fields=[
-        FieldMap(ex("excerpt"), tagged_field(excerpt, F.col("lang"))),
-        FieldMap(ex("source"), literal_field(F.col("source"))),
-    ])
-    label_node = F.concat(F.lit("_:label"), F.col("doc_id").cast("string"))
-    labelled = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
-    label_links = records_to_triples(labelled, subject, None, single_scan=single_scan, fields=[
-        FieldMap(ex("label"), label_node)])
-    label_values = records_to_triples(labelled, label_node, None, single_scan=single_scan, fields=[
-        FieldMap(ex("quality"), typed_field(F.col("quality"), XSD_INTEGER)),
-        FieldMap(ex("toxic"), typed_field(F.col("toxic"), XSD_INTEGER)),
-    ])
-    return union_all([docs, label_links, label_values])
-
-
 # The flagship question: orders above 200,000 from BUILDING customers in ASIA.
 FLAGSHIP_PATTERNS = [
     ("?order", ex("customer"), "?c"),
@@ -132,7 +163,7 @@ FLAGSHIP_PATTERNS = [
 ]
 
 
-def flagship_orders(graph: DataFrame) -> DataFrame:
+def flagship_orders(graph: DataFrame | PredicateGraph) -> DataFrame:
     """Orders above 200,000 by BUILDING customers in ASIA, price as decimal(18,2)."""
     solutions = match_graph(graph, FLAGSHIP_PATTERNS)
     return (solutions.where(numeric_value(F.col("price")) > 200000)
@@ -141,7 +172,8 @@ def flagship_orders(graph: DataFrame) -> DataFrame:
 
 
 def flagship_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flagship_orders(order_graph(spark, tables_dir))
+    """The flagship question over the predicate-indexed order graph."""
+    return flagship_orders(order_graph_index(spark, tables_dir))
 
 
 def records_to_triples_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ predicate prune whole branches) or one scan with ``inline(array(struct(...)))``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import RDF_TYPE
@@ -76,3 +77,45 @@ def records_to_triples(records: DataFrame, subject: Column, rdf_type: str | None
     branches = [records.select(subject.alias("s"), F.lit(p).alias("p"), o.alias("o")).where(F.col("o").isNotNull())
                 for p, o in entries]
     return union_all(branches)
+
+
+class PredicateGraph:
+    """A graph kept as lazily built ``(s, o)`` branches, grouped by predicate.
+
+    Each branch is a function that builds its DataFrame on demand. A triple
+    pattern with a constant predicate asks only for that predicate's
+    branches, so only those tables are opened, analysed and read; a pattern
+    with a variable predicate gets the union of all branches. Catalyst would
+    prune the other branches of a full union too, but building and analysing
+    every branch of a wide derived graph costs more than the small queries
+    that use it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.sparkSession = spark
+        self._branches: dict[str, list[Callable[[], DataFrame]]] = {}
+
+    def add(self, predicate: str, build: Callable[[], DataFrame]) -> None:
+        """Register a branch: ``build()`` returns a DataFrame with columns ``s, o``."""
+        self._branches.setdefault(predicate, []).append(build)
+
+    def predicates(self) -> list[str]:
+        return list(self._branches)
+
+    def triples(self, predicate: str | None = None) -> DataFrame:
+        """``s, p, o`` of one predicate (or of all when ``predicate`` is None)."""
+        preds = list(self._branches) if predicate is None else [predicate]
+        frames = [build().select("s", F.lit(p).alias("p"), "o").where(F.col("o").isNotNull())
+                  for p in preds for build in self._branches.get(p, [])]
+        if not frames:
+            return self.sparkSession.createDataFrame([], "s string, p string, o string")
+        return union_all(frames)
+
+
+def add_record_branches(graph: PredicateGraph, records: Callable[[], DataFrame], subject: Column,
+                        rdf_type: str | None, fields: list[FieldMap]) -> None:
+    """Register a record table's type triple and field triples as branches of ``graph``."""
+    if rdf_type is not None:
+        graph.add(RDF_TYPE, lambda: records().select(subject.alias("s"), F.lit(rdf_type).alias("o")))
+    for f in fields:
+        graph.add(f.predicate, lambda f=f: records().select(subject.alias("s"), f.obj.alias("o")))
