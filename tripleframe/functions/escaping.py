@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripleframe.functions.terms import is_literal
+from tripleframe.functions.terms import is_literal, last_quote, lexical, literal_suffix
 
-_SUFFIX = r'(?s)^".*"([^"]*)$'
 
 
 def escape_text(text: Column) -> Column:
@@ -23,16 +22,10 @@ def escape_text(text: Column) -> Column:
     return F.replace(out, F.lit("\r"), F.lit("\\r"))
 
 
-def literal_suffix(term: Column) -> Column:
-    """What follows a literal's last quote: '', '@tag' or '^^<datatype>'."""
-    return F.regexp_extract(term, _SUFFIX, 1)
-
-
 def escape_term(term: Column) -> Column:
     """A stored term in N-Triples form: literal text escaped, everything else as stored."""
-    text = F.regexp_extract(term, r'(?s)^"(.*)"', 1)
-    return F.when(is_literal(term) & term.rlike(r'(?s)^".*"'),
-                  F.concat(F.lit('"'), escape_text(text), F.lit('"'), literal_suffix(term))
+    return F.when(is_literal(term) & (last_quote(term) > 1),
+                  F.concat(F.lit('"'), escape_text(lexical(term)), F.lit('"'), literal_suffix(term))
                   ).otherwise(term)
 
 

@@ -28,9 +28,6 @@ BARE_DECIMAL = r"^[+-]?[0-9]*\.[0-9]+$"
 BARE_DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
 BARE_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_LEX = r'(?s)^"(.*)"'
-_LANG = r'(?s)^".*"@([^"]*)$'
-_DATATYPE = r'(?s)^".*"\^\^<([^"]*)>$'
 
 
 def _c(term: Column | str) -> Column:
@@ -55,23 +52,45 @@ def is_literal(term) -> Column:
     return _c(term).startswith('"')
 
 
+def last_quote(term) -> Column:
+    """1-based position of a term's last double quote (length + 1 when there is none)."""
+    t = _c(term)
+    return F.length(t) - F.instr(F.reverse(t), '"') + 1
+
+
+def literal_suffix(term) -> Column:
+    """What follows a literal's last quote: '', '@tag' or '^^<datatype>'."""
+    t = _c(term)
+    return t.substr(last_quote(t) + 1, F.length(t))
+
+
 def lexical(term) -> Column:
-    """Text of a literal (between first and last quote); NULL otherwise."""
+    """Text of a literal (between first and last quote); NULL otherwise.
+
+    Plain string functions (no regular expression): the text ends at the last
+    quote, so it is the substring between position 2 and that quote.
+    """
     t = _c(term)
-    return F.when(is_literal(t), F.regexp_extract(t, _LEX, 1))
+    q = last_quote(t)
+    return F.when(is_literal(t), F.when(q > 1, t.substr(F.lit(2), q - 2)).otherwise(F.lit("")))
 
 
 def lang(term) -> Column:
     """Language tag in lower case; '' for an untagged literal; NULL for non-literals."""
     t = _c(term)
-    return F.when(is_literal(t), F.lower(F.regexp_extract(t, _LANG, 1)))
+    suffix = literal_suffix(t)
+    return F.when(is_literal(t), F.when((last_quote(t) > 1) & suffix.startswith("@"),
+                                        F.lower(suffix.substr(F.lit(2), F.length(suffix))))
+                  .otherwise(F.lit("")))
 
 
 def datatype(term) -> Column:
     """Datatype IRI (without brackets) of a typed literal, else NULL."""
     t = _c(term)
-    dt = F.regexp_extract(t, _DATATYPE, 1)
-    return F.when(is_literal(t) & (dt != ""), dt)
+    suffix = literal_suffix(t)
+    typed = (is_literal(t) & (last_quote(t) > 1) & suffix.startswith("^^<") & suffix.endswith(">")
+             & (F.length(suffix) > 4))
+    return F.when(typed, suffix.substr(F.lit(4), F.length(suffix) - 4))
 
 
 def iri_value(term) -> Column:
@@ -202,7 +221,7 @@ def short_label(term) -> Column:
     local = F.regexp_extract(inner, r"([^#/]*)$", 1)
     iri_label = F.when(local == "", inner).otherwise(local)
     return (F.when(is_iri(t), iri_label)
-             .when(is_literal(t) & t.rlike(r'(?s)^".*"'), lexical(t))
+             .when(is_literal(t) & (last_quote(t) > 1), lexical(t))
              .otherwise(t))
 
 
