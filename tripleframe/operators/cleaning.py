@@ -27,12 +27,14 @@ SKOLEM_BASE = "http://fragments.example.org" + SKOLEM_MARKER
 
 
 def collect_namespaces(namespaces: DataFrame) -> list[tuple[int, str, str]]:
-    """The dictionary as (ns_id, prefix, namespace) rows, after a size check."""
-    n = namespaces.count()
-    if n > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(f"namespace dictionary has {n} entries; at most "
-                         f"{MAX_DICTIONARY_ENTRIES} are supported")
-    rows = namespaces.select("ns_id", "prefix", "namespace").collect()
+    """The dictionary as (ns_id, prefix, namespace) rows, after a size check.
+
+    At most ``MAX_DICTIONARY_ENTRIES + 1`` rows are ever brought to the
+    driver: one more than allowed proves the dictionary is too large.
+    """
+    rows = namespaces.select("ns_id", "prefix", "namespace").limit(MAX_DICTIONARY_ENTRIES + 1).collect()
+    if len(rows) > MAX_DICTIONARY_ENTRIES:
+        raise ValueError(f"namespace dictionary has more than {MAX_DICTIONARY_ENTRIES} entries")
     return [(int(r.ns_id), r.prefix, r.namespace) for r in rows]
 
 
