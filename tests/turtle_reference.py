@@ -148,10 +148,12 @@ def parse(body, base_iri, trig=False):
             if kind == "dir" and take()[1] != ".":
                 raise Reject("dot")
             return
+        bracketed = peek()[1] == "["
         s = node(g)
         if s.startswith('"'):
             raise Reject("subject")
-        pred_objs(s, g)
+        if not (bracketed and peek()[1] == "."):
+            pred_objs(s, g)
         if peek()[1] == "}" and g is not None:
             return
         if take()[1] != ".":
