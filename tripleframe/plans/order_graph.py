@@ -24,7 +24,6 @@ from tripleframe.sources.tables import read_table
 BASE = "http://example.org/"
 EX = "http://example.org/vocab#"
 XSD_DATE = f"{XSD}date"
-EXCERPT_CHARS = 200
 
 
 def ex(name: str) -> str:
@@ -75,8 +74,8 @@ def _label_node():
 
 
 def _document_fields():
-    excerpt = F.substring(F.col("text"), 1, EXCERPT_CHARS)
-    return [FieldMap(ex("excerpt"), tagged_field(excerpt, F.col("lang"))),
+    # The excerpt carries the document's whole text, tagged with its language.
+    return [FieldMap(ex("excerpt"), tagged_field(F.col("text"), F.col("lang"))),
             FieldMap(ex("source"), literal_field(F.col("source")))]
 
 
