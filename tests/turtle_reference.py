@@ -2,8 +2,8 @@
 
 It covers the same language subset: directives, IRIs, prefixed names, `a`,
 literals (short, long, single-quoted, escapes, tags, datatypes), numbers,
-booleans, labelled and `[ ]` blank nodes, `;` and `,` lists and TriG graph
-blocks. Any error rejects the whole document.
+booleans, labelled and `[ ]` blank nodes, `( )` collections, `;` and `,`
+lists and TriG graph blocks. Any error rejects the whole document.
 """
 
 import json
@@ -106,6 +106,22 @@ def parse(body, base_iri, trig=False):
 
     def node(g):
         kind, t = take()
+        if t == "(":
+            items = []
+            while peek()[1] != ")":
+                if peek()[0] is None:
+                    raise Reject("collection")
+                items.append(node(g))
+            take()
+            if not items:
+                return "<http://www.w3.org/1999/02/22-rdf-syntax-ns#nil>"
+            anon[0] += 1
+            names = [f"_:list{anon[0]}_{k}" for k in range(len(items))]
+            for k, item in enumerate(items):
+                out.append((names[k], "<http://www.w3.org/1999/02/22-rdf-syntax-ns#first>", item, g))
+                rest = names[k + 1] if k + 1 < len(items) else "<http://www.w3.org/1999/02/22-rdf-syntax-ns#nil>"
+                out.append((names[k], "<http://www.w3.org/1999/02/22-rdf-syntax-ns#rest>", rest, g))
+            return names[0]
         if t == "[":
             anon[0] += 1
             b = f"_:anon{anon[0]}"
