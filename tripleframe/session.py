@@ -27,6 +27,10 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # A generated method longer than the JVM's JIT limit (8,000 bytes of
+    # bytecode) would run interpreted; past this size Spark splits the stage
+    # into smaller compiled pieces instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
