@@ -35,33 +35,49 @@ def _money(c: str):
 
 
 def _record_specs():
-    """(table, subject, type, fields) of every record kind of the graph."""
+    """(table, subject, type, fields) of every record kind of the graph.
+
+    Subjects and field objects are functions, so a query that uses a few
+    predicates builds only their expressions.
+    """
+    def iri(prefix: str, col: str):
+        return lambda: iri_from_template(BASE + prefix, F.col(col))
+
+    def lit(col: str):
+        return lambda: literal_field(F.col(col))
+
+    def link(prefix: str, col: str):
+        return lambda: link_field(BASE + prefix, F.col(col))
+
+    def money(col: str):
+        return lambda: _money(col)
+
     return [
-        ("region", iri_from_template(BASE + "region/", F.col("r_regionkey")), ex("Region"), [
-            FieldMap(ex("name"), literal_field(F.col("r_name")))]),
-        ("nation", iri_from_template(BASE + "nation/", F.col("n_nationkey")), ex("Nation"), [
-            FieldMap(ex("name"), literal_field(F.col("n_name"))),
-            FieldMap(ex("region"), link_field(BASE + "region/", F.col("n_regionkey")))]),
-        ("customer", iri_from_template(BASE + "customer/", F.col("c_custkey")), ex("Customer"), [
-            FieldMap(ex("name"), literal_field(F.col("c_name"))),
-            FieldMap(ex("segment"), literal_field(F.col("c_mktsegment"))),
-            FieldMap(ex("balance"), _money("c_acctbal")),
-            FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("c_nationkey")))]),
-        ("supplier", iri_from_template(BASE + "supplier/", F.col("s_suppkey")), ex("Supplier"), [
-            FieldMap(ex("name"), literal_field(F.col("s_name"))),
-            FieldMap(ex("balance"), _money("s_acctbal")),
-            FieldMap(ex("nation"), link_field(BASE + "nation/", F.col("s_nationkey")))]),
-        ("part", iri_from_template(BASE + "part/", F.col("p_partkey")), ex("Part"), [
-            FieldMap(ex("name"), literal_field(F.col("p_name"))),
-            FieldMap(ex("brand"), literal_field(F.col("p_brand"))),
-            FieldMap(ex("size"), typed_field(F.col("p_size"), XSD_INTEGER)),
-            FieldMap(ex("retailPrice"), _money("p_retailprice"))]),
-        ("orders", iri_from_template(BASE + "order/", F.col("o_orderkey")), ex("Order"), [
-            FieldMap(ex("status"), literal_field(F.col("o_orderstatus"))),
-            FieldMap(ex("priority"), literal_field(F.col("o_orderpriority"))),
-            FieldMap(ex("totalPrice"), _money("o_totalprice")),
-            FieldMap(ex("date"), typed_field(F.date_format(F.col("o_orderdate"), "yyyy-MM-dd"), XSD_DATE)),
-            FieldMap(ex("customer"), link_field(BASE + "customer/", F.col("o_custkey")))]),
+        ("region", iri("region/", "r_regionkey"), ex("Region"), [
+            FieldMap(ex("name"), lit("r_name"))]),
+        ("nation", iri("nation/", "n_nationkey"), ex("Nation"), [
+            FieldMap(ex("name"), lit("n_name")),
+            FieldMap(ex("region"), link("region/", "n_regionkey"))]),
+        ("customer", iri("customer/", "c_custkey"), ex("Customer"), [
+            FieldMap(ex("name"), lit("c_name")),
+            FieldMap(ex("segment"), lit("c_mktsegment")),
+            FieldMap(ex("balance"), money("c_acctbal")),
+            FieldMap(ex("nation"), link("nation/", "c_nationkey"))]),
+        ("supplier", iri("supplier/", "s_suppkey"), ex("Supplier"), [
+            FieldMap(ex("name"), lit("s_name")),
+            FieldMap(ex("balance"), money("s_acctbal")),
+            FieldMap(ex("nation"), link("nation/", "s_nationkey"))]),
+        ("part", iri("part/", "p_partkey"), ex("Part"), [
+            FieldMap(ex("name"), lit("p_name")),
+            FieldMap(ex("brand"), lit("p_brand")),
+            FieldMap(ex("size"), lambda: typed_field(F.col("p_size"), XSD_INTEGER)),
+            FieldMap(ex("retailPrice"), money("p_retailprice"))]),
+        ("orders", iri("order/", "o_orderkey"), ex("Order"), [
+            FieldMap(ex("status"), lit("o_orderstatus")),
+            FieldMap(ex("priority"), lit("o_orderpriority")),
+            FieldMap(ex("totalPrice"), money("o_totalprice")),
+            FieldMap(ex("date"), lambda: typed_field(F.date_format(F.col("o_orderdate"), "yyyy-MM-dd"), XSD_DATE)),
+            FieldMap(ex("customer"), link("customer/", "o_custkey"))]),
     ]
 
 
@@ -75,13 +91,13 @@ def _label_node():
 
 def _document_fields():
     # The excerpt carries the document's whole text, tagged with its language.
-    return [FieldMap(ex("excerpt"), tagged_field(F.col("text"), F.col("lang"))),
-            FieldMap(ex("source"), literal_field(F.col("source")))]
+    return [FieldMap(ex("excerpt"), lambda: tagged_field(F.col("text"), F.col("lang"))),
+            FieldMap(ex("source"), lambda: literal_field(F.col("source")))]
 
 
 def _label_fields():
-    return [FieldMap(ex("quality"), typed_field(F.col("quality"), XSD_INTEGER)),
-            FieldMap(ex("toxic"), typed_field(F.col("toxic"), XSD_INTEGER))]
+    return [FieldMap(ex("quality"), lambda: typed_field(F.col("quality"), XSD_INTEGER)),
+            FieldMap(ex("toxic"), lambda: typed_field(F.col("toxic"), XSD_INTEGER))]
 
 
 def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -109,10 +125,10 @@ def order_graph_index(spark: SparkSession, tables_dir: str) -> PredicateGraph:
                                                   BASE + "supplier/", ex("supplies")))
     graph.add(ex("includes"), lambda: _pair_links(t("lineitem"), "l_orderkey", "l_partkey",
                                                   BASE + "order/", ex("includes")))
-    add_record_branches(graph, lambda: t("documents"), _document_subject(), ex("Document"), _document_fields())
-    add_record_branches(graph, lambda: _labelled(t("documents"), t("labels")), _document_subject(), None,
-                        [FieldMap(ex("label"), _label_node())])
-    add_record_branches(graph, lambda: _labelled(t("documents"), t("labels")), _label_node(), None,
+    add_record_branches(graph, lambda: t("documents"), _document_subject, ex("Document"), _document_fields())
+    add_record_branches(graph, lambda: _labelled(t("documents"), t("labels")), _document_subject, None,
+                        [FieldMap(ex("label"), _label_node)])
+    add_record_branches(graph, lambda: _labelled(t("documents"), t("labels")), _label_node, None,
                         _label_fields())
     return graph
 

@@ -20,10 +20,21 @@ from tripleframe.session import union_all
 
 @dataclass(frozen=True)
 class FieldMap:
-    """One output triple per record: ``predicate`` (a stored term) and the object term."""
+    """One output triple per record: ``predicate`` (a stored term) and the object term.
+
+    ``obj`` is a Column, or a function returning one so that the expression is
+    only built when its branch is used.
+    """
 
     predicate: str
-    obj: Column
+    obj: Column | Callable[[], Column]
+
+    def column(self) -> Column:
+        return self.obj() if callable(self.obj) else self.obj
+
+
+def _column(value: Column | Callable[[], Column]) -> Column:
+    return value() if callable(value) else value
 
 
 def iri_from_template(prefix: str, key: Column) -> Column:
@@ -55,7 +66,7 @@ def link_field(prefix: str, key: Column) -> Column:
     return F.when(_non_empty(key), iri_from_template(prefix, key))
 
 
-def records_to_triples(records: DataFrame, subject: Column, rdf_type: str | None,
+def records_to_triples(records: DataFrame, subject: Column | Callable[[], Column], rdf_type: str | None,
                        fields: list[FieldMap], single_scan: bool = False) -> DataFrame:
     """Triples ``s, p, o`` for every record: its type and each non-empty mapped field.
 
@@ -66,10 +77,11 @@ def records_to_triples(records: DataFrame, subject: Column, rdf_type: str | None
     ``single_scan=True`` all fields come from one pass over the table
     (``inline`` of an array of structs), which suits exporting the whole graph.
     """
+    subject = _column(subject)
     entries = []
     if rdf_type is not None:
         entries.append((RDF_TYPE, F.lit(rdf_type)))
-    entries += [(f.predicate, f.obj) for f in fields]
+    entries += [(f.predicate, f.column()) for f in fields]
     if single_scan:
         structs = [F.struct(F.lit(p).alias("p"), o.alias("o")) for p, o in entries]
         return (records.select(subject.alias("s"), F.inline(F.array(*structs)))
@@ -112,10 +124,14 @@ class PredicateGraph:
         return union_all(frames)
 
 
-def add_record_branches(graph: PredicateGraph, records: Callable[[], DataFrame], subject: Column,
-                        rdf_type: str | None, fields: list[FieldMap]) -> None:
-    """Register a record table's type triple and field triples as branches of ``graph``."""
+def add_record_branches(graph: PredicateGraph, records: Callable[[], DataFrame],
+                        subject: Column | Callable[[], Column], rdf_type: str | None,
+                        fields: list[FieldMap]) -> None:
+    """Register a record table's type triple and field triples as branches of ``graph``.
+
+    Nothing is read or built until a branch is asked for.
+    """
     if rdf_type is not None:
-        graph.add(RDF_TYPE, lambda: records().select(subject.alias("s"), F.lit(rdf_type).alias("o")))
+        graph.add(RDF_TYPE, lambda: records().select(_column(subject).alias("s"), F.lit(rdf_type).alias("o")))
     for f in fields:
-        graph.add(f.predicate, lambda f=f: records().select(subject.alias("s"), f.obj.alias("o")))
+        graph.add(f.predicate, lambda f=f: records().select(_column(subject).alias("s"), f.column().alias("o")))
