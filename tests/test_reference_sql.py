@@ -76,3 +76,24 @@ def test_query_equals_reference_sql(spark, tables_dir, duck, query, sql):
     got = Counter(tuple(norm(x) for x in r) for r in query(spark, tables_dir).collect())
     want = Counter(tuple(norm(x) for x in r) for r in duck.sql(sql).fetchall())
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for f in os.listdir(odd_dir):
+        if f.endswith(".parquet"):
+            con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{odd_dir}/{f}'")
+    return con
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_equals_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, query, sql):
+    got = Counter(tuple(norm(x) for x in r) for r in query(spark, odd_dir).collect())
+    want = Counter(tuple(norm(x) for x in r) for r in odd_duck.sql(sql).fetchall())
+    assert got == want
