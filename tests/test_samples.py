@@ -48,3 +48,11 @@ def test_kmeans_laws(spark, tables_dir):
     for c in centers:
         members = [x for x in scaled if min(centers, key=lambda k: abs(x - k)) == c]
         assert abs(statistics.mean(members) - c) <= 1e-6 * max(1.0, abs(c))
+
+
+def test_stream_batches_sum_to_word_count(spark, tables_dir):
+    from tripleframe.plans.sample_jobs import stream_word_count, word_count as word_count_job
+    per_batch = stream_word_count(spark, tables_dir)
+    summed = {r.word: r.n for r in per_batch.groupBy("word").agg(F.sum("count").alias("n")).collect()}
+    assert summed == {r.word: r["count"] for r in word_count_job(spark, tables_dir).collect()}
+    assert per_batch.groupBy("batch_id", "word").count().where("count > 1").count() == 0
