@@ -89,3 +89,17 @@ def test_harvesting_published_metadata_recovers_counts_and_links(spark):
         assert (h.total, h.first, h.next, h.previous) == (m.total, m.first, m.next, m.previous)
         assert (h.subject_var, h.predicate_var, h.object_var) == ("subject", "predicate", "object")
         assert h.template == FR.search_template()
+
+
+def test_assigned_pages_equal_paging_on_stored_graph(spark, tables_dir):
+    from tripleframe.plans.fragment_jobs import assign_fragment_pages
+    from tripleframe.sources.tables import read_graph_triples
+    pages = assign_fragment_pages(spark, tables_dir)
+    assert pages.count() == read_graph_triples(spark, tables_dir).count()
+    likes = "<http://data.example.org/vocab#likes>"
+    for page in (1, 2, 4):
+        assigned = Counter((r.subject, r.object) for r in
+                           pages.where((F.col("predicate") == likes) & (F.col("page") == page)).collect())
+        paged = Counter((r.s, r.o) for r in
+                        FR.page_of(read_graph_triples(spark, tables_dir), (None, likes, None), page).collect())
+        assert assigned == paged
