@@ -101,3 +101,16 @@ def test_predicate_graph_matches_the_full_table(spark):
     assert sorted(set(built)) == ["<knows>", "<name>"]
     nulls = bag(P.match_pattern(table, ("?x", "?p", "?y")).where("y is not null"), ["x", "p", "y"])
     assert bag(P.match_pattern(g, ("?x", "?p", "?y")), ["x", "p", "y"]) == nulls
+
+
+def test_pattern_order_does_not_change_results_on_stored_graph(spark, tables_dir):
+    import itertools
+
+    from tripleframe.plans.graph_queries import BGP_COMPLEX
+    from tripleframe.sources.tables import read_graph_triples
+    g = read_graph_triples(spark, tables_dir)
+    cols = ["u", "p", "r", "k", "o"]
+    want = bag(P.match_graph(g, BGP_COMPLEX), cols)
+    orders = list(itertools.permutations(range(len(BGP_COMPLEX))))[::97][:4]
+    for order in orders:
+        assert bag(P.match_graph(g, [BGP_COMPLEX[i] for i in order]), cols) == want
