@@ -29,7 +29,7 @@ TEMPLATES = [
     ("apache-2.0", "under the Apache License<<beginOptional>> Version<<endOptional>> 2.0"),
     ("gpl-3.0", "under the <<beginOptional>>terms of the <<endOptional>>GNU General Public License<<beginOptional>> as published by"
                 " the Free Software Foundation<<endOptional>><<beginOptional>> either<<endOptional>> version 3"),
-    ("cc-by-nc-4.0", "under <<beginOptional>>the <<endOptional>>CC BY-NC 4.0"),
+    ("cc-by-nc-4.0", "under CC BY-NC<<beginOptional>> version<<endOptional>> 4.0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
             "<<beginOptional>> provided that the following conditions are met<<endOptional>>"),
     ("all-rights-reserved", "all rights reserved"),
