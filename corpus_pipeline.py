@@ -26,14 +26,14 @@ def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit. Empty texts are scored too."""
-    scored = score_texts(docs.withColumn("_body", F.col("text")), _labels(spark, tables_dir), carry=[*_others(docs), "_body"])
-    return scored.where(F.col("score") < REJECT_AT).withColumnRenamed("_body", "text").select(*docs.columns)
+    scored = score_texts(docs, _labels(spark, tables_dir), carry=docs.columns)
+    return scored.where(F.col("score") < REJECT_AT).select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules; short, empty and null texts go."""
-    judged = quality_verdicts(docs.withColumn("_body", F.col("text")), _labels(spark, tables_dir), carry=[*_others(docs), "_body"])
-    return judged.where("kept").withColumnRenamed("_body", "text").select(*docs.columns)
+    judged = quality_verdicts(docs, _labels(spark, tables_dir), carry=docs.columns)
+    return judged.where("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

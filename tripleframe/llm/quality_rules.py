@@ -229,21 +229,22 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROW
     """
     carry = carry or ["doc_id"]
     forest = fit_forest(*labelled_statistics(docs, labels, fit_rows))
+    read = carry if "text" in carry else [*carry, "text"]
+    body = read.index("text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = count_statistics(batch.column(batch.num_columns - 1))
+            counts = count_statistics(batch.column(body))
             failed = base_failures(counts)
             scores = forest.scores(rates(counts)) if forest and len(failed) else np.zeros(len(failed))
             kept = ~failed & (scores <= (forest.threshold if forest else 1.0))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *(pa.array(counts[c], pa.int64()) for c in COUNTS),
+                [*batch.columns[:len(carry)], *(pa.array(counts[c], pa.int64()) for c in COUNTS),
                  pa.array(failed), pa.array(scores), pa.array(kept)],
                 [*carry, *COUNTS, "base_failed", "anomaly", "kept"])
 
-    chosen = docs.select(*carry, F.col("text").alias("_measured_text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema)
-    return chosen.mapInArrow(judge, f"{fields}, {COUNTS_SCHEMA}, base_failed boolean, anomaly double, kept boolean")
+    return docs.select(*read).mapInArrow(judge, f"{fields}, {COUNTS_SCHEMA}, base_failed boolean, anomaly double, kept boolean")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -288,22 +288,23 @@ def score_texts(docs: DataFrame, labels: DataFrame, carry: list[str] | None = No
     """
     carry = carry or ["doc_id"]
     model = train(*training_texts(docs, labels, rows))
+    read = carry if "text" in carry else [*carry, "text"]
+    body = read.index("text")
     base = np.log(REJECT_AT / (1 - REJECT_AT))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(batch.num_columns - 1)):
+            for row, data, offsets in text_slices(batch.column(body)):
                 scores = np.zeros(len(offsets) - 1)
                 if model:
                     lexicon, network = model
                     scores = _sigmoid(base + network.text_logits(*lexicon.inputs(data, offsets)) - network.shift)
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(row, len(offsets) - 1) for c in batch.columns[:-1]), pa.array(scores, pa.float64())],
+                    [*(c.slice(row, len(offsets) - 1) for c in batch.columns[:len(carry)]), pa.array(scores, pa.float64())],
                     [*carry, "score"])
 
-    chosen = docs.select(*carry, F.col("text").alias("_scored_text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema)
-    return chosen.mapInArrow(score, f"{fields}, score double")
+    return docs.select(*read).mapInArrow(score, f"{fields}, score double")
 
 
 def held_out(doc_id: str | Column) -> Column:
