@@ -102,3 +102,9 @@ def test_identity_arithmetic_and_sort_keys(spark):
                                                   '"b"', "<http://x>", "_:z", None]], "t string")
     ordered = [r.t for r in terms.orderBy(*term_sort_keys("t")).collect()]
     assert ordered == [None, "_:z", "<http://x>", '"9"^^<' + XSD + 'integer>', '"10"^^<' + XSD + 'integer>', '"b"']
+
+
+def test_unescape_reads_escaped_backslashes_first(spark):
+    assert one(spark, unescape_text, r"it\\'s") == r"it\'s"
+    assert one(spark, unescape_text, r"\\U0001F600") == r"\U0001F600"
+    assert one(spark, unescape_text, r"a\/b") is None

@@ -43,11 +43,13 @@ def unescape_text(text: Column) -> Column:
     JSON string decoder handles them; raw control characters are allowed
     inside the decoded string. Text with an unknown escape decodes to NULL.
     """
-    prepared = _rewrite_big_escapes(text)
+    # An escaped backslash becomes a code of its own first, so that it cannot
+    # seem to escape what follows it.
+    prepared = _rewrite_big_escapes(F.regexp_replace(text, r"\\\\", r"\\u005C"))
     prepared = F.regexp_replace(prepared, r"\\'", "'")
     decoded = F.from_json(F.concat(F.lit('["'), prepared, F.lit('"]')), "array<string>",
                           {"allowUnquotedControlChars": "true"})
-    return decoded.getItem(0)
+    return F.when(~prepared.contains("\\/"), decoded.getItem(0))
 
 
 def _utf16_escape(cp: Column) -> Column:

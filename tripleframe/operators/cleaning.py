@@ -18,9 +18,9 @@ from tripleframe.functions.terms import (RDF_TYPE, XSD_DECIMAL, XSD_DOUBLE, XSD_
 # A dictionary larger than this is not turned into an expression.
 MAX_DICTIONARY_ENTRIES = 5000
 
-IRI_TERM = r'^<[^ <>"]+>$'
-BLANK_TERM = r"^_:[A-Za-z0-9_.\-]+$"
-LITERAL_TERM = r'(?s)^".*"(@[A-Za-z]+(-[A-Za-z0-9]+)*|\^\^<[^ <>"]+>)?$'
+IRI_TERM = r'^<[^ <>"]+>\z'
+BLANK_TERM = r"^_:[A-Za-z0-9_.\-]+\z"
+LITERAL_TERM = r'(?s)^".*"(@[A-Za-z]+(-[A-Za-z0-9]+)*|\^\^<[^ <>"]+>)?\z'
 
 SKOLEM_MARKER = "/.well-known/genid/"
 SKOLEM_BASE = "http://fragments.example.org" + SKOLEM_MARKER
@@ -99,10 +99,10 @@ def expand_prefixes(triples: DataFrame, namespaces: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- literals
 
-STRICT_LITERAL = r'(?s)^"(.*)"(@([A-Za-z]+(-[A-Za-z0-9]+)*)|\^\^<([^<>"]*)>)?$'
-BARE_INTEGER = r"^[+-]?[0-9]+$"
-BARE_DECIMAL = r"^[+-]?[0-9]*\.[0-9]+$"
-BARE_DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
+STRICT_LITERAL = r'(?s)^"(.*)"(@([A-Za-z]+(-[A-Za-z0-9]+)*)|\^\^<([^<>"]*)>)?\z'
+BARE_INTEGER = r"^[+-]?[0-9]+\z"
+BARE_DECIMAL = r"^[+-]?[0-9]*\.[0-9]+\z"
+BARE_DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+\z"
 
 
 def normalize_literal_columns(o: Column) -> dict[str, Column]:

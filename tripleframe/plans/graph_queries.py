@@ -300,7 +300,7 @@ def term_arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sols.select(
         "o", "x",
         F.try_subtract(T.term_arithmetic("*", 2, "x"), F.lit(1.0)).alias("doubled"),
-        F.when(x - x != 0, x / (x - x)).alias("share"),
+        F.when((x - x != 0) & ~F.isnan(x - x), x / (x - x)).alias("share"),
         T.term_arithmetic("/", "x", 4).alias("ratio"))
 
 

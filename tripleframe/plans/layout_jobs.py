@@ -16,6 +16,7 @@ from tripleframe.operators import cleaning as C
 from tripleframe.operators import layouts as L
 from tripleframe.operators.cleaning import collect_namespaces
 from tripleframe.plans.graph_queries import COUNTRY_3, GENRE_2, LOOKUP_REQUESTS
+from tripleframe.sinks.rdf_text import write_csv_rows
 from tripleframe.session import job_dir, materialize
 from tripleframe.sources.sql import run_sql
 from tripleframe.sources.tables import read_graph_triples, read_table
@@ -150,7 +151,7 @@ def build_property_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     mapping = spark.createDataFrame(list(PROPERTY_COLUMNS.items()), "predicate string, column string")
     mapping.write.mode("overwrite").parquet(f"{out}/columns")
     flat = L.flatten_property_table(table, list(PROPERTY_COLUMNS.values()))
-    flat.write.mode("overwrite").option("header", True).csv(f"{out}/flattened_csv")
+    write_csv_rows(flat, f"{out}/flattened_csv")
     return table
 
 

@@ -19,8 +19,9 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per micro-batch of the documents read as a stream."""
     out = job_dir(spark, "word_stream")
-    query = start_word_stream(spark, tables_dir, "text string", f"{out}/counts", f"{out}/checkpoint",
-                              file_glob="documents.parquet")
+    # As a pattern, the path may be one file or a folder of part files.
+    query = start_word_stream(spark, f"{tables_dir}/documents.parque[t]", "text string", f"{out}/counts",
+                              f"{out}/checkpoint")
     query.awaitTermination()
     return read_batch_counts(spark, f"{out}/counts")
 
