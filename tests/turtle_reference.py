@@ -8,6 +8,7 @@ lists and TriG graph blocks. Any error rejects the whole document.
 
 import json
 import re
+from urllib.parse import urljoin
 
 XSD = "http://www.w3.org/2001/XMLSchema#"
 RDF_TYPE = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
@@ -50,10 +51,7 @@ def resolve(ref, base):
         return nofrag + ref
     if ref.startswith("//"):
         return re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:", base).group(0) + ref
-    if ref.startswith("/"):
-        return re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", base).group(0) + ref
-    d = re.match(r"^(.*/)", nofrag)
-    return (d.group(1) if d else nofrag) + ref
+    return urljoin(nofrag, ref)
 
 
 def parse(body, base_iri, trig=False):
@@ -158,9 +156,9 @@ def parse(body, base_iri, trig=False):
             take()
             if t.lower().endswith("prefix"):
                 p = take()[1]
-                prefixes[p[:-1]] = take()[1][1:-1]
+                prefixes[p[:-1]] = resolve(take()[1][1:-1], base)
             else:
-                base = resolve(take()[1][1:-1], base_iri)
+                base = resolve(take()[1][1:-1], base)
             if kind == "dir" and take()[1] != ".":
                 raise Reject("dot")
             return

@@ -121,26 +121,43 @@ def join_bindings(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, on=shared, how="inner")
 
 
-def match_graph(triples: DataFrame, patterns: Sequence[Pattern],
-                keep_hidden: bool = False) -> DataFrame:
+def _item_variables(item: Pattern | list) -> set[str]:
+    if isinstance(item, list):
+        return set().union(*map(_item_variables, item))
+    return set(pattern_variables(item))
+
+
+def match_graph(triples: DataFrame, patterns: Sequence[Pattern | list],
+                keep_hidden: bool = False, allow_product: bool = False) -> DataFrame:
     """Solutions of a basic graph pattern (a list of triple patterns).
 
     Patterns are joined in the caller's order, except that a pattern sharing
     no variable with what is joined so far waits until one that does has been
-    added; products only remain between truly disconnected groups. An empty
+    added. An item may itself be a list: its patterns are joined first, and the
+    result then meets the rest on all variables they share, which keeps a
+    frequent value of a single variable from multiplying rows. Patterns that
+    share no variable raise an error unless ``allow_product`` is set. An empty
     list is the identity: one solution with no variables.
     """
     if not patterns:
         return triples.sparkSession.range(1).select()
+
+    def solutions(item: Pattern | list) -> DataFrame:
+        if isinstance(item, list):
+            return match_graph(triples, item, keep_hidden=True, allow_product=allow_product)
+        return match_pattern(triples, item, keep_hidden=True)
+
     remaining = list(patterns)
-    first = remaining.pop(0)
-    result = match_pattern(triples, first, keep_hidden=True)
+    result = solutions(remaining.pop(0))
     bound_vars = set(result.columns)
     while remaining:
-        idx = next((i for i, p in enumerate(remaining)
-                    if bound_vars & set(pattern_variables(p))), 0)
-        pat = remaining.pop(idx)
-        right = match_pattern(triples, pat, keep_hidden=True)
+        idx = next((i for i, item in enumerate(remaining) if bound_vars & _item_variables(item)), None)
+        if idx is None:
+            idx = 0
+            if bound_vars and _item_variables(remaining[0]) and not allow_product:
+                raise ValueError(f"{remaining[0]} shares no variable with the other patterns; "
+                                 "set allow_product to combine all their matches")
+        right = solutions(remaining.pop(idx))
         result = join_bindings(result, right)
         bound_vars |= set(right.columns)
     if not keep_hidden:

@@ -125,12 +125,12 @@ def ask_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- basic graph patterns
 
 BGP_LINEAR = [("?u", FOLLOWS, USER_1), ("?u", dv("livesIn"), "?c"), ("?c", dv("inCountry"), "?k")]
-BGP_STAR = [("?u", pn("name"), "?n"), ("?u", pn("age"), "?a"), ("?u", pn("email"), "?e"),
-            ("?u", dv("nationality"), COUNTRY_3)]
+BGP_STAR = [("?u", dv("nationality"), COUNTRY_3), ("?u", pn("name"), "?n"), ("?u", pn("age"), "?a"),
+            ("?u", pn("email"), "?e")]
 BGP_SNOWFLAKE = [("?p", dv("hasGenre"), GENRE_2), ("?p", rdfs("label"), "?l"),
                  ("?o", dv("includes"), "?p"), ("?o", dv("price"), "?x"),
                  ("?t", dv("offers"), "?o"), ("?t", rdfs("label"), "?tl")]
-BGP_COMPLEX = [("?u", dv("likes"), "?p"), ("?p", dv("hasReview"), "?r"), ("?r", dv("reviewer"), "?u"),
+BGP_COMPLEX = [("?p", dv("hasReview"), "?r"), ("?r", dv("reviewer"), "?u"), ("?u", dv("likes"), "?p"),
                ("?u", dv("nationality"), "?k"), ("?o", dv("includes"), "?p"),
                ("?o", dv("eligibleRegion"), "?k")]
 
@@ -152,7 +152,9 @@ def bgp_snowflake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bgp_complex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who reviewed a product they like, with an offer of it eligible in their country."""
-    return P.match_graph(_graph(spark, tables_dir), BGP_COMPLEX).select("u", "p", "r", "k", "o")
+    # Offers join on product and country together, so a popular product does not multiply rows.
+    *users, includes, region = BGP_COMPLEX
+    return P.match_graph(_graph(spark, tables_dir), [*users, [includes, region]]).select("u", "p", "r", "k", "o")
 
 
 def cross_patterns_query(spark: SparkSession, tables_dir: str) -> DataFrame:

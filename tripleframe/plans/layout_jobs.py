@@ -141,7 +141,13 @@ PROPERTY_COLUMNS = {
     dv("follows"): "follows",
     f"<{RDF}type>": "type",
 }
-STAR_JOIN_COLUMNS = {**PROPERTY_COLUMNS, rdfs("label"): "label", dv("hasGenre"): "has_genre"}
+PRODUCT_COLUMNS = {rdfs("label"): "label", dv("hasGenre"): "has_genre"}
+FLATTENED_COLUMNS = ("name", "nationality", "likes")
+
+
+def _columns(*names: str) -> dict[str, str]:
+    """The predicates behind some columns, so that a query gathers no others."""
+    return {term: name for term, name in (PROPERTY_COLUMNS | PRODUCT_COLUMNS).items() if name in names}
 
 
 def build_property_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +156,7 @@ def build_property_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = materialize(L.property_table(_graph(spark, tables_dir), PROPERTY_COLUMNS), f"{out}/table")
     mapping = spark.createDataFrame(list(PROPERTY_COLUMNS.items()), "predicate string, column string")
     mapping.write.mode("overwrite").parquet(f"{out}/columns")
-    flat = L.flatten_property_table(table, list(PROPERTY_COLUMNS.values()))
+    flat = L.flatten_property_table(table, FLATTENED_COLUMNS)
     write_csv_rows(flat, f"{out}/flattened_csv")
     return table
 
@@ -163,15 +169,17 @@ def flatten_property_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name and email of users of country 3, from the property table."""
-    table = L.property_table(_graph(spark, tables_dir), PROPERTY_COLUMNS)
+    table = L.property_table(_graph(spark, tables_dir), _columns("name", "email", "nationality"))
     return L.star_match(table, {"nationality": COUNTRY_3}, {"name": "n", "email": "e"}, "u")
 
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users of country 3 joined with the products of genre 2 that they like."""
-    table = L.property_table(_graph(spark, tables_dir), STAR_JOIN_COLUMNS)
-    users = L.star_match(table, {"nationality": COUNTRY_3}, {"name": "n", "likes": "p"}, "u")
-    products = L.star_match(table, {"has_genre": GENRE_2}, {"label": "l"}, "p")
+    graph = _graph(spark, tables_dir)
+    users = L.star_match(L.property_table(graph, _columns("name", "nationality", "likes")),
+                         {"nationality": COUNTRY_3}, {"name": "n", "likes": "p"}, "u")
+    products = L.star_match(L.property_table(graph, _columns("label", "has_genre")),
+                            {"has_genre": GENRE_2}, {"label": "l"}, "p")
     return users.join(products, "p").select("u", "n", "p", "l").distinct()
 
 
