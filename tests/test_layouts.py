@@ -93,12 +93,13 @@ def test_sorted_copies_order(spark, tmp_path):
     assert copy.count() == 200
 
 
-def test_vertical_partitions_prune_by_predicate(spark, tmp_path):
-    rows = [(f"<s{i}>", "<p>" if i % 10 else "1999-01-01", f'"{i}"', "x") for i in range(100)]
+def test_predicate_order_keeps_rows_and_splits_a_frequent_predicate(spark, tmp_path):
+    rows = [(f"<s{i}>", "<p>" if i % 10 else ["1999-01-01", "", None][i % 3], f'"{i}"', "x") for i in range(200)]
     g = spark.createDataFrame(rows, "s string, p string, o string, source string")
-    path = str(tmp_path / "vp")
-    assert L.write_vertical_partitions(g, path, partitions=4) == 100
-    back = L.read_vertical_partitions(spark, path)
+    path = str(tmp_path / "by_predicate")
+    assert L.write_by_predicate(g, path, partitions=4) == 200
+    back = spark.read.parquet(path)
     assert Counter(tuple(r) for r in back.select("s", "p", "o", "source").collect()) == Counter(rows)
-    plan = back.where(F.col("p") == "<p>")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(p" in plan
+    frequent = back.where(F.col("p") == "<p>")
+    assert frequent.select(F.input_file_name()).distinct().count() >= 3
+    assert "EqualTo(p,<p>)" in frequent._jdf.queryExecution().executedPlan().toString()

@@ -196,41 +196,19 @@ def star_match(table: DataFrame, constants: Mapping[str, str], variables: Mappin
     return out.distinct()
 
 
-# ---------------------------------------------------------------- vertical partitions
+# ---------------------------------------------------------------- predicate order
 
-MAX_PREDICATE_FOLDERS = 10_000
+def write_by_predicate(triples: DataFrame, path: str, partitions: int | None = None) -> int:
+    """Write the triple table in the order of predicate, subject and object; returns the row count.
 
-
-def write_vertical_partitions(triples: DataFrame, path: str, partitions: int | None = None) -> int:
-    """Write the triple table with one folder per predicate; returns the row count.
-
-    Rows are range-partitioned on (predicate, subject) before the write, so a
-    predicate holding a large share of the graph is split over many tasks and
-    files, and each file is sorted by subject and object so that Parquet
-    statistics prune row groups for constant subjects. A filter on the
-    predicate then reads only its folder. The number of distinct predicates
-    is checked first: a graph with more than ``MAX_PREDICATE_FOLDERS`` of them
-    is written unpartitioned instead of as a sea of tiny folders.
+    Rows are range-partitioned on all three terms, so a predicate holding a large
+    share of the graph is split over many tasks and files, and Parquet statistics
+    let a filter on the predicate skip the other files. ``path`` must not exist yet.
     """
-    n_pred = triples.select("p").distinct().count()
-    n = partitions or triples.sparkSession.sparkContext.defaultParallelism
-    obs = Observation("vertical_rows")
+    keys = ("p", "s", "o")
+    ranged = triples.repartitionByRange(partitions, *keys) if partitions else triples.repartitionByRange(*keys)
+    obs = Observation("rows_by_predicate")
     # Observed after the range exchange: the sampling pass that picks the
     # range bounds reads the input too, and must not be counted.
-    ordered = (triples.repartitionByRange(n, "p", "s").sortWithinPartitions("p", "s", "o")
-               .observe(obs, F.count(F.lit(1)).alias("rows")))
-    writer = ordered.write.mode("overwrite")
-    if n_pred <= MAX_PREDICATE_FOLDERS:
-        writer = writer.partitionBy("p")
-    writer.parquet(path)
+    ranged.sortWithinPartitions(*keys).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return int(obs.get["rows"])
-
-
-def read_vertical_partitions(spark, path: str, extra: str = "source string") -> DataFrame:
-    """Open a predicate-partitioned triple table with ``p`` read back as a string.
-
-    The schema is given explicitly, so folder names are never type-inferred
-    (a predicate that looks like a number or a date stays a string).
-    """
-    schema = f"s string, o string{', ' + extra if extra else ''}, p string"
-    return spark.read.schema(schema).parquet(path)

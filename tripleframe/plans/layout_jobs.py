@@ -184,17 +184,17 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_delimited_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the delimited table as a predicate-partitioned Parquet triple table; check its row count.
+    """Store the delimited table as a Parquet triple table in predicate order; check its row count.
 
     Nothing is cleaned or validated: NULLs, empty strings and repeats stay.
     """
     out = job_dir(spark, "triple_table")
     source = _graph(spark, tables_dir)
     expected = source.count()
-    written = L.write_vertical_partitions(source, f"{out}/triples")
+    written = L.write_by_predicate(source, f"{out}/triples")
     if written != expected:
         raise RuntimeError(f"wrote {written} triples, expected {expected}")
-    return L.read_vertical_partitions(spark, f"{out}/triples").select("s", "p", "o", "source")
+    return spark.read.parquet(f"{out}/triples").select("s", "p", "o", "source")
 
 
 def sql_over_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
