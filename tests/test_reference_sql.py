@@ -13,6 +13,7 @@ from tripleframe.plans import export_jobs as EJ
 from tripleframe.plans import graph_queries as GQ
 from tripleframe.plans import layout_jobs as LJ
 from tripleframe.plans import order_graph as OG
+from tripleframe.plans import request_jobs as RJ
 from tripleframe.plans import sample_jobs as SJ
 
 CASES = [
@@ -50,7 +51,8 @@ CASES = [
     (BJ.latency_comparison, BJ.LATENCY_COMPARISON_SQL), (BJ.latency_statistics, BJ.LATENCY_STATISTICS_SQL),
     (BJ.benchmark_report, BJ.BENCHMARK_REPORT_SQL), (BJ.run_summary, BJ.RUN_SUMMARY_SQL),
     (EJ.write_rows_csv, EJ.PLAIN_ROWS_SQL), (EJ.write_nquads, EJ.NQUADS_LINES_SQL),
-    (SJ.word_count, SJ.WORD_COUNT_SQL),
+    (SJ.word_count, SJ.WORD_COUNT_SQL), (LJ.encoded_star_join, LJ.STAR_JOIN_SQL),
+    (RJ.answer_request_log, RJ.REQUEST_ANSWERS_SQL), (RJ.stream_request_counts, RJ.REQUEST_COUNTS_SQL),
 ]
 
 

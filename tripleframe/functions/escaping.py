@@ -36,6 +36,18 @@ def escape_term(term: Column) -> Column:
                   ).otherwise(term)
 
 
+# Characters that may not stand in an IRI of a Turtle or N-Triples document. The
+# backslash comes first, because the others' escapes hold one.
+NOT_IN_IRI = "\\{}|^`\t\n\r"
+
+
+def escape_iri(term: Column) -> Column:
+    """An IRI term with characters that may not be written in one as ``\\uXXXX``."""
+    for char in NOT_IN_IRI:
+        term = F.replace(term, F.lit(char), F.lit(f"\\u{ord(char):04X}"))
+    return term
+
+
 def unescape_text(text: Column) -> Column:
     """Decode N-Triples/Turtle string escapes in one pass.
 

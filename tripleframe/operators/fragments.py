@@ -14,14 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.functions.escaping import escape_term
-from tripleframe.functions.terms import XSD_INTEGER, lexical, percent_decode, percent_encode
+from tripleframe.functions.escaping import escape_iri, escape_term
+from tripleframe.functions.terms import XSD_INTEGER, is_blank, is_iri, lexical, percent_decode, percent_encode
+from tripleframe.operators.cleaning import expand_prefixes, validate_triples
 from tripleframe.operators.patterns import pattern_condition
 from tripleframe.operators.solutions import assign_positions, slice_rows
 from tripleframe.vocab import HYDRA, RDF, VOID, hydra, rdf, void
 
 DEFAULT_PAGE_SIZE = 100
 FRAGMENT_BASE = "http://fragments.example.org/graph"
+PAGES_PER_BLOCK = 10_000
 
 # Prefix lines written at the top of every published Turtle document.
 TURTLE_PREFIXES = (
@@ -78,13 +80,17 @@ def fragment_metadata(triples: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
     """One row per page of each predicate fragment: count, page size and links.
 
     The count is an aggregate per predicate (partial counts before the
-    shuffle), and pages are generated from it, so no triple moves.
+    shuffle), and pages are generated from it, so no triple moves. A frequent
+    predicate's pages are made in blocks, dealt to many tasks.
     """
     totals = triples.groupBy("p").agg(F.count(F.lit(1)).alias("total"))
-    pages = totals.select("p", "total", F.explode(F.sequence(
-        F.lit(1).cast("long"), F.ceil(F.col("total") / F.lit(page_size)).cast("long"))).alias("page"))
+    n_pages = F.ceil(F.col("total") / F.lit(page_size)).cast("long")
+    blocks = totals.select("p", "total", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((n_pages - 1) / PAGES_PER_BLOCK).cast("long"))).alias("block"))
+    first = F.col("block") * PAGES_PER_BLOCK
+    pages = blocks.repartition("p", "block").select("p", "total", F.explode(F.sequence(
+        first + 1, F.least(first + PAGES_PER_BLOCK, n_pages))).alias("page"))
     n = F.col("page")
-    n_pages = F.ceil(F.col("total") / F.lit(page_size))
 
     def url(k: Column) -> Column:
         return fragment_url(base, [("predicate", F.col("p"))], k)
@@ -100,63 +106,99 @@ def _typed_int(value: Column) -> Column:
     return F.concat(F.lit('"'), value.cast("string"), F.lit(f'"^^<{XSD_INTEGER}>'))
 
 
-def metadata_triples(meta: DataFrame, dataset: str, template: str) -> DataFrame:
-    """Hydra and VoID triples for each page row (``url, total, page_size, first,
-    previous, next``), search form included; ``page_url`` says which page each
-    triple belongs to."""
+def page_triples(meta: DataFrame) -> DataFrame:
+    """Counts and paging links of each page row (``url, total, page_size, first, previous,
+    next``) as triples; ``page_url`` says which page each triple belongs to."""
     page = F.concat(F.lit("<"), F.col("url"), F.lit(">"))
 
     def link(c: str) -> Column:
         return F.when(F.col(c).isNotNull(), F.concat(F.lit("<"), F.col(c), F.lit(">")))
 
-    ds = f"<{dataset}>"
     rows = [
-        (page, F.lit(void("triples")), _typed_int(F.col("total"))),
-        (page, F.lit(hydra("totalItems")), _typed_int(F.col("total"))),
-        (page, F.lit(hydra("itemsPerPage")), _typed_int(F.col("page_size"))),
-        (page, F.lit(hydra("first")), link("first")),
-        (page, F.lit(hydra("previous")), link("previous")),
-        (page, F.lit(hydra("next")), link("next")),
-        (F.lit(ds), F.lit(hydra("search")), F.lit("_:triplePattern")),
-        (F.lit("_:triplePattern"), F.lit(hydra("template")), F.lit(f'"{template}"')),
+        (void("triples"), _typed_int(F.col("total"))),
+        (hydra("totalItems"), _typed_int(F.col("total"))),
+        (hydra("itemsPerPage"), _typed_int(F.col("page_size"))),
+        *[(hydra(name), link(name)) for name in ("first", "previous", "next")],
     ]
-    for var, prop in (("subject", "subject"), ("predicate", "predicate"), ("object", "object")):
-        rows += [
-            (F.lit("_:triplePattern"), F.lit(hydra("mapping")), F.lit(f"_:{var}")),
-            (F.lit(f"_:{var}"), F.lit(hydra("variable")), F.lit(f'"{var}"')),
-            (F.lit(f"_:{var}"), F.lit(hydra("property")), F.lit(rdf(prop))),
-        ]
-    entries = [F.struct(s.alias("s"), p.alias("p"), o.alias("o")) for s, p, o in rows]
+    entries = [F.struct(page.alias("s"), F.lit(p).alias("p"), o.alias("o")) for p, o in rows]
     return (meta.select(F.col("url").alias("page_url"), F.inline(F.array(*entries)))
             .where(F.col("o").isNotNull()))
 
 
+def metadata_triples(meta: DataFrame, dataset: str, template: str) -> DataFrame:
+    """All Hydra and VoID triples of each page row: :func:`page_triples` and the search form."""
+    rows = [(f"<{dataset}>", hydra("search"), "_:triplePattern"),
+            ("_:triplePattern", hydra("template"), f'"{template}"')]
+    for slot in ("subject", "predicate", "object"):
+        rows += [("_:triplePattern", hydra("mapping"), f"_:{slot}"),
+                 (f"_:{slot}", hydra("variable"), f'"{slot}"'),
+                 (f"_:{slot}", hydra("property"), rdf(slot))]
+    entries = [F.struct(F.lit(s).alias("s"), F.lit(p).alias("p"), F.lit(o).alias("o")) for s, p, o in rows]
+    form = meta.select(F.col("url").alias("page_url"), F.inline(F.array(*entries)))
+    return page_triples(meta).unionByName(form)
+
+
 def search_template(base: str = FRAGMENT_BASE) -> str:
     return base + "{?subject,predicate,object}"
 
 
+def search_form(base: str = FRAGMENT_BASE) -> str:
+    """The search form as a Turtle statement. Its blank nodes have no labels, so they
+    cannot coincide with any in the data."""
+    mappings = " , ".join(f'[ hydra:variable "{slot}" ; hydra:property rdf:{slot} ]'
+                          for slot in ("subject", "predicate", "object"))
+    return (f'<{base}#dataset> hydra:search [ hydra:template "{search_template(base)}" ; '
+            f"hydra:mapping {mappings} ] .\n")
+
+
+def dataset_description(url: Column, base: str = FRAGMENT_BASE) -> Column:
+    """What a page says of the dataset that it belongs to, as a Turtle statement."""
+    return F.concat(F.lit(f"<{base}#dataset> a void:Dataset , hydra:Collection ; void:subset <"), url,
+                    F.lit(f'> ; void:uriLookupEndpoint "{search_template(base)}" .\n'))
+
+
+def page_path(url: Column) -> Column:
+    """Where a page is stored within the site. It depends on the URL alone."""
+    name = F.sha2(url, 256)
+    return F.concat(name.substr(1, 3), F.lit("/"), name, F.lit(".ttl"))
+
+
 def turtle_line(s: Column, p: Column, o: Column) -> Column:
-    return F.concat_ws(" ", escape_term(s), escape_term(p), escape_term(o), F.lit("."))
+    def written(term: Column) -> Column:
+        label = term.substr(F.lit(3), F.length(term))
+        # Labels that Turtle does not allow are spelt in hexadecimal digits.
+        blank = F.when(label.rlike(r"^[A-Za-z0-9_]([A-Za-z0-9_.\-]*[A-Za-z0-9_\-])?\z"), term).otherwise(
+            F.concat(F.lit("_:x"), F.hex(label)))
+        return F.when(is_iri(term), escape_iri(term)).when(is_blank(term), blank).otherwise(escape_term(term))
+
+    return F.concat_ws(" ", written(s), written(p), written(o), F.lit("."))
 
 
-def publish_pages(triples: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
+def checked_pages(triples: DataFrame, namespaces: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
                   base: str = FRAGMENT_BASE) -> DataFrame:
-    """One Turtle document per predicate-fragment page: prefixes, data, metadata.
+    """The triples of every page with full IRIs, and the ``reason`` why one cannot be published."""
+    pages = fragment_pages(triples, page_size, base).select(
+        "page_url", F.col("subject").alias("s"), F.col("predicate").alias("p"), F.col("object").alias("o"))
+    return validate_triples(expand_prefixes(pages, namespaces))
+
+
+def publish_pages(checked: DataFrame, meta: DataFrame, base: str = FRAGMENT_BASE,
+                  describe_dataset: bool = False) -> DataFrame:
+    """One Turtle document per page: prefixes, valid triples once each, metadata, search form.
 
-    Each document is assembled from at most ``page_size`` data lines plus a
-    fixed number of metadata lines, so grouping by page is a bounded group.
+    ``checked`` comes from :func:`checked_pages`, ``meta`` from :func:`fragment_metadata`.
+    ``triples`` is the number of distinct triples on the page. Each document is put
+    together from at most a page of lines plus a fixed number, so groups are bounded.
     """
-    pages = fragment_pages(triples, page_size, base)
-    data = (pages.where(F.col("object").isNotNull())
-            .select("page_url", turtle_line(F.col("subject"), F.col("predicate"), F.col("object")).alias("line"))
-            .distinct())
-    meta = fragment_metadata(triples, page_size, base)
-    meta_lines = metadata_triples(meta, base + "#dataset", search_template(base)).select(
-        "page_url", turtle_line(F.col("s"), F.col("p"), F.col("o")).alias("line"))
-    lines = data.unionByName(meta_lines)
-    return lines.groupBy(F.col("page_url").alias("url")).agg(
-        F.concat(F.lit(TURTLE_PREFIXES),
-                 F.array_join(F.sort_array(F.collect_list("line")), "\n"), F.lit("\n")).alias("body"))
+    data = checked.where(F.col("reason").isNull()).select("page_url", "s", "p", "o").distinct()
+    lines = (data.withColumn("is_data", F.lit(1)).unionByName(page_triples(meta).withColumn("is_data", F.lit(0)))
+             .select("page_url", "is_data", turtle_line(F.col("s"), F.col("p"), F.col("o")).alias("line")))
+    url = F.col("page_url")
+    described = dataset_description(url, base) if describe_dataset else F.lit("")
+    return lines.groupBy("page_url").agg(
+        F.sum("is_data").alias("triples"), F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("lines")
+    ).select(url.alias("url"), page_path(url).alias("path"), "triples",
+             F.concat(F.lit(TURTLE_PREFIXES), "lines", F.lit("\n"), F.lit(search_form(base)), described).alias("body"))
 
 
 def serve_fragment(triples: DataFrame, subject: str | None, predicate: str | None,
@@ -260,3 +302,25 @@ def harvest_data(pages: DataFrame) -> DataFrame:
     """Distinct data triples per page, from each page's latest fetch."""
     flagged = split_metadata(latest_fetches(pages))
     return flagged.where(~F.col("is_metadata")).select("page_url", "s", "p", "o").distinct()
+
+
+def harvest_coverage(pages: DataFrame) -> DataFrame:
+    """What has been fetched of each fragment, its total, and the page to fetch next.
+
+    A fragment is a page URL without its page number. ``next_url`` is the smallest link
+    to a next page that has not been fetched; it is NULL if nothing is left to fetch.
+    """
+    fragment = F.regexp_replace("page_url", r"[?&]page=[^&]*\z", "").alias("fragment")
+    latest = latest_fetches(pages)
+    link = F.when((F.col("p") == hydra("next")) & F.col("o").startswith("<"), F.regexp_extract("o", r"(?s)^<(.*)>\z", 1))
+    links = latest.groupBy("page_url").agg(F.min(link).alias("next_url"))
+    fetched = pages.select(F.col("page_url").alias("next_url")).distinct()
+    known = links.join(fetched.withColumn("known", F.lit(True)), "next_url", "left").select(
+        "page_url", F.when(F.col("known").isNull(), F.col("next_url")).alias("next_url"))
+    per_page = known.join(extract_counts(latest), "page_url")
+    reached = per_page.groupBy(fragment).agg(
+        F.count(F.lit(1)).alias("pages"), F.max("total").alias("total"), F.min("next_url").alias("next_url"))
+    data = split_metadata(latest).where(~F.col("is_metadata")).select(fragment, "s", "p", "o").distinct()
+    triples = data.groupBy("fragment").agg(F.count(F.lit(1)).alias("triples"))
+    return reached.join(triples, "fragment", "left").select(
+        "fragment", "pages", F.coalesce("triples", F.lit(0)).cast("long").alias("triples"), "total", "next_url")

@@ -13,10 +13,12 @@ from tripleframe.functions.terms import is_blank, is_iri, is_literal
 from tripleframe.operators import cleaning as C
 from tripleframe.operators import patterns as P
 from tripleframe.operators.cleaning import collect_namespaces
-from tripleframe.session import job_dir, materialize
+from tripleframe.operators import solutions as S
+from tripleframe.session import job_dir, materialize, union_all
 from tripleframe.sinks import rdf_text as W
+from tripleframe.sinks.files import write_files
 from tripleframe.sources.tables import read_graph_triples, read_table
-from tripleframe.vocab import pn
+from tripleframe.vocab import dv, entity, pn
 
 SOLUTION_VARIABLES = ["u", "n", "e"]
 
@@ -60,7 +62,7 @@ def write_turtle(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = collect_namespaces(read_table(spark, tables_dir, "namespaces"))
     blocks = materialize(W.turtle_blocks(_valid_triples(spark, tables_dir), entries)
                          .select(F.col("s").alias("subject"), "block"), f"{out}/blocks")
-    W.write_documents(blocks, f"{out}/turtle", W.prefix_lines(entries), separator="\n\n")
+    W.write_documents(blocks, f"{out}/turtle", W.prefix_lines(entries))
     return blocks
 
 
@@ -69,7 +71,7 @@ def write_trig(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "trig_export")
     entries = collect_namespaces(read_table(spark, tables_dir, "namespaces"))
     blocks = materialize(W.trig_blocks(_pages(spark, tables_dir), entries), f"{out}/blocks")
-    W.write_documents(blocks, f"{out}/trig", W.prefix_lines(entries), separator="\n\n")
+    W.write_documents(blocks, f"{out}/trig", W.prefix_lines(entries))
     return blocks
 
 
@@ -87,7 +89,7 @@ def write_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     sols = name_email_solutions(read_graph_triples(spark, tables_dir))
     bindings = materialize(W.results_json_bindings(sols, SOLUTION_VARIABLES), f"{out}/bindings_table")
     W.write_documents(bindings, f"{out}/results", W.results_json_head(SOLUTION_VARIABLES),
-                      footer="\n]}}\n", text_col="binding", separator=",\n")
+                      footer="]}}", text_col="binding", separator=",")
     return bindings
 
 
@@ -97,10 +99,33 @@ def write_results_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
     sols = name_email_solutions(read_graph_triples(spark, tables_dir))
     elements = materialize(W.results_xml_elements(sols, SOLUTION_VARIABLES), f"{out}/results_table")
     W.write_documents(elements, f"{out}/results", W.results_xml_head(SOLUTION_VARIABLES),
-                      footer=W.RESULTS_XML_TAIL, text_col="result", separator="\n")
+                      footer=W.RESULTS_XML_TAIL, text_col="result")
     return elements
 
 
+# Questions whose answer is yes if any triple matches.
+QUESTIONS = {
+    1: ("?x", dv("follows"), "?x"),
+    2: (entity("user", 1), dv("likes"), None),
+    3: (entity("genre", 2), dv("likes"), None),
+}
+
+
+def write_ask_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yes-or-no answers as SPARQL result documents in JSON and XML, one file each."""
+    out = job_dir(spark, "ask_results")
+    graph = read_graph_triples(spark, tables_dir)
+    answers = union_all([S.ask(P.match_pattern(graph, pattern)).select(F.lit(i).alias("question"), "answer")
+                         for i, pattern in QUESTIONS.items()])
+    documents = materialize(union_all([
+        answers.select("question", F.lit(form).alias("format"), "answer",
+                       W.ask_document(F.col("answer"), form).alias("document")) for form in ("json", "xml")]),
+        f"{out}/table")
+    name = F.format_string("question-%d.%s", "question", "format")
+    write_files(documents.withColumn("path", name), f"{out}/documents", "path", "document")
+    return documents
+
+
 def write_rows_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name and email solutions as plain CSV rows with a header (and as JSON rows)."""
     out = job_dir(spark, "rows_export")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripleframe.operators import fragments as FR
 from tripleframe.session import job_dir, materialize
+from tripleframe.sinks.files import write_files
 from tripleframe.sources.tables import read_graph_triples, read_table
 from tripleframe.vocab import dv, entity
 
@@ -43,11 +44,23 @@ def serve_fragment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_fragment_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every predicate-fragment page as a Turtle document, written one file per page."""
-    out = job_dir(spark, "fragment_site")
-    site = materialize(FR.publish_pages(read_graph_triples(spark, tables_dir)), f"{out}/pages")
-    # One file per page: rows are co-located by URL, then each URL value is its own folder.
-    (site.repartition("url").write.mode("overwrite").partitionBy("url")
-     .text(f"{out}/documents"))
+    return _publish(spark, tables_dir, job_dir(spark, "fragment_site")).select("url", "body")
+
+
+def publish_fragment_site_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published site with each page's path; pages also describe the dataset."""
+    return _publish(spark, tables_dir, job_dir(spark, "fragment_site"), describe_dataset=True)
+
+
+def _publish(spark: SparkSession, tables_dir: str, out: str, describe_dataset: bool = False) -> DataFrame:
+    """Write the site's pages, the table of their paths, and the triples left out with a reason."""
+    graph = read_graph_triples(spark, tables_dir)
+    checked = materialize(FR.checked_pages(graph, read_table(spark, tables_dir, "namespaces")), f"{out}/checked")
+    site = materialize(FR.publish_pages(checked, FR.fragment_metadata(graph), describe_dataset=describe_dataset),
+                       f"{out}/pages")
+    write_files(site, f"{out}/site", "path", "body")
+    site.select("url", "path").write.parquet(f"{out}/paths")
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{out}/left_out")
     return site
 
 
@@ -75,6 +88,11 @@ def extract_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.extract_controls(_pages(spark, tables_dir))
 
 
+def harvest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each fragment has been fetched, and which page to fetch next."""
+    return FR.harvest_coverage(_pages(spark, tables_dir))
+
+
 def harvest_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest fetch of each page, split into a data triple table and a page table."""
     out = job_dir(spark, "harvest")

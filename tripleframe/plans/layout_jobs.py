@@ -183,6 +183,25 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.join(products, "p").select("u", "n", "p", "l").distinct()
 
 
+def encoded_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star join on stored encoded terms: matched and joined as (id, local name), decoded last."""
+    ns = _ns(spark, tables_dir)
+    entries = collect_namespaces(ns)
+    encoded = materialize(L.encode_namespaces(_graph(spark, tables_dir), ns, keep=()), job_dir(spark, "encoded"))
+
+    def match(predicate: str, obj: str | None, **names: str) -> DataFrame:
+        """Encoded terms of the rows with this predicate (and object), renamed by slot."""
+        rows = encoded.where(L.encoded_condition((None, predicate, obj), entries) & F.col("o_ns").isNotNull())
+        return rows.select(*[F.col(f"{slot}_{part}").alias(f"{name}_{part}")
+                             for slot, name in names.items() for part in ("ns", "local")]).distinct()
+
+    user, product = ["u_ns", "u_local"], ["p_ns", "p_local"]
+    users = match(dv("nationality"), COUNTRY_3, s="u").join(match(pn("name"), None, s="u", o="n"), user)
+    products = match(dv("hasGenre"), GENRE_2, s="p").join(match(rdfs("label"), None, s="p", o="l"), product)
+    joined = match(dv("likes"), None, s="u", o="p").join(users, user).join(products, product)
+    return L.decode_namespaces(joined, ns, slots=("u", "n", "p", "l"))
+
+
 def load_delimited_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the delimited table as a Parquet triple table in predicate order; check its row count.
 
