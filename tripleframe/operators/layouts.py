@@ -149,13 +149,6 @@ def first_bound_slot(request: Sequence[str | None]) -> str:
 
 # ---------------------------------------------------------------- property table
 
-def safe_column_name(predicate: str) -> str:
-    local = predicate.strip("<>").rsplit("#", 1)[-1].rsplit("/", 1)[-1]
-    out = "".join(ch if ch.isalnum() else "_" for ch in local)
-    snake = "".join("_" + ch.lower() if ch.isupper() else ch for ch in out).lstrip("_")
-    return snake or "value"
-
-
 def property_table(triples: DataFrame, predicates: Mapping[str, str]) -> DataFrame:
     """One row per subject having any of ``predicates`` (term -> column name).
 

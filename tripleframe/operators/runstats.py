@@ -35,10 +35,12 @@ def exact_quantiles(values: DataFrame, group_cols: Sequence[str], value_col: str
 
     Quantile p sits at 0-based position p*(n-1). Rows get positions from a
     range-partitioned sort; the two order statistics around each position are
-    picked with conditional aggregates.
+    picked with conditional aggregates. Equal values are told apart by a number,
+    so that a frequent one is spread over many tasks.
     """
     gcols = list(group_cols)
-    ranked = assign_positions(values.select(*gcols, value_col), [F.col(value_col).asc()], gcols)
+    numbered = values.select(*gcols, value_col, F.monotonically_increasing_id().alias("tie"))
+    ranked = assign_positions(numbered, [F.col(value_col).asc(), F.col("tie")], gcols)
     counts = ranked.groupBy(*gcols).agg(F.count(F.lit(1)).alias("n"))
     joined = ranked.join(counts, gcols)
     aggs = []

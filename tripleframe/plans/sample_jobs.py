@@ -16,9 +16,13 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(read_table(spark, tables_dir, "documents"))
 
 
-def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts per micro-batch of the documents read as a stream."""
-    out = job_dir(spark, "word_stream")
+def stream_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Word counts per micro-batch of the documents read as a stream.
+
+    ``work_dir`` keeps counts and progress: a later call with the same folder counts
+    only what has arrived since. By default each call starts anew.
+    """
+    out = work_dir or job_dir(spark, "word_stream")
     # As a pattern, the path may be one file or a folder of part files.
     query = start_word_stream(spark, f"{tables_dir}/documents.parque[t]", "text string", f"{out}/counts",
                               f"{out}/checkpoint")

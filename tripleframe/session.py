@@ -56,28 +56,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, a folder under the session's warehouse location,
-    which a cluster places on shared storage. Never a machine-local temp folder.
+    when neither is set, a folder under the session's warehouse location. On a
+    cluster that location must be shared: a local one is an error, because each
+    machine would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = f"{warehouse.rstrip('/')}/_tripleframe_jobs"
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    return root
-
-
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
