@@ -17,6 +17,7 @@ from tripleframe.operators import layouts as L
 from tripleframe.operators.cleaning import collect_namespaces
 from tripleframe.plans.graph_queries import COUNTRY_3, GENRE_2, LOOKUP_REQUESTS
 from tripleframe.sinks.rdf_text import write_csv_rows
+from tripleframe.sinks.tables import record_load
 from tripleframe.session import job_dir, materialize
 from tripleframe.sources.sql import run_sql
 from tripleframe.sources.tables import read_graph_triples, read_table
@@ -213,6 +214,7 @@ def load_delimited_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = L.write_by_predicate(source, f"{out}/triples")
     if written != expected:
         raise RuntimeError(f"wrote {written} triples, expected {expected}")
+    record_load(spark, f"{out}/triples", written)
     return spark.read.parquet(f"{out}/triples").select("s", "p", "o", "source")
 
 
