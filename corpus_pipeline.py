@@ -19,6 +19,8 @@ from tripleframe.llm.quality_rules import quality_verdicts
 from tripleframe.llm.toxicity import REJECT_AT, score_texts
 from tripleframe.session import job_dir, materialize
 
+NEAR_PERCENT = 80  # overlap of word shingles from which two documents count as near copies
+
 
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/labels.parquet")
@@ -38,7 +40,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
-    dropped = group_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    dropped = group_duplicates(docs, NEAR_PERCENT).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripleframe.llm import (byte_pairs, chat, license_scan, mixing, near_duplicates, neighbours,
                              quality_rules, token_counts, toxicity, url_filter)
 from tripleframe.llm.arrays import text_slices
@@ -90,6 +91,15 @@ def test_near_duplicates_equal_brute_force(spark, bucket_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    """Replacing the last 17 of 150 shingles leaves 133 of 167 in common (79.6 %), the last 15 leaves 135 of 165 (81.8 %)."""
+    words = [f"w{i}" for i in range(154)]
+    texts = [" ".join(words), " ".join(words[:-15] + [f"x{i}" for i in range(15)]), " ".join(words[:-17] + [f"y{i}" for i in range(17)])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs_of(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2]
+    assert [near_duplicates.band_count(p) for p in (80, 85, 100)] == [27, 18, 1]
+
+
 def test_operators_accept_an_empty_table(spark):
     empty = docs_of(spark, ["x"]).where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -17,7 +17,9 @@ in a task of their own, so a hot bucket is neither cut short nor held by one tas
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,25 @@ from tripleframe.session import job_dir, materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85  # intersection of the sets in percent of their union
-BANDS, BAND_ROWS = 18, 5  # misses a pair at 85 % with a chance of 3 in 100,000
+BAND_ROWS = 5
+MISS = 3e-5  # greatest chance that a pair at the limit shares no band
 BINS = SKETCH_BITS = 2048
 BUCKET_ROWS = 2048
 
-_RNG = np.random.default_rng(97)
-_TIMES = _RNG.integers(1, 2**32, (BANDS * BAND_ROWS, 1), dtype=np.uint32) | np.uint32(1)
-_PLUS = _RNG.integers(0, 2**32, (BANDS * BAND_ROWS, 1), dtype=np.uint32)
-_BAND_CODES = _RNG.integers(1, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
+
+def band_count(percent: int) -> int:
+    """Number of bands with which a pair at ``percent`` is missed with a chance of ``MISS`` at most."""
+    apart = 1 - (percent / 100) ** BAND_ROWS
+    return math.ceil(math.log(MISS) / math.log(apart)) if apart > 0 else 1
+
+
+@cache
+def _band_codes(bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Factors and summands of the MinHash functions, and factors that join a band's values."""
+    rng = np.random.default_rng(97)
+    times = rng.integers(1, 2**32, (bands * BAND_ROWS, 1), dtype=np.uint32) | np.uint32(1)
+    plus = rng.integers(0, 2**32, (bands * BAND_ROWS, 1), dtype=np.uint32)
+    return times, plus, rng.integers(1, 2**63, (bands, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -56,13 +69,14 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[
             yield window_hashes(words[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
     """One key per band: equal if all MinHash values of the band are equal."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * BAND_ROWS, 2**32 - 1, np.uint32)
+    times, plus, codes = _band_codes(bands)
+    least = np.full(bands * BAND_ROWS, 2**32 - 1, np.uint32)
     for at in range(0, len(short), 2048):
-        np.minimum(least, (_TIMES * short[at:at + 2048] + _PLUS).min(1), out=least)
-    return mix((least.reshape(BANDS, BAND_ROWS).astype(np.uint64) * _BAND_CODES).sum(1, dtype=np.uint64))
+        np.minimum(least, (times * short[at:at + 2048] + plus).min(1), out=least)
+    return mix((least.reshape(bands, BAND_ROWS).astype(np.uint64) * codes).sum(1, dtype=np.uint64))
 
 
 def odd_sketch(shingles: np.ndarray) -> tuple[int, np.ndarray]:
@@ -120,7 +134,7 @@ def candidate_edges(ids: np.ndarray, sides: np.ndarray, counts: np.ndarray, sket
     return np.sort(pairs, 1)
 
 
-def _signatures(texts: DataFrame, width: int) -> DataFrame:
+def _signatures(texts: DataFrame, width: int, bands: int) -> DataFrame:
     """Per document: set size, two hashes that identify the set, band keys and sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +145,7 @@ def _signatures(texts: DataFrame, width: int) -> DataFrame:
                     sums.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
                     folds.append(int(np.bitwise_xor.reduce(shingles).view(np.int64)) if len(shingles) else 0)
                     count, sketch = odd_sketch(shingles) if len(shingles) else (0, np.zeros(0, np.uint8))
-                    keys.append(band_keys(shingles).view(np.int64) if len(shingles) else None)
+                    keys.append(band_keys(shingles, bands).view(np.int64) if len(shingles) else None)
                     counts.append(count)
                     sketches.append(sketch.tobytes())
                 yield pa.RecordBatch.from_arrays(
@@ -238,7 +252,7 @@ def group_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, width: int = S
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = materialize(_signatures(texts, width), job_dir(spark, "signatures"))
+    signed = materialize(_signatures(texts, width, band_count(percent)), job_dir(spark, "signatures"))
     full = signed.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("sum", "fold").agg(F.min("doc_id").alias("class"))
     leaders = materialize(full.join(classes, (full["sum"] == classes["sum"]) & (full["fold"] == classes["fold"])
