@@ -91,6 +91,20 @@ def test_near_duplicates_equal_brute_force(spark, bucket_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("large, small", [(40, 34), (20, 17)])
+def test_sketches_keep_short_pairs_at_the_limit(large, small):
+    """Pairs at exactly 85 %, alone in a bucket and with an unrelated third set."""
+    rng = np.random.default_rng(5)
+    for _ in range(1500):
+        sets = [np.sort(rng.integers(0, 2**64, large, dtype=np.uint64)), np.sort(rng.integers(0, 2**64, 30, dtype=np.uint64))]
+        sets.insert(1, np.sort(rng.choice(sets[0], small, replace=False)))
+        counts, sketches = zip(*map(near_duplicates.odd_sketch, sets))
+        for n in (2, 3):
+            table = pa.table({"id": range(n), "side": [0] * n, "samples": counts[:n], "bucket": [1] * n,
+                              "sketch": [s.tobytes() for s in sketches[:n]]})
+            assert (0, 1) in zip(*near_duplicates._pairs_of(table, 85).to_pydict().values())
+
+
 def test_pipeline_drops_copies_from_80_percent(spark):
     """Replacing the last 17 of 150 shingles leaves 133 of 167 in common (79.6 %), the last 15 leaves 135 of 165 (81.8 %)."""
     words = [f"w{i}" for i in range(154)]

@@ -98,6 +98,15 @@ def similarity(sketch_a: np.ndarray, count_a: np.ndarray, sketch_b: np.ndarray,
     return both / np.maximum(both + only_a + only_b - clash, 1)
 
 
+def shortfall(counts: np.ndarray) -> np.ndarray:
+    """How far below the true similarity an estimate may lie.
+
+    In small sets a single sample weighs much: one that displaces a shared sample
+    of its bin lowers the estimate by up to three samples' worth.
+    """
+    return 0.02 + 0.02 * np.minimum(counts / BINS, 1) + 3 / np.maximum(counts, 1)
+
+
 def candidate_edges(ids: np.ndarray, sides: np.ndarray, counts: np.ndarray, sketches: np.ndarray,
                     percent: int) -> np.ndarray:
     """Pairs of one bucket whose full sets must be compared, as rows (smaller id, larger id).
@@ -107,16 +116,16 @@ def candidate_edges(ids: np.ndarray, sides: np.ndarray, counts: np.ndarray, sket
     blocks of a split bucket: if there are two, only pairs across them count.
     """
     n, limit = len(ids), percent / 100
-    margin = 0.02 + 0.02 * np.minimum(counts / BINS, 1)
+    margin, below = 0.02 + 0.02 * np.minimum(counts / BINS, 1), shortfall(counts)
     split = sides.min() != sides.max()
     clear, near = np.zeros((n, n), bool), np.zeros((n, n), bool)
     step = max(1, (1 << 18) // n)
     for at in range(0, n, step):
         part = slice(at, at + step)
         found = similarity(sketches[part, None], counts[part, None], sketches[None], counts[None])
-        wide = np.maximum(margin[part, None], margin[None])
+        wide, lower = np.maximum(margin[part, None], margin[None]), np.maximum(below[part, None], below[None])
         allowed = sides[part, None] != sides[None] if split else True
-        clear[part], near[part] = (found >= limit + wide) & allowed, (found >= limit - wide) & allowed
+        clear[part], near[part] = (found >= limit + wide) & allowed, (found >= limit - lower) & allowed
     cluster, edges = np.full(n, -1), []
     for root in range(n):
         if cluster[root] >= 0:
@@ -206,7 +215,7 @@ def _pairs_of(table: pa.Table, percent: int) -> pa.RecordBatch:
     sizes = np.diff(bounds)
     two = bounds[:-1][sizes == 2]  # most buckets hold two classes: compare those all at once
     found = similarity(sketches[two], counts[two], sketches[two + 1], counts[two + 1])
-    two = two[found >= percent / 100 - 0.04]
+    two = two[found >= percent / 100 - np.maximum(0.04, np.maximum(shortfall(counts[two]), shortfall(counts[two + 1])))]
     pairs = [np.sort(np.stack([ids[two], ids[two + 1]], 1), 1)]
     for a, b in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2]):
         pairs.append(candidate_edges(ids[a:b], sides[a:b], counts[a:b], sketches[a:b], percent))
