@@ -45,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents, repeated or cut so that sources meet their target weights."""
-    return mix_documents(docs)
+    """Runs of the documents' words by shard and slot, so that sources meet their target weights."""
+    return mix_documents(docs, places=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

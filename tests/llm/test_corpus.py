@@ -156,7 +156,7 @@ def test_mixing_meets_targets_and_keeps_words(spark):
     rng = random.Random(2)
     docs = docs_of(spark, [prose(rng, rng.randint(1, 900)) for _ in range(200)] + [None, ""])
     sizes, sources, pieces = mixing.plan_mix(docs)
-    taken = {r.key: r.n for r in pieces.groupBy("key").agg(F.sum(F.col("words") * F.col("uses")).alias("n")).collect()}
+    taken = {r.key: r.n for r in pieces.groupBy("key").agg(F.sum("words").alias("n")).collect()}
     by_source, target = {}, {r.source: r.target for r in sources.collect()}
     for row in sizes.collect():
         assert taken.get(row.key, 0) <= 3 * row.size
@@ -168,6 +168,21 @@ def test_mixing_meets_targets_and_keeps_words(spark):
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_mix_rows_stand_in_slots_and_are_unbroken_runs(spark):
+    texts = [" ".join(f"d{d}w{i}" for i in range(5000)) for d in range(12)]
+    rows = mixing.mix_documents(docs_of(spark, texts), places=True).collect()
+    assert all(r.text in texts[r.doc_id] for r in rows)
+    slots = {}
+    for r in rows:
+        assert r.shard == r.slot // mixing.SHARD_SLOTS
+        assert r.place == sum(len(t.split()) for t in slots.setdefault(r.slot, []))
+        slots[r.slot].append(r.text)
+    assert sorted(slots) == list(range(len(slots)))
+    assert all(sum(len(t.split()) for t in s) <= mixing.BLOCK_WORDS for s in slots.values())
+    order = [(r.shard, r.slot, r.place) for r in rows]
+    assert all(a < b for a, b in zip(order, order[1:]) if a[0] == b[0])
+
+
 def test_index_permutation_is_one_to_one(spark):
     for n in (1, 2, 7, 100):
         assert sorted(r[0] for r in spark.range(n).select(mixing.permuted("id", f"{n}L", "5")).collect()) == list(range(n))

@@ -91,7 +91,10 @@ def draw_blocks(sources: DataFrame, slots: int, seed: int = 0) -> DataFrame:
 
 
 def document_blocks(sizes: DataFrame, sources: DataFrame, rows: int) -> DataFrame:
-    """Every piece of a document that lies in one block: (key, rank, block, first_word, words)."""
+    """Every piece of a document that lies in one block: (key, rank, block, place, first_word, words).
+
+    ``place`` is the piece's first word in the block.
+    """
     buckets = max(16, rows // BUCKET_ROWS)
     placed = (sizes.where("size > 0").join(sources.select("source", "rank"), sizes["source"].eqNullSafe(sources["source"]))
               .select("key", "size", "rank", F.pmod("key", F.lit(buckets)).alias("bucket")))
@@ -105,13 +108,15 @@ def document_blocks(sizes: DataFrame, sources: DataFrame, rows: int) -> DataFram
                 f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")))
             .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * BLOCK_WORDS - F.col("start")))
             .withColumn("words", F.least("size", (F.col("block") + 1) * BLOCK_WORDS - F.col("start")) - F.col("first_word"))
-            .select("key", "rank", "block", "first_word", "words"))
+            .withColumn("place", F.greatest(F.lit(0), F.col("start") - F.col("block") * BLOCK_WORDS))
+            .select("key", "rank", "block", "place", "first_word", "words"))
 
 
 def plan_mix(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sizes per document, targets per source, and the document pieces the mix takes.
 
-    Pieces are (key, first_word, words, uses). Sizes and targets are stored in
+    Pieces are (shard, slot, place, key, first_word, words): the run of words of one
+    document that stands at ``place`` in an output slot. All three tables are stored in
     the session's shared folder, so that texts are measured once. A null text has
     size 0; a null source is a source of its own and comes last.
     """
@@ -122,39 +127,43 @@ def plan_mix(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame, Data
     sources = materialize(source_targets(sizes), job_dir(spark, "mix-sources"))
     totals = sources.agg(F.sum("slots"), F.sum("documents")).first()
     slots, rows = int(totals[0] or 0), int(totals[1] or 0)
-    uses = draw_blocks(sources, slots, seed).groupBy("rank", "block").agg(F.count("*").alias("uses"))
-    pieces = document_blocks(sizes, sources, rows).join(uses, ["rank", "block"])
-    return sizes, sources, pieces.select("key", "first_word", "words", "uses")
+    pieces = (document_blocks(sizes, sources, rows).join(draw_blocks(sources, slots, seed), ["rank", "block"])
+              .select("shard", "slot", "place", "key", "first_word", "words"))
+    return sizes, sources, materialize(pieces, job_dir(spark, "mix-pieces"))
 
 
-def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus, with the columns of ``docs``.
+def mix_documents(docs: DataFrame, seed: int = 0, places: bool = False) -> DataFrame:
+    """The mixed corpus in the order of its slots, with the columns of ``docs``.
 
-    A document appears once for each time that the mix takes any of it, with the
-    words taken and the white space after them as its ``text``; ``n_chars``, if
-    present, follows the text. Documents that the mix passes over are absent.
+    Each row is one unbroken run of a document's words, with the white space after
+    them, as its ``text``; ``n_chars``, if present, follows the text. Every shard lies
+    whole in one partition, sorted by slot and by place in the slot; with ``places``,
+    the columns ``shard``, ``slot`` and ``place`` say where a row stands. Documents
+    that the mix passes over are absent.
     """
-    pieces = plan_mix(docs, seed)[2].groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("first_word", "words", "uses"))).alias("_pieces"),
-        F.max("uses").alias("_most"))
-    taken = docs.withColumn("_key", document_key()).dropDuplicates(["_key"]).join(
-        pieces, F.col("_key") == F.col("key")).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_most").cast("int"))))
-    chosen = taken.withColumn("_chosen", F.filter("_pieces", lambda p: p["uses"] >= F.col("_turn")))
+    runs = plan_mix(docs, seed)[2].groupBy("key").agg(
+        F.collect_list(F.struct("shard", "slot", "place", "first_word", "words")).alias("_runs"))
+    taken = docs.withColumn("_key", document_key()).dropDuplicates(["_key"]).join(runs, F.col("_key") == F.col("key"))
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    total = F.aggregate("_chosen", F.lit(0).cast("long"), lambda n, p: n + p["words"])
-    part = F.array_join(F.flatten(F.transform("_chosen", lambda p: F.slice(
-        "_words", (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), "")
-    chosen = chosen.withColumn("_words", words).withColumn(
-        "text", F.when(total == F.size("_words"), F.col("text")).otherwise(part))
+
+    def cut(run: Column) -> Column:
+        part = F.array_join(F.slice("_words", (run["first_word"] + 1).cast("int"), run["words"].cast("int")), "")
+        text = F.when(run["words"] == F.size("_words"), F.col("text")).otherwise(part)
+        return F.struct(run["shard"].alias("shard"), run["slot"].alias("slot"), run["place"].alias("place"), text.alias("text"))
+
+    others = [c for c in docs.columns if c != "text"]
+    mixed = (taken.withColumn("_words", words).select(*others, F.explode(F.transform("_runs", cut)).alias("_run"))
+             .repartition("_run.shard").sortWithinPartitions("_run.shard", "_run.slot", "_run.place")
+             .withColumn("text", F.col("_run.text")))
     if "n_chars" in docs.columns:
-        chosen = chosen.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return chosen.select(*docs.columns)
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(*docs.columns, *(["_run.shard", "_run.slot", "_run.place"] if places else []))
 
 
 def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document its size, its source's size and target, and the words the mix takes."""
     sizes, sources, pieces = plan_mix(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    taken = pieces.groupBy("key").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
+    taken = pieces.groupBy("key").agg(F.sum("words").alias("taken"))
     return (sizes.join(sources.select(F.col("source").alias("name"), "source_size", "target"), sizes["source"].eqNullSafe(F.col("name")))
             .join(taken, "key", "left")
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
