@@ -162,7 +162,7 @@ def test_mixing_meets_targets_and_keeps_words(spark):
         assert taken.get(row.key, 0) <= 3 * row.size
         by_source[row.source] = by_source.get(row.source, 0) + taken.get(row.key, 0)
     assert sum(target.values()) == pytest.approx(sum(r.source_size for r in sources.collect()))
-    assert all(abs(by_source[s] - target[s]) <= 0.03 * target[s] + 64 for s in target)
+    assert all(abs(by_source[s] - target[s]) <= 0.002 * target[s] + 2 for s in target)
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(taken.values())
@@ -183,6 +183,14 @@ def test_mix_rows_stand_in_slots_and_are_unbroken_runs(spark):
     assert all(a < b for a, b in zip(order, order[1:]) if a[0] == b[0])
 
 
+def test_mix_keeps_documents_of_one_sequence_together(spark):
+    """A block holds about three documents of 500 words, and most of them are whole."""
+    texts = [" ".join(f"d{d}w{i}" for i in range(500)) for d in range(60)]
+    lengths = [len(r.text.split()) for r in mixing.mix_documents(docs_of(spark, texts)).collect()]
+    assert sum(n == 500 for n in lengths) >= len(lengths) / 3
+    assert sum(lengths) == pytest.approx(60 * 500, abs=20)
+
+
 def test_index_permutation_is_one_to_one(spark):
     for n in (1, 2, 7, 100):
         assert sorted(r[0] for r in spark.range(n).select(mixing.permuted("id", f"{n}L", "5")).collect()) == list(range(n))

@@ -1,6 +1,8 @@
 """Mix sources of a corpus to target weights.
 
-The words of each source form one long stream, packed into blocks of fixed length.
+The words of each source form one long stream, cut into equal blocks of about the
+length of a training sequence. A source's last slot takes only the beginning of its
+block, as many words as the target still lacks.
 The mix is a row of output slots, dealt to shards. A pseudorandom permutation of all
 slots decides which source each slot draws from, so the sources' counts per shard are
 multinomial draws whose totals meet every source's quota. A source's slots then run
@@ -21,8 +23,9 @@ from tripleframe.session import job_dir, materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)  # by rank of the source's name, repeating
 MAX_REPEATS = 3
-BLOCK_WORDS = 64
-SHARD_SLOTS = 4096
+BLOCK_WORDS = 1536  # longest block; about 2,048 tokens of prose
+SHARD_SLOTS = 256
+DRAW_PARTS = 4096  # ranges of draws by which slots find their source
 ROUNDS = 16
 BUCKET_ROWS = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,7 +49,7 @@ def document_key() -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MAX_REPEATS) -> DataFrame:
-    """One row per source: rank, size, target, number of blocks and quota of slots.
+    """One row per source: rank, size, target, number of blocks, quota of slots, words of the last slot.
 
     Targets share out the size of the whole corpus by weight. None exceeds
     ``most`` times its source; what is cut off goes to the others by weight. The
@@ -67,17 +70,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     rest = F.sum("source_size").over(everything) - F.sum(F.when(F.col("full"), limit).otherwise(0)).over(everything)
     share = rest * F.col("weight") / F.sum(F.when(~F.col("full"), F.col("weight")).otherwise(0.0)).over(everything)
     target = F.when(F.col("full"), limit).otherwise(share).cast("double")
-    quota = F.when(F.col("source_size") > 0, F.round(target * F.col("blocks") / F.col("source_size"))).otherwise(0)
+    # Sums of fractions are inexact: a millionth of a block is no slot, a hundredth of a word no word.
+    quota = F.when(F.col("source_size") > 0, F.col("target") * F.col("blocks") / F.col("source_size")).otherwise(0.0)
+    last = (F.col("quota") - F.col("slots") + 1) * F.col("source_size") / F.col("blocks")
     return (full.withColumn("target", target)
             .withColumn("blocks", F.ceil(F.col("source_size") / BLOCK_WORDS))
-            .withColumn("slots", F.least(quota, most * F.col("blocks")).cast("long"))
+            .withColumn("quota", quota)
+            .withColumn("slots", F.least(F.ceil(F.col("quota") - 1e-6), most * F.col("blocks")).cast("long"))
+            .withColumn("last_words", F.greatest(F.lit(1), F.ceil(last - 0.01)).cast("long"))
             .withColumn("first_slot", F.sum("slots").over(ordered) - F.col("slots"))
-            .select("source", "rank", "source_size", "documents", "target", "blocks", "slots", "first_slot"))
+            .select("source", "rank", "source_size", "documents", "target", "blocks", "slots", "last_words", "first_slot"))
 
 
 def draw_blocks(sources: DataFrame, slots: int, seed: int = 0) -> DataFrame:
-    """The mix as rows (shard, slot, rank, block): which block fills each output slot."""
-    width = max(1, -(-slots // SHARD_SLOTS))
+    """The mix as rows (shard, slot, rank, block, room): which block fills each output slot, up to ``room`` words."""
+    width = max(1, -(-slots // DRAW_PARTS))
     spans = sources.where("slots > 0").withColumn("part", F.explode(F.expr(
         f"sequence(first_slot div {width}, (first_slot + slots - 1) div {width})")))
     drawn = (sources.sparkSession.range(slots)
@@ -87,7 +94,8 @@ def draw_blocks(sources: DataFrame, slots: int, seed: int = 0) -> DataFrame:
     picked = drawn.join(spans, "part").where("draw >= first_slot and draw < first_slot + slots")
     picked = picked.withColumn("turn", F.col("draw") - F.col("first_slot"))
     return picked.select("shard", "slot", "rank", permuted(
-        "turn % blocks", "blocks", "rank", "turn div blocks", f"{seed}").alias("block"))
+        "turn % blocks", "blocks", "rank", "turn div blocks", f"{seed}").alias("block"),
+        F.when(F.col("turn") == F.col("slots") - 1, F.col("last_words")).otherwise(BLOCK_WORDS).alias("room"))
 
 
 def document_blocks(sizes: DataFrame, sources: DataFrame, rows: int) -> DataFrame:
@@ -96,19 +104,26 @@ def document_blocks(sizes: DataFrame, sources: DataFrame, rows: int) -> DataFram
     ``place`` is the piece's first word in the block.
     """
     buckets = max(16, rows // BUCKET_ROWS)
-    placed = (sizes.where("size > 0").join(sources.select("source", "rank"), sizes["source"].eqNullSafe(sources["source"]))
-              .select("key", "size", "rank", F.pmod("key", F.lit(buckets)).alias("bucket")))
+    placed = (sizes.where("size > 0").join(sources.select("source", "rank", "source_size", "blocks"), sizes["source"].eqNullSafe(sources["source"]))
+              .select("key", "size", "rank", F.expr("source_size div blocks").alias("short"),
+                      F.expr("source_size % blocks").alias("longer"), F.pmod("key", F.lit(buckets)).alias("bucket")))
     totals = placed.groupBy("rank", "bucket").agg(F.sum("size").alias("total"))
     begin = F.sum("total").over(Window.partitionBy("rank").orderBy("bucket")) - F.col("total")
     inside = F.sum("size").over(Window.partitionBy("rank", "bucket").orderBy("key")) - F.col("size")
     spread = (placed.withColumn("inside", inside)
               .join(totals.select("rank", "bucket", begin.alias("begin")), ["rank", "bucket"])
-              .select("key", "rank", "size", (F.col("begin") + F.col("inside")).alias("start")))
-    return (spread.withColumn("block", F.explode(F.expr(
-                f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})")))
-            .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * BLOCK_WORDS - F.col("start")))
-            .withColumn("words", F.least("size", (F.col("block") + 1) * BLOCK_WORDS - F.col("start")) - F.col("first_word"))
-            .withColumn("place", F.greatest(F.lit(0), F.col("start") - F.col("block") * BLOCK_WORDS))
+              .select("key", "rank", "size", "short", "longer", (F.col("begin") + F.col("inside")).alias("start")))
+
+    # The first ``longer`` blocks have ``short`` + 1 words, the others ``short``.
+    def block_of(word: str) -> str:
+        return f"if({word} < longer * (short + 1), ({word}) div (short + 1), ({word} - longer) div short)"
+
+    return (spread.withColumn("block", F.explode(F.expr(f"sequence({block_of('start')}, {block_of('start + size - 1')})")))
+            .withColumn("from", F.expr("block * short + least(block, longer)"))
+            .withColumn("to", F.expr("(block + 1) * short + least(block + 1, longer)"))
+            .withColumn("first_word", F.greatest(F.lit(0), F.col("from") - F.col("start")))
+            .withColumn("words", F.least("size", F.col("to") - F.col("start")) - F.col("first_word"))
+            .withColumn("place", F.greatest(F.lit(0), F.col("start") - F.col("from")))
             .select("key", "rank", "block", "place", "first_word", "words"))
 
 
@@ -128,7 +143,8 @@ def plan_mix(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame, Data
     totals = sources.agg(F.sum("slots"), F.sum("documents")).first()
     slots, rows = int(totals[0] or 0), int(totals[1] or 0)
     pieces = (document_blocks(sizes, sources, rows).join(draw_blocks(sources, slots, seed), ["rank", "block"])
-              .select("shard", "slot", "place", "key", "first_word", "words"))
+              .where("place < room")
+              .select("shard", "slot", "place", "key", "first_word", F.least("words", F.col("room") - F.col("place")).alias("words")))
     return sizes, sources, materialize(pieces, job_dir(spark, "mix-pieces"))
 
 
