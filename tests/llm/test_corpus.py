@@ -236,6 +236,19 @@ def test_neighbours_against_all_pairs(spark):
     assert hits >= 0.9 * 90 and 2000 not in found
 
 
+def test_neighbours_of_a_vector_that_is_a_centroid(spark, monkeypatch):
+    """The first list lies on one vector of a dense cloud and holds hardly any other."""
+    def two_lists(self, sample, lists):
+        centre = sample.mean(0)
+        self.centres, self.links = np.stack([sample[0], centre / np.linalg.norm(centre)]), np.array([[0, 1], [1, 0]])
+
+    monkeypatch.setattr(neighbours.CentroidGraph, "__init__", two_lists)
+    vectors = np.random.default_rng(3).normal(3, 1, (300, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table).groupBy("query_id").count().collect()
+    assert len(found) == 300 and all(r["count"] == 5 for r in found)
+
+
 def test_chat_keeps_maximal_conversations(spark):
     """Made-up chat turns."""
     talks = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello", "bye"], 4: ["hi", "hello", "bye"], 5: ["hi", "no"], 6: [None], 7: ["x"] * 600}

@@ -3,7 +3,8 @@
 Centroids are fitted on a bounded sample; every vector is then listed under its nearest
 centroid and, if it lies near a border, under the others that are almost as near. A
 query finds its nearest centroids by walking a graph of them held in memory and reads
-the lists whose distance is within a ratio of the nearest. Lists above a fixed length are
+the lists whose distance is within a ratio of the nearest, and always as many as it
+takes to hold enough candidates. Lists above a fixed length are
 dealt to several tasks, and so are the queries that read them.
 
 Equal vectors are indexed once, with the smallest ids that carry them: more could never
@@ -109,21 +110,29 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5) -> Data
                         .select("query_id", F.coalesce("id", "query_id").alias("id"), "vector"), job_dir(spark, "queries"))
     graph = CentroidGraph(_unit(np.stack([v for v in sample if len(v) == dims])), -(-classes.count() // LIST_ROWS))
 
-    def listed(rows: DataFrame, ratio: float, width: int) -> DataFrame:
+    def listed(rows: DataFrame, ratio: float, width: int, held: np.ndarray | None = None) -> DataFrame:
+        """Each row under its lists. With ``held``, the vectors per list, these hold more than ``k`` if there are so many."""
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, len(batch), 500):
                     part = batch.slice(at, 500)
                     lists, far = graph.search(_unit(_matrix(part.column("vector"))), width)
-                    row, rank = np.nonzero(far <= ratio * far[:, :1] + 1e-9)
+                    chosen = far <= ratio * far[:, :1] + 1e-9
+                    if held is not None:
+                        chosen |= np.cumsum(held[lists], 1) - held[lists] <= k
+                    row, rank = np.nonzero(chosen)
                     yield pa.RecordBatch.from_arrays(
                         [part.column("id").take(pa.array(row)), part.column("vector").take(pa.array(row)),
-                         pa.array(lists[row, rank], pa.int64())], ["id", "vector", "list"])
+                         pa.array(lists[row, rank], pa.int64()), pa.array(rank == 0)], ["id", "vector", "list", "nearest"])
 
-        return rows.select("id", "vector").mapInArrow(assign, "id long, vector array<double>, list long")
+        return rows.select("id", "vector").mapInArrow(assign, "id long, vector array<double>, list long, nearest boolean")
 
     vectors = materialize(listed(classes, BORDER, MOST_LISTS), job_dir(spark, "lists"))
-    reads = materialize(listed(asked.dropDuplicates(["id"]), REACH, len(graph.centres)), job_dir(spark, "reads"))
+    # Vectors count in their nearest list only, so that none counts twice.
+    held = np.zeros(len(graph.centres), np.int64)
+    for row in vectors.where("nearest").groupBy("list").agg(F.count("*").alias("n")).collect():
+        held[row["list"]] = row["n"]
+    reads = materialize(listed(asked.dropDuplicates(["id"]), REACH, len(graph.centres), held), job_dir(spark, "reads"))
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.expr(f"cast(ceil(count(*) / {TASK_ROWS}) as int)").alias(name))
