@@ -100,9 +100,35 @@ def test_sketches_keep_short_pairs_at_the_limit(large, small):
         sets.insert(1, np.sort(rng.choice(sets[0], small, replace=False)))
         counts, sketches = zip(*map(near_duplicates.odd_sketch, sets))
         for n in (2, 3):
-            table = pa.table({"id": range(n), "side": [0] * n, "samples": counts[:n], "bucket": [1] * n,
-                              "sketch": [s.tobytes() for s in sketches[:n]]})
-            assert (0, 1) in zip(*near_duplicates._pairs_of(table, 85).to_pydict().values())
+            table = pa.table({"id": range(n), "samples": counts[:n], "bucket": [1] * n, "sketch": [s.tobytes() for s in sketches[:n]]})
+            assert (0, 1) in zip(*near_duplicates._proposals(table, 85).to_pydict().values())
+
+
+@pytest.mark.parametrize("bucket_rows", [2048, 6])
+def test_refuted_pairs_cut_nothing_off(spark, bucket_rows):
+    """Clusters of copies around 85 %: many pairs lie too close to the limit for sketches."""
+    rng = random.Random(11)
+    texts = []
+    for cluster in range(60):
+        base = [f"c{cluster}w{i}" for i in range(rng.choice([40, 90, 200]))]
+        for _ in range(12):
+            copy = list(base)
+            for at in rng.sample(range(len(base)), round(len(base) * rng.uniform(0.005, 0.03)) + 1):
+                copy[at] = f"x{rng.random()}"
+            texts.append(" ".join(copy))
+    texts[5:7] = [None, texts[9]]
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_duplicates(docs_of(spark, texts), bucket_rows=bucket_rows).collect()}
+    for start in range(0, len(texts), 12):
+        own = brute_components(texts[start:start + 12])
+        assert [found[start + i] - start for i in range(12)] == [root for _, root in own], start
+
+
+def test_repeated_ids_are_judged_by_their_texts(spark):
+    words = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "other words that stand in no other text"), (2, " ".join(words + ["end"])), (3, None)],
+                                 "doc_id long, text string")
+    found = near_duplicates.group_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(1, 96, 1), (2, 4, 2), (2, 97, 1), (3, 0, 3)]
 
 
 def test_pipeline_drops_copies_from_80_percent(spark):

@@ -4,22 +4,26 @@
    of MinHash bands, and an odd sketch: the smallest hash of each of 2,048 bins,
    folded into a bitmap of parities. The population count of two sketches' XOR
    tells how many samples differ, hence the similarity, within about one percent.
-2. Documents with equal sets form a class; only classes are compared.
-3. Classes that share a band key meet in a bucket. Their sketches decide which
-   pairs deserve a look at the full sets. Clear members of one cluster hand on the
-   edges of a tree, not all pairs.
-4. The full sets of these pairs confirm or refute each link, and linked classes are
-   joined to components.
-
-A bucket above ``BUCKET_ROWS`` classes is dealt to blocks, and every two blocks meet
-in a task of their own, so a hot bucket is neither cut short nor held by one task.
+2. Documents with equal sets form a class; only classes are compared. Those that
+   share a band key meet in a bucket.
+3. In two rounds, sketches propose a few pairs per bucket, fewer than it has classes:
+   a tree of each cluster of clearly similar classes, and for each cluster the best
+   pair with another one. The full sets confirm or refute each pair. The second
+   round only has one class of each group that the first one linked.
+4. Groups that still lie apart in a bucket are settled by the full sets of all their
+   classes that the sketches cannot rule out, most similar ones first. So no link
+   depends on a pair that was refuted.
+
+Large buckets are dealt to blocks. In the last step, members of the largest group of a
+bucket are not compared with each other, so a hot bucket costs in proportion to its
+size times the number of classes outside that group.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ BAND_ROWS = 5
 MISS = 3e-5  # greatest chance that a pair at the limit shares no band
 BINS = SKETCH_BITS = 2048
 BUCKET_ROWS = 2048
+BLOCK_SHINGLES = 1 << 22  # shingles of a bucket's block, whose full sets one task may hold
 
 
 def band_count(percent: int) -> int:
@@ -107,25 +112,20 @@ def shortfall(counts: np.ndarray) -> np.ndarray:
     return 0.02 + 0.02 * np.minimum(counts / BINS, 1) + 3 / np.maximum(counts, 1)
 
 
-def candidate_edges(ids: np.ndarray, sides: np.ndarray, counts: np.ndarray, sketches: np.ndarray,
-                    percent: int) -> np.ndarray:
-    """Pairs of one bucket whose full sets must be compared, as rows (smaller id, larger id).
+def propose_pairs(ids: np.ndarray, counts: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Fewer pairs than twice the classes of a bucket, as rows (smaller id, larger id).
 
-    Pairs clearly above the limit are reduced to a tree of each cluster that they
-    form. Pairs near the limit are kept if they join two clusters. ``sides`` are
-    blocks of a split bucket: if there are two, only pairs across them count.
+    Classes clearly above the limit form clusters, and each is spanned by a tree. Every
+    cluster also proposes its most similar pair with another one, if the full sets could
+    lie above the limit.
     """
     n, limit = len(ids), percent / 100
     margin, below = 0.02 + 0.02 * np.minimum(counts / BINS, 1), shortfall(counts)
-    split = sides.min() != sides.max()
-    clear, near = np.zeros((n, n), bool), np.zeros((n, n), bool)
+    found = np.empty((n, n), np.float32)
     step = max(1, (1 << 18) // n)
     for at in range(0, n, step):
         part = slice(at, at + step)
-        found = similarity(sketches[part, None], counts[part, None], sketches[None], counts[None])
-        wide, lower = np.maximum(margin[part, None], margin[None]), np.maximum(below[part, None], below[None])
-        allowed = sides[part, None] != sides[None] if split else True
-        clear[part], near[part] = (found >= limit + wide) & allowed, (found >= limit - lower) & allowed
+        found[part] = similarity(sketches[part, None], counts[part, None], sketches[None], counts[None])
     cluster, edges = np.full(n, -1), []
     for root in range(n):
         if cluster[root] >= 0:
@@ -133,14 +133,78 @@ def candidate_edges(ids: np.ndarray, sides: np.ndarray, counts: np.ndarray, sket
         cluster[root], frontier = root, [root]
         while frontier:
             at = frontier.pop()
-            new = np.flatnonzero(clear[at] & (cluster < 0))
+            new = np.flatnonzero((cluster < 0) & (found[at] >= limit + np.maximum(margin[at], margin)))
             cluster[new] = root
             edges += [(at, x) for x in new.tolist()]
             frontier += new.tolist()
-    a, b = np.nonzero(near & (cluster[:, None] != cluster[None]))
-    pairs = np.array(edges, np.int64).reshape(-1, 2)
-    pairs = ids[np.concatenate([pairs, np.stack([a, b], 1)[a < b]])]
-    return np.sort(pairs, 1)
+    for at in range(n):
+        found[at, (cluster == cluster[at]) | (found[at] < limit - np.maximum(below[at], below))] = 0
+    best = found.argmax(1)
+    rank = np.lexsort((-found[np.arange(n), best], cluster))
+    tops = rank[np.append(True, cluster[rank][1:] != cluster[rank][:-1])]
+    edges += [(i, int(best[i])) for i in tops.tolist() if found[i, best[i]] > 0]
+    return np.sort(ids[np.array(edges, np.int64).reshape(-1, 2)], 1)
+
+
+def open_pairs(table: pa.Table, percent: int) -> np.ndarray:
+    """Pairs of one bucket, as row numbers, that lie in different groups but may be linked; the most similar first.
+
+    Of a bucket's blocks (``side``) two meet here, and only pairs across them count. A
+    pair that shares several band keys counts in the bucket of the first.
+    """
+    groups, sides, band = (table.column(c).to_numpy() for c in ("group", "side", "band"))
+    counts, sketches = table.column("samples").to_numpy().astype(np.int64), _sketches(table)
+    keys = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(groups), -1)
+    below, pairs, scores = shortfall(counts), [], []
+    across = sides.min() != sides.max()
+    step = max(1, (1 << 18) // len(groups))
+    for at in range(0, len(groups), step):
+        part = slice(at, at + step)
+        found = similarity(sketches[part, None], counts[part, None], sketches[None], counts[None])
+        near = (found >= percent / 100 - np.maximum(below[part, None], below[None])) & (groups[part, None] != groups[None])
+        if across:
+            near &= sides[part, None] != sides[None]
+        a, b = np.nonzero(near)
+        score, a = found[a, b], a + at
+        once = np.flatnonzero(a < b)
+        once = once[(keys[a[once]] == keys[b[once]]).argmax(1) == band[0]]
+        pairs.append(np.stack([a[once], b[once]], 1))
+        scores.append(score[once])
+    return np.concatenate(pairs)[np.argsort(-np.concatenate(scores), kind="stable")]
+
+
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union."""
+    if len(a) > len(b):
+        a, b = b, a
+    if 100 * len(a) < percent * len(b):
+        return False
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def settle_pairs(table: pa.Table, percent: int) -> np.ndarray:
+    """Links between the groups of one bucket, found on full sets; none that others already imply."""
+    ids, groups = table.column("id").to_numpy(), table.column("group").to_numpy()
+    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+    above: dict[int, int] = {}
+
+    def top(group: int) -> int:
+        while group in above:
+            group = above[group]
+        return group
+
+    links = []
+    for a, b in open_pairs(table, percent).tolist():
+        one, other = top(int(groups[a])), top(int(groups[b]))
+        if one != other and linked(sets[a], sets[b], percent):
+            above[max(one, other)] = min(one, other)
+            links.append((a, b))
+    return ids[np.array(links, np.int64).reshape(-1, 2)]
+
+
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(table), SKETCH_BITS // 64)
 
 
 def _signatures(texts: DataFrame, width: int, bands: int) -> DataFrame:
@@ -166,28 +230,22 @@ def _signatures(texts: DataFrame, width: int, bands: int) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, width: int) -> DataFrame:
+    """The shingle set of each text, packed, with the two hashes that identify it."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
-                sets = [s.view(np.int64) for s in shingle_sets(data, offsets, width)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(sets)), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    return texts.mapInArrow(read, "id long, shingles array<long>")
+                for at, shingles in enumerate(shingle_sets(data, offsets, width), row):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").slice(at, 1), pa.array([int(mix(shingles).sum(dtype=np.uint64).view(np.int64))]),
+                         pa.array([int(np.bitwise_xor.reduce(shingles).view(np.int64))]), pa.array([shingles.tobytes()], pa.binary())],
+                        ["doc_id", "sum", "fold", "shingles"])
 
+    return texts.mapInArrow(read, "doc_id long, sum long, fold long, shingles binary")
 
-def _bucket_pairs(classes: DataFrame, percent: int, bucket_rows: int) -> DataFrame:
-    """Candidate pairs (a, b) of class ids from all band buckets with two classes or more."""
-    banded = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    shared = (banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-              .select("bucket", F.expr(f"cast(ceil(n / {bucket_rows}) as int)").alias("blocks")))
-    members = (banded.join(shared, "bucket")
-               .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("id", "side", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("bucket"))
-               .join(classes.select(F.col("doc_id").alias("id"), "samples", "sketch"), "id"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _per_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to runs of complete buckets, each run sorted by ``bucket`` and ``id``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -195,32 +253,89 @@ def _bucket_pairs(classes: DataFrame, percent: int, bucket_rows: int) -> DataFra
             buckets = held.column("bucket").to_numpy()
             whole = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
             if whole:  # the last bucket may go on in the next batch
-                yield _pairs_of(held.slice(0, whole), percent)
+                yield from work(held.slice(0, whole)).to_batches()
                 held = held.slice(whole)
         if held is not None and len(held):
-            yield _pairs_of(held, percent)
-
-    return (members.repartition("bucket").sortWithinPartitions("bucket", "id")
-            .mapInArrow(compare, "a long, b long").distinct())
-
-
-def _pairs_of(table: pa.Table, percent: int) -> pa.RecordBatch:
-    """Compare the classes of each complete bucket in a table sorted by bucket."""
-    ids, sides = table.column("id").to_numpy(), table.column("side").to_numpy()
-    counts = table.column("samples").to_numpy().astype(np.int64)
-    joined = b"".join(table.column("sketch").to_pylist())
-    sketches = np.frombuffer(joined, np.uint64).reshape(len(ids), SKETCH_BITS // 64)
-    buckets = table.column("bucket").to_numpy()
-    bounds = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(ids)]])
-    sizes = np.diff(bounds)
-    two = bounds[:-1][sizes == 2]  # most buckets hold two classes: compare those all at once
+            yield from work(held).to_batches()
+
+    return rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(run, schema)
+
+
+def _buckets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """First row and size of each bucket in a table sorted by bucket."""
+    keys = table.column("bucket").to_numpy()
+    starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+    return starts, np.diff(np.append(starts, len(keys)))
+
+
+def _pair_table(pairs: np.ndarray) -> pa.Table:
+    return pa.table([pa.array(pairs[:, 0], pa.int64()), pa.array(pairs[:, 1], pa.int64())], ["a", "b"])
+
+
+def _proposals(table: pa.Table, percent: int) -> pa.Table:
+    ids, counts, sketches = table.column("id").to_numpy(), table.column("samples").to_numpy().astype(np.int64), _sketches(table)
+    starts, sizes = _buckets(table)
+    two = starts[sizes == 2]  # most buckets hold two classes: compare those all at once
     found = similarity(sketches[two], counts[two], sketches[two + 1], counts[two + 1])
-    two = two[found >= percent / 100 - np.maximum(0.04, np.maximum(shortfall(counts[two]), shortfall(counts[two + 1])))]
+    two = two[found >= percent / 100 - np.maximum(shortfall(counts[two]), shortfall(counts[two + 1]))]
     pairs = [np.sort(np.stack([ids[two], ids[two + 1]], 1), 1)]
-    for a, b in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2]):
-        pairs.append(candidate_edges(ids[a:b], sides[a:b], counts[a:b], sketches[a:b], percent))
-    pairs = np.unique(np.concatenate(pairs), axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0], pa.int64()), pa.array(pairs[:, 1], pa.int64())], ["a", "b"])
+    for a, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+        pairs.append(propose_pairs(ids[a:a + n], counts[a:a + n], sketches[a:a + n], percent))
+    return _pair_table(np.unique(np.concatenate(pairs), axis=0))
+
+
+def _propose(banded: DataFrame, classes: DataFrame, percent: int, bucket_rows: int) -> DataFrame:
+    """Proposed pairs (a, b) from one class per bucket and ``group``."""
+    present = banded.groupBy("bucket", "group").agg(F.min("id").alias("id"))
+    shared = (present.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+              .select("bucket", F.ceil(F.col("n") / bucket_rows).alias("blocks")))
+    rows = (present.join(shared, "bucket")
+            .select("id", F.xxhash64("bucket", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("bucket"))
+            .join(classes.select("id", "samples", "sketch"), "id"))
+    return _per_bucket(rows, lambda table: _proposals(table, percent), "a long, b long").distinct()
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are linked."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(*(map(partial(np.frombuffer, dtype=np.uint64), batch.column(c).to_pylist()) for c in ("left", "right")))
+            yield batch.select(["a", "b"]).filter(pa.array([linked(a, b, percent) for a, b in both], pa.bool_()))
+
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b").mapInArrow(check, "a long, b long"))
+
+
+def _settle(banded: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, bucket_rows: int) -> DataFrame:
+    """Links (a, b) between groups that lie apart in a bucket of three classes or more.
+
+    A bucket of two has had its only pair compared before.
+    """
+    weight = F.lit(1 / bucket_rows) + F.col("n_shingles") / BLOCK_SHINGLES
+    sized = banded.join(classes.select("id", weight.alias("weight")), "id")
+    groups = sized.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    apart = (groups.groupBy("bucket").agg(F.max(F.struct("n", "group", "weight")).alias("top"), F.sum("n").alias("n"),
+                                          F.sum("weight").alias("weight")).where("n > 2 and n > top.n")
+             .select("bucket", F.col("top.group").alias("largest"), F.ceil("top.weight").alias("inside"),
+                     F.greatest(F.ceil(F.col("weight") - F.col("top.weight")), F.lit(1)).alias("outside")))
+    # Blocks outside the largest group come first; they meet all blocks, those inside only meet them.
+    side = F.when(F.col("group") == F.col("largest"), F.col("outside") + F.pmod(F.xxhash64("id"), F.col("inside"))).otherwise(
+        F.pmod(F.xxhash64("id"), F.col("outside")))
+    meets = F.when(F.col("side") < F.col("outside"), F.col("outside") + F.col("inside")).otherwise(F.col("outside"))
+    rows = (banded.join(apart, "bucket").withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
+            .select("id", "group", "band", "side", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("bucket"))
+            .join(classes.select("id", "samples", "sketch", "bands"), "id"))
+    columns = ["id", "group", "band", "side", "bucket", "samples", "sketch", "bands"]
+
+    def find_open(table: pa.Table) -> pa.Table:
+        kept = [a + np.unique(open_pairs(table.slice(a, n), percent)) for a, n in zip(*(x.tolist() for x in _buckets(table)))]
+        return table.take(pa.array(np.concatenate(kept).astype(np.int64)))
+
+    def settle(table: pa.Table) -> pa.Table:
+        return _pair_table(np.concatenate([settle_pairs(table.slice(a, n), percent) for a, n in zip(*(x.tolist() for x in _buckets(table)))]))
+
+    open_rows = _per_bucket(rows.select(*columns), find_open, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*columns).schema))
+    return _per_bucket(open_rows.join(sets, "id"), settle, "a long, b long").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -256,27 +371,35 @@ def group_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, width: int = S
     Two documents are linked if the intersection of their sets of ``width``-word
     shingles is at least ``percent`` of the union. ``component_id`` is the smallest
     doc_id that can be reached over links; that document is ``kept``. A null, empty
-    or blank text is linked with nothing. Rows that repeat a doc_id get equal
-    results; a row without doc_id is kept and has no component.
+    or blank text is linked with nothing. Rows that repeat a doc_id are judged by their
+    own texts; a row without doc_id is kept and has no component.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = materialize(_signatures(texts, width, band_count(percent)), job_dir(spark, "signatures"))
-    full = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("sum", "fold").agg(F.min("doc_id").alias("class"))
-    leaders = materialize(full.join(classes, (full["sum"] == classes["sum"]) & (full["fold"] == classes["fold"])
-                                    & (full["doc_id"] == classes["class"]), "left_semi")
-                          .select("doc_id", "n_shingles", "bands", "samples", "sketch"), job_dir(spark, "classes"))
-    pairs = materialize(_bucket_pairs(leaders, percent, bucket_rows), job_dir(spark, "pairs"))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(_full_sets(texts.join(asked, "doc_id", "left_semi"), width), job_dir(spark, "sets"))
-    compared = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
-    common = F.size(F.array_intersect("left", "right"))
-    links = compared.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
-    roots = connected_components(links)
-    named = classes.join(roots, classes["class"] == roots["id"], "left").select(
-        "sum", "fold", F.coalesce("root", "class").alias("component"))
+    whole = signed.where("n_shingles > 0 and doc_id is not null")
+    first = whole.groupBy("sum", "fold").agg(F.min("doc_id").alias("doc_id"))
+    # The numbers of classes hold because they are stored at once.
+    classes = materialize(whole.join(first, ["sum", "fold", "doc_id"], "left_semi").dropDuplicates(["sum", "fold"])
+                          .withColumn("id", F.monotonically_increasing_id()), job_dir(spark, "classes"))
+    banded = classes.select("id", F.posexplode("bands").alias("band", "key")).select("id", "band", F.xxhash64("band", "key").alias("bucket"))
+    met = banded.join(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket", "left_semi")
+    met = materialize(met, job_dir(spark, "buckets"))
+    asked = classes.join(met, "id", "left_semi").select("id", "doc_id", "sum", "fold")
+    sets = (_full_sets(texts.join(asked, "doc_id", "left_semi"), width).join(asked, ["doc_id", "sum", "fold"])
+            .dropDuplicates(["id"]).select("id", "shingles"))
+    sets = materialize(sets, job_dir(spark, "sets"))
+    links, grouped = None, met.withColumn("group", F.col("id"))
+    for _ in range(2):
+        new = materialize(_confirm(_propose(grouped, classes, percent, bucket_rows), sets, percent), job_dir(spark, "links"))
+        links = new if links is None else links.union(new)
+        roots = connected_components(links)
+        grouped = met.join(roots, "id", "left").select("id", "band", "bucket", F.coalesce("root", "id").alias("group"))
+    settled = materialize(_settle(materialize(grouped, job_dir(spark, "groups")), classes, sets, percent, bucket_rows), job_dir(spark, "links"))
+    roots = connected_components(links.union(settled))
+    named = classes.join(roots, "id", "left").select("sum", "fold", "doc_id", F.coalesce("root", "id").alias("root"))
+    smallest = named.groupBy("root").agg(F.min("doc_id").alias("component"))
+    named = named.join(smallest, "root").select("sum", "fold", "component")
     return (signed.select("doc_id", "n_shingles", "sum", "fold").join(named, ["sum", "fold"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
