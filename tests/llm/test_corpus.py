@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tripleframe.llm import (byte_pairs, chat, license_scan, mixing, near_duplicates, neighbours,
                              quality_rules, token_counts, toxicity, url_filter)
-from tripleframe.llm.arrays import text_slices
+from tripleframe.llm.arrays import LOWER, span_hashes, text_slices, word_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -58,6 +58,22 @@ def test_token_counts_equal_the_library(chunk, overlap):
     assert counts == [len(counter.tokenizer.encode(t or "", add_special_tokens=False)) for t in texts]
 
 
+def test_long_regular_words_have_hashes_of_their_own(spark):
+    """Words of two letters in the order of bit counts, and with the letters swapped."""
+    import tiktoken
+
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    texts = [word, word.translate(str.maketrans("ab", "ba")), f"x {word.upper()} y", "b" * 300 + " " + "b" * 256 + " " + "b" * 257]
+    data, offsets = next((d, o) for _, d, o in text_slices(pa.array(texts)))
+    starts, ends, _ = word_spans(data, offsets)
+    hashes = span_hashes(data, starts, ends, LOWER).tolist()
+    assert len(set(hashes)) == 7 and hashes[0] == hashes[3]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
+    for row in byte_pairs.encode_texts(docs_of(spark, texts), path).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(texts[row.doc_id])
+
+
 def brute_components(texts):
     sets = []
     for text in texts:

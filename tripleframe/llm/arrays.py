@@ -2,12 +2,13 @@
 
 Arrow hands a task its texts as one byte buffer plus offsets. The helpers here
 find words, hash them and reduce them to one value per text on that buffer, so
-no Python string is made per word. Temporary arrays are built over spans of at
-most ``SPAN_BYTES``, whatever the length of a single text.
+no Python string is made per word. Short texts are taken together, up to about
+``SPAN_BYTES`` at a time; a longer one is taken alone.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPAN_BYTES = 1 << 20
+LONG_SPAN = 256
 
 # Words of plain prose: anything between ASCII white space (space, \t..\r).
 SPACE = np.zeros(256, bool)
@@ -80,30 +82,27 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     """64-bit hash of each byte span (spans in order, not overlapping).
 
     Equal spans hash equally wherever they stand: a span's hash is a difference
-    of prefix sums of ``code(byte) * base ** position``, moved to position 0.
+    of prefix sums of ``code(byte) * base ** position``, moved to position 0. Such sums
+    can be equal for different spans of a thousand bytes with a regular pattern, so
+    spans above ``LONG_SPAN`` bytes are hashed one by one.
     """
     out = np.zeros(len(starts), np.uint64)
-    codes = _BYTE_CODES[fold]
-    at = 0
-    while at < len(starts):
-        last = max(int(np.searchsorted(ends, starts[at] + SPAN_BYTES, "right")), at + 1)
-        s, e = starts[at:last] - starts[at], ends[at:last] - starts[at]
-        total, span_base = np.uint64(0), int(starts[at])
-        if e[-1] <= SPAN_BYTES:
-            powers, inverse = _powers()
-            sums = np.empty(int(e[-1]) + 1, np.uint64)
-            sums[0] = 0
-            np.cumsum(codes[data[span_base:span_base + int(e[-1])]] * powers[:int(e[-1])], out=sums[1:])
+    codes, (powers, inverse) = _BYTE_CODES[fold], _powers()
+    long = np.flatnonzero(ends - starts > LONG_SPAN)
+    at, bounds = 0, [*long.tolist(), len(starts)]
+    for bound in bounds:
+        while at < bound:
+            last = min(max(int(np.searchsorted(ends, starts[at] + SPAN_BYTES, "right")), at + 1), bound)
+            first = int(starts[at])
+            s, e = starts[at:last] - first, ends[at:last] - first
+            sums = np.zeros(int(e[-1]) + 1, np.uint64)
+            np.cumsum(codes[data[first:first + int(e[-1])]] * powers[:int(e[-1])], out=sums[1:])
             out[at:last] = (sums[e] - sums[s]) * inverse[s]
-        else:  # one word longer than a span: add it up piece by piece
-            powers, _ = _powers()
-            with np.errstate(over="ignore"):
-                for k, piece in enumerate(range(0, int(e[0]), SPAN_BYTES)):
-                    part = data[span_base + piece:span_base + min(piece + SPAN_BYTES, int(e[0]))]
-                    shift = np.uint64(pow(_BASE, k * SPAN_BYTES, 2**64))
-                    total += (codes[part] * powers[:len(part)]).sum(dtype=np.uint64) * shift
-            out[at] = total
-        at = last
+            at = last
+        if at < len(starts):
+            span = fold[data[starts[at]:ends[at]]]
+            out[at] = int.from_bytes(hashlib.blake2b(span, digest_size=8).digest(), "little")
+            at += 1
     return mix(out)
 
 

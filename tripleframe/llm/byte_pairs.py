@@ -24,7 +24,7 @@ from tripleframe.llm.arrays import gather_ranges, span_hashes, text_slices
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Pieces whose tokens a task remembers before it starts over.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 BLOCK = 256
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
@@ -184,23 +184,6 @@ class ByteCoder:
         return np.cumsum(lengths) - lengths
 
 
-_CODERS: dict[int, ByteCoder] = {}
-
-
-def _coder(shared) -> ByteCoder:
-    """This process's coder for a broadcast set of ranks."""
-    if shared.id not in _CODERS:
-        _CODERS.clear()
-        _CODERS[shared.id] = ByteCoder(shared.ranks.value)
-    return _CODERS[shared.id]
-
-
-class _SharedRanks:
-    def __init__(self, spark: SparkSession, path: str):
-        self.id = hash((path, os.path.getsize(path)))
-        self.ranks = spark.sparkContext.broadcast(read_ranks(path))
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, carry: list[str] | None = None) -> DataFrame:
     """Token ids of every whole text.
 
@@ -210,10 +193,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, carry: list[str] | None = Non
     empty one. Each input row gives one row.
     """
     carry = carry or ["doc_id"]
-    shared = _SharedRanks(docs.sparkSession, ranks_path)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared)
+        coder = ByteCoder(ranks.value)  # one per task, so that its cache ends with the task
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(batch.num_columns - 1)):
                 ids, bounds = coder.encode(data, offsets)
@@ -231,10 +214,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str, carry: list[str] | None = No
     Null ids give empty bytes. ``carry`` names the columns passed through.
     """
     carry = carry or ["doc_id"]
-    shared = _SharedRanks(encoded.sparkSession, ranks_path)
+    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared)
+        coder = ByteCoder(ranks.value)  # one per task, so that its cache ends with the task
         for batch in batches:
             packed = batch.column(batch.num_columns - 1).cast(pa.large_binary())
             for row, data, offsets in text_slices(packed):
