@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SPAN_BYTES = 1 << 20
+SPAN_BYTES = 1 << 18
 LONG_SPAN = 256
 
 # Words of plain prose: anything between ASCII white space (space, \t..\r).
