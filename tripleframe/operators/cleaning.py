@@ -1,8 +1,8 @@
 """Checking, expanding and normalising the terms of a triple table.
 
-All of it is row-local Column logic (no shuffle). The namespace dictionary is
-small metadata: it is collected once, its size checked, and turned into a
-literal map or a ``when`` chain that runs inside generated code.
+All of it is row-local Column logic. A small namespace dictionary is collected
+once and becomes a literal map or a ``when`` chain inside generated code; a large
+one stays a table and is joined.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from tripleframe.functions.terms import (RDF_TYPE, XSD_DECIMAL, XSD_DOUBLE, XSD_INTEGER,
                                          is_blank, is_iri, is_literal)
 
-# A dictionary larger than this is not turned into an expression.
-MAX_DICTIONARY_ENTRIES = 5000
+# A dictionary larger than this is joined as a table, not turned into an expression.
+MAX_DICTIONARY_ENTRIES = 500
+
+# (ns_id, prefix, namespace) rows, or the table that holds them.
+Namespaces = Sequence[tuple[int, str, str]] | DataFrame
 
 IRI_TERM = r'^<[^ <>"]+>\z'
 BLANK_TERM = r"^_:[A-Za-z0-9_.\-]+\z"
@@ -26,18 +29,47 @@ SKOLEM_MARKER = "/.well-known/genid/"
 SKOLEM_BASE = "http://fragments.example.org" + SKOLEM_MARKER
 
 
-def collect_namespaces(namespaces: DataFrame) -> list[tuple[int, str, str]]:
-    """The dictionary as (ns_id, prefix, namespace) rows, after a size check.
+def known_namespaces(namespaces: DataFrame) -> Namespaces:
+    """The dictionary as (ns_id, prefix, namespace) rows if it is small, else the table itself.
 
-    At most ``MAX_DICTIONARY_ENTRIES + 1`` rows are ever brought to the
-    driver: one more than allowed proves the dictionary is too large.
+    At most ``MAX_DICTIONARY_ENTRIES + 1`` rows are ever brought to the driver.
     """
     rows = namespaces.select("ns_id", "prefix", "namespace").limit(MAX_DICTIONARY_ENTRIES + 1).collect()
     if len(rows) > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(f"namespace dictionary has more than {MAX_DICTIONARY_ENTRIES} entries")
+        return namespaces
     return [(int(r.ns_id), r.prefix, r.namespace) for r in rows]
 
 
+def header_namespaces(namespaces: DataFrame) -> list[tuple[int, str, str]]:
+    """The rows that a document's header can declare: none if the dictionary is large.
+
+    Documents then spell their IRIs out.
+    """
+    known = known_namespaces(namespaces)
+    return [] if isinstance(known, DataFrame) else list(known)
+
+
+def with_prefixes(rows: DataFrame, used: Sequence[Column], namespaces: Namespaces) -> tuple[DataFrame, Column]:
+    """``rows`` and a map column from prefix to namespace that knows at least the prefixes ``used``.
+
+    A large dictionary is joined once per entry of ``used``; the map is then a new
+    column ``__prefixes`` of the rows.
+    """
+    if not isinstance(namespaces, DataFrame):
+        pairs = [F.lit(text) for _, prefix, namespace in namespaces for text in (prefix, namespace)]
+        return rows, F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
+    known = namespaces.where("prefix is not null").groupBy("prefix").agg(F.min("namespace").alias("namespace"))
+    found = []
+    for i, prefix in enumerate(used):
+        key, value = f"__prefix{i}", f"__namespace{i}"
+        rows = rows.withColumn(key, prefix).join(
+            known.select(F.col("prefix").alias(key), F.col("namespace").alias(value)), key, "left")
+        found += [key, value]
+    pairs = F.array(*(F.struct(F.col(k).alias("k"), F.col(v).alias("v")) for k, v in zip(found[::2], found[1::2])))
+    mapping = F.map_from_entries(F.array_distinct(F.filter(pairs, lambda e: e.v.isNotNull())))
+    return rows.withColumn("__prefixes", mapping).drop(*found), F.col("__prefixes")
+
+
 # ---------------------------------------------------------------- validation
 
 def term_reason(s: Column, p: Column, o: Column) -> Column:
@@ -57,15 +89,6 @@ def validate_triples(triples: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- prefixes
 
-def _prefix_map(entries: Sequence[tuple[int, str, str]]) -> Column:
-    pairs = []
-    for _, prefix, namespace in entries:
-        pairs += [F.lit(prefix), F.lit(namespace)]
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*pairs)
-
-
 def expand_term(term: Column, prefixes: Column) -> Column:
     """``prefix:local`` to ``<namespace local>`` when the prefix is known; else unchanged."""
     prefix = F.regexp_extract(term, r"(?s)^([^:]*):", 1)
@@ -88,13 +111,16 @@ def expand_datatype(term: Column, prefixes: Column) -> Column:
 
 def expand_prefixes(triples: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Expand prefixed names in s, p, o and in literal datatypes; ``a`` becomes rdf:type."""
-    prefixes = _prefix_map(collect_namespaces(namespaces))
-    p = F.col("p")
-    return triples.withColumns({
+    name, datatype = r"(?s)^([^:]*):", r'(?s)^".*"\^\^([^:<>"]*):[^"<>]*$'
+    p, o = F.col("p"), F.col("o")
+    used = [F.regexp_extract("s", name, 1), F.regexp_extract("p", name, 1),
+            F.when(is_literal(o), F.regexp_extract(o, datatype, 1)).otherwise(F.regexp_extract(o, name, 1))]
+    rows, prefixes = with_prefixes(triples, used, known_namespaces(namespaces))
+    return rows.withColumns({
         "s": expand_term(F.col("s"), prefixes),
         "p": F.when(p == "a", F.lit(RDF_TYPE)).otherwise(expand_term(p, prefixes)),
-        "o": expand_datatype(expand_term(F.col("o"), prefixes), prefixes),
-    })
+        "o": expand_datatype(expand_term(o, prefixes), prefixes),
+    }).select(*triples.columns)
 
 
 # ---------------------------------------------------------------- literals

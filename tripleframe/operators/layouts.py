@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripleframe.operators.cleaning import collect_namespaces
+from tripleframe.operators.cleaning import known_namespaces
 
 SLOTS = ("s", "p", "o")
 
@@ -69,11 +69,14 @@ def encode_namespaces(triples: DataFrame, namespaces: DataFrame,
     """Encode every slot against the namespace dictionary.
 
     Ids are computed in one projection and local names from them in the next,
-    so each CASE WHEN chain is evaluated once per term.
+    so each CASE WHEN chain is evaluated once per term. A large dictionary is joined.
     """
-    entries = collect_namespaces(namespaces)
+    entries = known_namespaces(namespaces)
     extra = [c for c in triples.columns if c not in slots and (c in keep)]
     others = [c for c in triples.columns if c not in slots and c not in extra]
+    if isinstance(entries, DataFrame):
+        return _encode_by_join(triples, entries, slots).select(
+            *others, *(f"{slot}_{part}" for slot in slots for part in ("ns", "local")), *extra)
     with_ids = triples.select(*others, *slots, *extra,
                               *[namespace_id(F.col(s), entries).alias(f"{s}_ns") for s in slots])
     cols = []
@@ -84,6 +87,42 @@ def encode_namespaces(triples: DataFrame, namespaces: DataFrame,
     return with_ids.select(*others, *cols, *extra)
 
 
+def longest_namespaces(terms: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """``term``, ``ns_id`` and the namespace's length ``n`` for each IRI of ``terms`` that has a known namespace.
+
+    A longest-prefix join: a term offers one key for each length that namespaces have,
+    and the longest one that hits wins. There are no more lengths than characters in
+    the longest namespace, however many namespaces there are.
+    """
+    known = namespaces.select(F.col("namespace").alias("key"), "ns_id").where("key is not null")
+    lengths = [r.n for r in known.select(F.length("key").alias("n")).distinct().collect()]
+    inner = F.col("term").substr(F.lit(2), F.length("term") - 2)
+    fitting = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("term") - 2)
+    offered = (terms.where(F.col("term").startswith("<") & F.col("term").endswith(">") & (F.length("term") > 1))
+               .withColumn("n", F.explode(fitting)).withColumn("key", inner.substr(F.lit(1), F.col("n"))))
+    hits = offered.join(known, "key").groupBy("term").agg(F.max(F.struct("n", "ns_id")).alias("hit"))
+    return hits.select("term", F.col("hit.ns_id").cast("int").alias("ns_id"), F.col("hit.n").alias("n"))
+
+
+def _encode_by_join(triples: DataFrame, namespaces: DataFrame, slots: Sequence[str]) -> DataFrame:
+    terms = triples.select(F.explode(F.array(*slots)).alias("term")).distinct()
+    found = longest_namespaces(terms, namespaces)
+    for slot in slots:
+        term, n = F.col(slot), F.col("__n")
+        triples = triples.join(found.select(F.col("term").alias(slot), F.col("ns_id").alias("__ns"), F.col("n").alias("__n")), slot, "left")
+        triples = triples.withColumns({
+            f"{slot}_ns": F.when(term.isNotNull(), F.coalesce("__ns", F.lit(0))).cast("int"),
+            f"{slot}_local": F.when(n.isNull(), term).otherwise(term.substr(n + 2, F.length(term) - n - 2))}).drop("__ns", "__n")
+    return triples
+
+
+def constant_namespaces(terms: Sequence[str | None], namespaces: DataFrame) -> list[tuple[int, str, str]]:
+    """The dictionary's rows that some constant IRI starts with: all that encoding the constants needs."""
+    iris = F.array(*(F.lit(t[1:]) for t in {*terms} if t and t.startswith("<"))).cast("array<string>")
+    rows = namespaces.where(F.exists(iris, lambda t: t.startswith(F.col("namespace")))).collect()
+    return [(int(r.ns_id), r.prefix, r.namespace) for r in rows]
+
+
 def _namespace_map(entries) -> Column:
     pairs = []
     for i, _prefix, namespace in entries:
@@ -99,13 +138,26 @@ def decode_term(ns: Column, local: Column, nsmap: Column) -> Column:
 
 def decode_namespaces(encoded: DataFrame, namespaces: DataFrame, slots: Sequence[str] = SLOTS) -> DataFrame:
     """Inverse of :func:`encode_namespaces`."""
-    nsmap = _namespace_map(collect_namespaces(namespaces))
+    entries = known_namespaces(namespaces)
+    if isinstance(entries, DataFrame):
+        return _decode_by_join(encoded, entries, slots)
+    nsmap = _namespace_map(entries)
     enc_cols = {f"{s}_{k}" for s in slots for k in ("ns", "local")}
     others = [c for c in encoded.columns if c not in enc_cols]
     return encoded.select(*[decode_term(F.col(f"{s}_ns"), F.col(f"{s}_local"), nsmap).alias(s) for s in slots],
                           *others)
 
 
+def _decode_by_join(encoded: DataFrame, namespaces: DataFrame, slots: Sequence[str]) -> DataFrame:
+    others = [c for c in encoded.columns if c not in {f"{s}_{k}" for s in slots for k in ("ns", "local")}]
+    for slot in slots:
+        ns, local = F.col(f"{slot}_ns"), F.col(f"{slot}_local")
+        encoded = encoded.join(namespaces.select(F.col("ns_id").alias(f"{slot}_ns"), F.col("namespace").alias("__namespace")), f"{slot}_ns", "left")
+        full = F.when(ns > 0, F.concat(F.lit("<"), "__namespace", local, F.lit(">"))).when(ns.isNotNull(), local)
+        encoded = encoded.withColumn(slot, full).drop("__namespace", f"{slot}_ns", f"{slot}_local")
+    return encoded.select(*slots, *others)
+
+
 def encoded_condition(request: Sequence[str | None], entries) -> Column:
     """Filter on the encoded layout for a lookup request of stored terms."""
     conds = []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripleframe.functions.terms import is_blank, is_iri, is_literal
 from tripleframe.operators import cleaning as C
 from tripleframe.operators import patterns as P
-from tripleframe.operators.cleaning import collect_namespaces
+from tripleframe.operators.cleaning import header_namespaces
 from tripleframe.operators import solutions as S
 from tripleframe.session import job_dir, materialize, union_all
 from tripleframe.sinks import rdf_text as W
@@ -59,7 +59,7 @@ def write_nquads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_turtle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid triples as Turtle blocks per subject; part files start with the prefix lines."""
     out = job_dir(spark, "turtle_export")
-    entries = collect_namespaces(read_table(spark, tables_dir, "namespaces"))
+    entries = header_namespaces(read_table(spark, tables_dir, "namespaces"))
     blocks = materialize(W.turtle_blocks(_valid_triples(spark, tables_dir), entries)
                          .select(F.col("s").alias("subject"), "block"), f"{out}/blocks")
     W.write_documents(blocks, f"{out}/turtle", W.prefix_lines(entries))
@@ -69,7 +69,7 @@ def write_turtle(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_trig(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Harvested pages as TriG blocks per (graph, subject), with prefix lines per file."""
     out = job_dir(spark, "trig_export")
-    entries = collect_namespaces(read_table(spark, tables_dir, "namespaces"))
+    entries = header_namespaces(read_table(spark, tables_dir, "namespaces"))
     blocks = materialize(W.trig_blocks(_pages(spark, tables_dir), entries), f"{out}/blocks")
     W.write_documents(blocks, f"{out}/trig", W.prefix_lines(entries))
     return blocks

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tripleframe.functions.terms import short_label
 from tripleframe.operators import cleaning as C
 from tripleframe.operators import layouts as L
-from tripleframe.operators.cleaning import collect_namespaces
 from tripleframe.plans.graph_queries import COUNTRY_3, GENRE_2, LOOKUP_REQUESTS
 from tripleframe.sinks.rdf_text import write_csv_rows
 from tripleframe.sinks.tables import record_load
@@ -87,6 +86,10 @@ def short_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return objects.distinct().select("term", short_label(F.col("term")).alias("label"))
 
 
+def _request_namespaces(namespaces: DataFrame) -> list[tuple[int, str, str]]:
+    return L.constant_namespaces([term for request in LOOKUP_REQUESTS.values() for term in request], namespaces)
+
+
 def _encoded_requests(encoded: DataFrame, entries) -> DataFrame:
     ids = F.array_compact(F.array(*[
         F.when(L.encoded_condition(req, entries), F.lit(i)) for i, req in LOOKUP_REQUESTS.items()]))
@@ -96,7 +99,7 @@ def _encoded_requests(encoded: DataFrame, entries) -> DataFrame:
 def find_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookups on the encoded layout: constants encoded, filtered, results decoded."""
     ns = _ns(spark, tables_dir)
-    entries = collect_namespaces(ns)
+    entries = _request_namespaces(ns)
     encoded = L.encode_namespaces(_graph(spark, tables_dir), ns)
     hits = _encoded_requests(encoded, entries)
     decoded = L.decode_namespaces(hits, ns)
@@ -106,7 +109,7 @@ def find_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup counts on the encoded layout, without decoding."""
     ns = _ns(spark, tables_dir)
-    entries = collect_namespaces(ns)
+    entries = _request_namespaces(ns)
     encoded = L.encode_namespaces(_graph(spark, tables_dir), ns)
     wide = encoded.agg(*[F.count_if(L.encoded_condition(r, entries)).alias(f"r{i}")
                          for i, r in LOOKUP_REQUESTS.items()])
@@ -118,7 +121,7 @@ def count_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookups that each read only the sorted copy of their first bound slot."""
     ns = _ns(spark, tables_dir)
-    entries = collect_namespaces(ns)
+    entries = _request_namespaces(ns)
     out = job_dir(spark, "sorted_copies")
     encoded = materialize(L.encode_namespaces(_graph(spark, tables_dir), ns, keep=()), f"{out}/encoded")
     paths = L.write_sorted_copies(encoded, out)
@@ -187,7 +190,7 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The star join on stored encoded terms: matched and joined as (id, local name), decoded last."""
     ns = _ns(spark, tables_dir)
-    entries = collect_namespaces(ns)
+    entries = _request_namespaces(ns)
     encoded = materialize(L.encode_namespaces(_graph(spark, tables_dir), ns, keep=()), job_dir(spark, "encoded"))
 
     def match(predicate: str, obj: str | None, **names: str) -> DataFrame:
