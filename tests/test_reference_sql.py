@@ -15,6 +15,7 @@ from tripleframe.plans import layout_jobs as LJ
 from tripleframe.plans import order_graph as OG
 from tripleframe.plans import request_jobs as RJ
 from tripleframe.plans import sample_jobs as SJ
+from tripleframe.plans import store_jobs as TJ
 
 CASES = [
     (OG.flagship_orders_query, OG.FLAGSHIP_ORDERS_SQL),
@@ -52,6 +53,8 @@ CASES = [
     (BJ.benchmark_report, BJ.BENCHMARK_REPORT_SQL), (BJ.run_summary, BJ.RUN_SUMMARY_SQL),
     (EJ.write_rows_csv, EJ.PLAIN_ROWS_SQL), (EJ.write_nquads, EJ.NQUADS_LINES_SQL),
     (SJ.word_count, SJ.WORD_COUNT_SQL), (LJ.encoded_star_join, LJ.STAR_JOIN_SQL),
+    (TJ.characteristic_sets, TJ.CHARACTERISTIC_SETS_SQL), (TJ.source_links, TJ.SOURCE_LINKS_SQL),
+    (TJ.encode_term_ids, TJ.TERM_IDS_SQL), (TJ.flag_incomplete_runs, TJ.RUN_STATUS_SQL),
     (RJ.answer_request_log, RJ.REQUEST_ANSWERS_SQL), (RJ.stream_request_counts, RJ.REQUEST_COUNTS_SQL),
 ]
 
@@ -59,6 +62,8 @@ CASES = [
 def norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, Decimal):
         return round(float(v), 6)
     return v

@@ -180,3 +180,23 @@ def run_summary(events: DataFrame) -> DataFrame:
         "request_count", timed_out.alias("timed_out"), "cpu_mean",
         (F.col("mem_avg") / 1_000_000.0).alias("mem_mean_mb"),
         F.array_join(F.transform("errors", lambda e: e["m"]), " ").alias("error"))
+
+
+def flag_incomplete_runs(events: DataFrame) -> DataFrame:
+    """One row per client run: its results, those expected of its query, and a status.
+
+    ``expected`` is the most results that any run of the query gave. A run timed out,
+    failed, is incomplete (fewer results) or complete; the first that holds counts.
+    ``total_ms`` is the run's time. Events repeated in the log count once.
+    """
+    once = events.dropDuplicates(["run_id", "seq"])
+    first = F.min(F.struct("seq", "system", "query_file"))
+    runs = once.groupBy("run_id").agg(
+        first.alias("first"), F.count_if(F.col("kind") == "result").alias("results"),
+        F.bool_or(F.col("kind") == "timeout").alias("late"), F.bool_or(F.col("kind") == "error").alias("failed"),
+        F.max(F.when(F.col("kind") == "total", F.col("elapsed_ms"))).alias("total_ms")).select(
+        "run_id", "first.system", "first.query_file", "results", "late", "failed", "total_ms")
+    runs = runs.join(runs.groupBy("query_file").agg(F.max("results").alias("expected")), "query_file")
+    status = (F.when(F.col("late"), "timeout").when(F.col("failed"), "error")
+              .when(F.col("results") < F.col("expected"), "incomplete").otherwise("complete"))
+    return runs.select("run_id", "system", "query_file", "results", "expected", status.alias("status"), "total_ms")

@@ -190,7 +190,8 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The star join on stored encoded terms: matched and joined as (id, local name), decoded last."""
     ns = _ns(spark, tables_dir)
-    entries = _request_namespaces(ns)
+    constants = [dv("nationality"), dv("hasGenre"), dv("likes"), pn("name"), rdfs("label"), COUNTRY_3, GENRE_2]
+    entries = L.constant_namespaces(constants, ns)
     encoded = materialize(L.encode_namespaces(_graph(spark, tables_dir), ns, keep=()), job_dir(spark, "encoded"))
 
     def match(predicate: str, obj: str | None, **names: str) -> DataFrame:
