@@ -16,6 +16,7 @@ from tripleframe.plans import order_graph as OG
 from tripleframe.plans import request_jobs as RJ
 from tripleframe.plans import sample_jobs as SJ
 from tripleframe.plans import store_jobs as TJ
+from tripleframe.plans import workload_jobs as WJ
 
 CASES = [
     (OG.flagship_orders_query, OG.FLAGSHIP_ORDERS_SQL),
@@ -54,7 +55,7 @@ CASES = [
     (EJ.write_rows_csv, EJ.PLAIN_ROWS_SQL), (EJ.write_nquads, EJ.NQUADS_LINES_SQL),
     (SJ.word_count, SJ.WORD_COUNT_SQL), (LJ.encoded_star_join, LJ.STAR_JOIN_SQL),
     (TJ.characteristic_sets, TJ.CHARACTERISTIC_SETS_SQL), (TJ.source_links, TJ.SOURCE_LINKS_SQL),
-    (TJ.encode_term_ids, TJ.TERM_IDS_SQL), (TJ.flag_incomplete_runs, TJ.RUN_STATUS_SQL),
+    (WJ.run_query_workload, WJ.WORKLOAD_SQL), (TJ.encode_term_ids, TJ.TERM_IDS_SQL), (TJ.flag_incomplete_runs, TJ.RUN_STATUS_SQL),
     (RJ.answer_request_log, RJ.REQUEST_ANSWERS_SQL), (RJ.stream_request_counts, RJ.REQUEST_COUNTS_SQL),
 ]
 
