@@ -6,15 +6,15 @@
    tells how many samples differ, hence the similarity, within about one percent.
 2. Documents with equal sets form a class; only classes are compared. Those that
    share a band key meet in a bucket.
-3. In two rounds, sketches propose a few pairs per bucket, fewer than it has classes:
-   a tree of each cluster of clearly similar classes, and for each cluster the best
-   pair with another one. The full sets confirm or refute each pair. The second
-   round only has one class of each group that the first one linked.
+3. Sketches propose a few pairs per bucket, fewer than twice its classes: a tree of
+   each cluster of clearly similar classes, and for each cluster the best pair with
+   another one. The full sets confirm or refute each pair.
 4. Groups that still lie apart in a bucket are settled by the full sets of all their
    classes that the sketches cannot rule out, most similar ones first. So no link
    depends on a pair that was refuted.
 
-Large buckets are dealt to blocks. In the last step, members of the largest group of a
+Large buckets are dealt to blocks. When pairs are proposed, a few classes stand in all
+blocks of their bucket and so link the blocks. In the last step, members of the largest group of a
 bucket are not compared with each other, so a hot bucket costs in proportion to its
 size times the number of classes outside that group.
 """
@@ -27,7 +27,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframe.llm.arrays import LOWER, mix, span_hashes, text_slices, window_hashes, word_spans
@@ -39,6 +39,7 @@ BAND_ROWS = 5
 MISS = 3e-5  # greatest chance that a pair at the limit shares no band
 BINS = SKETCH_BITS = 2048
 BUCKET_ROWS = 2048
+PIVOTS = 32  # classes, on average, that stand in all blocks of a bucket
 BLOCK_SHINGLES = 1 << 22  # shingles of a bucket's block, whose full sets one task may hold
 
 
@@ -184,8 +185,8 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def settle_pairs(table: pa.Table, percent: int) -> np.ndarray:
-    """Links between the groups of one bucket, found on full sets; none that others already imply."""
-    ids, groups = table.column("id").to_numpy(), table.column("group").to_numpy()
+    """Linked groups of one bucket, found on full sets; no pair that others already imply."""
+    groups = table.column("group").to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
     above: dict[int, int] = {}
 
@@ -200,7 +201,7 @@ def settle_pairs(table: pa.Table, percent: int) -> np.ndarray:
         if one != other and linked(sets[a], sets[b], percent):
             above[max(one, other)] = min(one, other)
             links.append((a, b))
-    return ids[np.array(links, np.int64).reshape(-1, 2)]
+    return groups[np.array(links, np.int64).reshape(-1, 2)]
 
 
 def _sketches(table: pa.Table) -> np.ndarray:
@@ -285,13 +286,12 @@ def _proposals(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _propose(banded: DataFrame, classes: DataFrame, percent: int, bucket_rows: int) -> DataFrame:
-    """Proposed pairs (a, b) from one class per bucket and ``group``."""
-    present = banded.groupBy("bucket", "group").agg(F.min("id").alias("id"))
-    shared = (present.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-              .select("bucket", F.ceil(F.col("n") / bucket_rows).alias("blocks")))
-    rows = (present.join(shared, "bucket")
-            .select("id", F.xxhash64("bucket", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("bucket"))
-            .join(classes.select("id", "samples", "sketch"), "id"))
+    """Proposed pairs (a, b) of classes that share a bucket."""
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n")).withColumn("blocks", F.ceil(F.col("n") / bucket_rows))
+    in_all = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit("pivot")), F.col("n")) < PIVOTS)
+    blocks = F.when(in_all, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("blocks"))))
+    rows = (banded.join(sizes, "bucket").select("id", "bucket", F.explode(blocks).alias("block"))
+            .select("id", F.xxhash64("bucket", "block").alias("bucket")).join(classes.select("id", "samples", "sketch"), "id"))
     return _per_bucket(rows, lambda table: _proposals(table, percent), "a long, b long").distinct()
 
 
@@ -307,7 +307,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _settle(banded: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, bucket_rows: int) -> DataFrame:
-    """Links (a, b) between groups that lie apart in a bucket of three classes or more.
+    """Links (a, b) between ``group`` numbers that lie apart in a bucket of three classes or more.
 
     A bucket of two has had its only pair compared before.
     """
@@ -348,8 +348,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(),
                         job_dir(spark, "components"))
-    state = None
-    while True:
+
+    def state_of(edges: DataFrame) -> Row:
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
+
+    state = state_of(edges)
+    while state[0]:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
@@ -358,10 +362,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.array(F.struct(F.col("a"), F.col("root").alias("b")),
                                                                 F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
         edges = materialize(small.select("e.*").where("a > b").distinct(), job_dir(spark, "components"))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
-        if now == state:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        state = now
+        before, state = state, state_of(edges)
+        if state == before:
+            break
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
 
 
 def group_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS,
@@ -389,15 +393,12 @@ def group_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, width: int = S
     sets = (_full_sets(texts.join(asked, "doc_id", "left_semi"), width).join(asked, ["doc_id", "sum", "fold"])
             .dropDuplicates(["id"]).select("id", "shingles"))
     sets = materialize(sets, job_dir(spark, "sets"))
-    links, grouped = None, met.withColumn("group", F.col("id"))
-    for _ in range(2):
-        new = materialize(_confirm(_propose(grouped, classes, percent, bucket_rows), sets, percent), job_dir(spark, "links"))
-        links = new if links is None else links.union(new)
-        roots = connected_components(links)
-        grouped = met.join(roots, "id", "left").select("id", "band", "bucket", F.coalesce("root", "id").alias("group"))
-    settled = materialize(_settle(materialize(grouped, job_dir(spark, "groups")), classes, sets, percent, bucket_rows), job_dir(spark, "links"))
-    roots = connected_components(links.union(settled))
-    named = classes.join(roots, "id", "left").select("sum", "fold", "doc_id", F.coalesce("root", "id").alias("root"))
+    links = materialize(_confirm(_propose(met, classes, percent, bucket_rows), sets, percent), job_dir(spark, "links"))
+    groups = materialize(classes.select("id").join(connected_components(links), "id", "left")
+                         .select("id", F.coalesce("root", "id").alias("group")), job_dir(spark, "groups"))
+    settled = connected_components(_settle(met.join(groups, "id"), classes, sets, percent, bucket_rows))
+    roots = groups.join(settled.withColumnRenamed("id", "group"), "group", "left").select("id", F.coalesce("root", "group").alias("root"))
+    named = classes.join(roots, "id").select("sum", "fold", "doc_id", "root")
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component"))
     named = named.join(smallest, "root").select("sum", "fold", "component")
     return (signed.select("doc_id", "n_shingles", "sum", "fold").join(named, ["sum", "fold"], "left")
