@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripleframe.functions.terms import is_literal
+from tripleframe.functions.term_syntax import IRI, TURTLE_BLANK
+from tripleframe.functions.terms import is_blank, is_iri, is_literal
 
 _SUFFIX = r'(?s)^".*"([^"]*)$'
 
@@ -36,16 +37,42 @@ def escape_term(term: Column) -> Column:
                   ).otherwise(term)
 
 
-# Characters that may not stand in an IRI of a Turtle or N-Triples document. The
-# backslash comes first, because the others' escapes hold one.
-NOT_IN_IRI = "\\{}|^`\t\n\r"
+# Characters that may not stand in an IRI of a Turtle document, besides those that no IRI term holds.
+NOT_IN_IRI = r"[\\{}|^`\x00-\x1F]"
 
 
 def escape_iri(term: Column) -> Column:
     """An IRI term with characters that may not be written in one as ``\\uXXXX``."""
-    for char in NOT_IN_IRI:
-        term = F.replace(term, F.lit(char), F.lit(f"\\u{ord(char):04X}"))
-    return term
+    def written(char: Column) -> Column:
+        code = F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(char)), 4, "0"))
+        return F.when(char.rlike(NOT_IN_IRI), code).otherwise(char)
+
+    return F.when(term.rlike(NOT_IN_IRI), F.array_join(F.transform(F.split(term, ""), written), "")).otherwise(term)
+
+
+def turtle_form(term: Column) -> Column:
+    """A stored term as Turtle and TriG can hold it, prefixes aside.
+
+    Characters that an IRI or datatype may not hold are escaped, and blank labels that
+    Turtle does not allow are spelt in hexadecimal digits.
+    """
+    label = term.substr(F.lit(3), F.length(term))
+    blank = F.when(term.rlike(rf"^{TURTLE_BLANK}\z"), term).otherwise(F.concat(F.lit("_:x"), F.hex(label)))
+    suffix = literal_suffix(term)
+    literal = F.when(suffix.startswith("^^"), F.concat(
+        F.lit('"'), escape_text(F.regexp_extract(term, r'(?s)^"(.*)"', 1)), F.lit('"^^'),
+        escape_iri(suffix.substr(F.lit(3), F.length(suffix))))).otherwise(escape_term(term))
+    return F.when(is_iri(term), escape_iri(term)).when(is_blank(term), blank).otherwise(literal)
+
+
+def unescape_iri(term: Column) -> Column:
+    """An IRI term with its ``\\uXXXX`` and ``\\UXXXXXXXX`` escapes decoded.
+
+    Other backslashes stay. NULL if the result holds a character that no IRI term may hold.
+    """
+    escape = r"\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8})"
+    decoded = unescape_text(F.regexp_replace(term, rf"(?!{escape})\\", r"\\u005C"))
+    return F.when(~term.rlike(escape), term).when(decoded.rlike(rf"^{IRI}\z"), decoded)
 
 
 def unescape_text(text: Column) -> Column:

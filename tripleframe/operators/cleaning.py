@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleframe.functions.term_syntax import BLANK, IRI, LANG
 from tripleframe.functions.terms import (RDF_TYPE, XSD_DECIMAL, XSD_DOUBLE, XSD_INTEGER,
                                          is_blank, is_iri, is_literal)
 
@@ -21,9 +22,9 @@ MAX_DICTIONARY_ENTRIES = 500
 # (ns_id, prefix, namespace) rows, or the table that holds them.
 Namespaces = Sequence[tuple[int, str, str]] | DataFrame
 
-IRI_TERM = r'^<[^ <>"]+>\z'
-BLANK_TERM = r"^_:[A-Za-z0-9_.\-]+\z"
-LITERAL_TERM = r'(?s)^".*"(@[A-Za-z]+(-[A-Za-z0-9]+)*|\^\^<[^ <>"]+>)?\z'
+IRI_TERM = rf"^{IRI}\z"
+BLANK_TERM = rf"^{BLANK}\z"
+LITERAL_TERM = rf'(?s)^".*"({LANG}|\^\^{IRI})?\z'
 
 SKOLEM_MARKER = "/.well-known/genid/"
 SKOLEM_BASE = "http://fragments.example.org" + SKOLEM_MARKER

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleframe.functions.escaping import escape_iri, escape_term
-from tripleframe.functions.terms import XSD_INTEGER, is_blank, is_iri, lexical, percent_decode, percent_encode
+from tripleframe.functions.escaping import turtle_form
+from tripleframe.functions.terms import XSD_INTEGER, lexical, percent_decode, percent_encode
 from tripleframe.operators.cleaning import expand_prefixes, validate_triples
 from tripleframe.operators.patterns import pattern_condition
 from tripleframe.operators.solutions import assign_positions, slice_rows
@@ -164,14 +164,7 @@ def page_path(url: Column) -> Column:
 
 
 def turtle_line(s: Column, p: Column, o: Column) -> Column:
-    def written(term: Column) -> Column:
-        label = term.substr(F.lit(3), F.length(term))
-        # Labels that Turtle does not allow are spelt in hexadecimal digits.
-        blank = F.when(label.rlike(r"^[A-Za-z0-9_]([A-Za-z0-9_.\-]*[A-Za-z0-9_\-])?\z"), term).otherwise(
-            F.concat(F.lit("_:x"), F.hex(label)))
-        return F.when(is_iri(term), escape_iri(term)).when(is_blank(term), blank).otherwise(escape_term(term))
-
-    return F.concat_ws(" ", written(s), written(p), written(o), F.lit("."))
+    return F.concat_ws(" ", turtle_form(s), turtle_form(p), turtle_form(o), F.lit("."))
 
 
 def checked_pages(triples: DataFrame, namespaces: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
