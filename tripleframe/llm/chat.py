@@ -11,7 +11,7 @@ by their totals, so a very long conversation is spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENT = 256  # consecutive turn numbers handled together, and turns per rendered part
@@ -53,18 +53,24 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
     return distinct.join(begun, ["position", "h1", "h2"], "left_anti").select("conv_id", F.col("position").alias("n_turns"))
 
 
+def _plain(text: Column) -> Column:
+    """Text in which the template's marks are broken up, so that it cannot pose as a turn."""
+    return F.replace(text, F.lit("<|im_"), F.lit("< |im_"))
+
+
 def render_conversations(turns: DataFrame) -> DataFrame:
     """Rendered text of every maximal conversation: (conv_id, part, n_turns, text).
 
     Each turn reads ``<|im_start|>role``, the text on the next lines, ``<|im_end|>``. A
-    null role is written as ``user``, a null text as an empty one. A conversation of more
+    null role is written as ``user``, a null text as an empty one; ``<|im_`` within either
+    becomes ``< |im_``. A conversation of more
     than 256 turns is rendered in consecutive parts, numbered from 0. Repeated rows
     count once; rows without a conv_id belong to no conversation.
     """
     hashed = rolling_hashes(turns)
     kept = maximal_conversations(hashed)
-    line = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("user")), F.lit("\n"),
-                    F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"))
+    line = F.concat(F.lit("<|im_start|>"), _plain(F.coalesce("role", F.lit("user"))), F.lit("\n"),
+                    _plain(F.coalesce("text", F.lit(""))), F.lit("<|im_end|>\n"))
     return (hashed.join(kept, "conv_id")
             .groupBy("conv_id", F.expr(f"(position - 1) div {SEGMENT}").alias("part"), "n_turns")
             .agg(F.array_sort(F.collect_list(F.struct("position", line.alias("line")))).alias("lines"))
