@@ -78,3 +78,16 @@ def test_size_of_any_star(spark, tables_dir):
         if star:
             rows = rows.where(F.col("p").isin(star)).groupBy("s").agg(F.count_distinct("p").alias("n")).where(F.col("n") == len(star))
         assert S.star_subjects(sets, star) == rows.select("s").distinct().count()
+
+
+def test_a_batch_is_worked_out_once_for_all_layouts(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(term):
+        seen.add(1)
+        return term
+
+    namespaces = spark.createDataFrame(NAMESPACES, "ns_id int, prefix string, namespace string")
+    batch = graph(spark).withColumn("s", F.udf(count, "string")("s"))
+    assert rows_of(triple_store.add_batch(batch, namespaces, job_dir(spark, "store"))) == Counter(GRAPH)
+    assert seen.value == len(GRAPH)

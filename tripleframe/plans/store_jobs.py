@@ -16,7 +16,11 @@ from tripleframe.sources.tables import read_graph_triples, read_table
 
 
 def _valid_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_triples(read_graph_triples(spark, tables_dir)).where("reason is null").select("s", "p", "o").distinct()
+    return _valid_rows(spark, tables_dir).distinct()
+
+
+def _valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate_triples(read_graph_triples(spark, tables_dir)).where("reason is null").select("s", "p", "o")
 
 
 def characteristic_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def extend_triple_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the graph, then add what the N-Triples dumps state beyond it; returns the new triples."""
     out = job_dir(spark, "triple_store")
     namespaces = read_table(spark, tables_dir, "namespaces")
-    stored = _valid_triples(spark, tables_dir).withColumn("o", normalize_literal_columns(F.col("o"))["object"]).distinct()
+    stored = _valid_rows(spark, tables_dir).withColumn("o", normalize_literal_columns(F.col("o"))["object"]).distinct()
     add_batch(stored, namespaces, f"{out}/store")
     parsed = materialize(load_ntriples(read_table(spark, tables_dir, "nt_lines"), known_namespaces(namespaces)), f"{out}/parsed")
     parsed.where("reason is not null").select("file", "line_no", "reason").write.parquet(f"{out}/rejected")

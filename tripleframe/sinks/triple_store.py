@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframe.operators.layouts import SLOTS, encode_namespaces, sorted_copy
-from tripleframe.session import materialize
+from tripleframe.session import job_dir, materialize
 
 TRIPLES, ENCODED = "triples", "encoded"
 
@@ -22,13 +22,15 @@ def add_batch(triples: DataFrame, namespaces: DataFrame, path: str) -> DataFrame
     """Write distinct ``triples`` as a new batch of all layouts; returns them read back.
 
     The caller makes sure that the store lacks them. All batches of a store must be
-    encoded with the same ``namespaces``.
+    encoded with the same ``namespaces``. The batch is worked out once, in a job folder,
+    for all layouts.
     """
+    triples = materialize(triples.select(*SLOTS), job_dir(triples.sparkSession, "batch"))
     batch = f"batch=b{uuid.uuid4().hex}"
-    encoded = materialize(encode_namespaces(triples.select(*SLOTS), namespaces, keep=()), f"{path}/{ENCODED}/{batch}")
+    encoded = materialize(encode_namespaces(triples, namespaces, keep=()), f"{path}/{ENCODED}/{batch}")
     for slot in SLOTS:
         sorted_copy(encoded, slot).write.parquet(f"{path}/by_{slot}/{batch}")
-    return materialize(triples.select(*SLOTS), f"{path}/{TRIPLES}/{batch}")
+    return materialize(triples, f"{path}/{TRIPLES}/{batch}")
 
 
 def read_layout(spark: SparkSession, path: str, layout: str = TRIPLES) -> DataFrame:
