@@ -11,7 +11,7 @@ and that task holds at most ``offset + limit`` rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripleframe.functions.terms import comparable_number, is_blank, is_iri, is_literal
 from tripleframe.operators.cleaning import deskolem_term
-from tripleframe.session import job_dir, materialize
+from tripleframe.session import job_dir, materialize, task_count
 
 _LOCAL_BITS = 33
 
@@ -104,24 +104,27 @@ def slice_rows(solutions: DataFrame, keys: Sequence[Column], offset: int = 0,
 
 
 def assign_positions(df: DataFrame, keys: Sequence[Column], group_cols: Sequence[str] = (),
-                     name: str = "pos", work_dir: str | None = None) -> DataFrame:
+                     name: str = "pos", work_dir: str | None = None,
+                     per_group: Mapping[str, Column] | None = None) -> DataFrame:
     """Give every row its 1-based position in ``keys`` order (within ``group_cols``).
 
     The table is range-partitioned and sorted, so a hot group spreads over
     many tasks. Each row records its partition and local index; the sorted
     table is written once (lineage cut, and the same split is used for counts
     and positions); a small table of per-partition counts gives each
-    (group, partition) the number of rows before it.
+    (group, partition) the number of rows before it. That table is stored too, so its
+    size is known when it is joined, and the rows need not move again. ``per_group``
+    adds columns that follow from the group; they are worked out in the small table.
     """
     spark = df.sparkSession
     order = [F.col(c).asc() for c in group_cols] + list(keys)
-    tagged = (df.orderBy(*order)
+    tagged = (df.repartitionByRange(task_count(df), *order).sortWithinPartitions(*order)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn(
         "__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), _LOCAL_BITS))
     path = work_dir or job_dir(spark, "positions")
-    tagged = materialize(tagged.drop("__mid"), path)
+    tagged = materialize(tagged.drop("__mid"), f"{path}/rows")
     gcols = list(group_cols)
     counts = tagged.groupBy(*gcols, "__pid").agg(F.count(F.lit(1)).alias("__n"),
                                                  F.min("__local").alias("__first"))
@@ -129,7 +132,8 @@ def assign_positions(df: DataFrame, keys: Sequence[Column], group_cols: Sequence
     offsets = counts.withColumn(
         "__before", F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)))
     offsets = offsets.select(*gcols, "__pid", F.coalesce("__before", F.lit(0)).alias("__before"),
-                             "__first")
+                             "__first").withColumns(dict(per_group or {}))
+    offsets = materialize(offsets, f"{path}/offsets")
     joined = tagged.join(offsets, on=[*gcols, "__pid"], how="inner")
     return (joined.withColumn(name, F.col("__before") + F.col("__local") - F.col("__first") + 1)
             .drop("__pid", "__local", "__before", "__first"))
