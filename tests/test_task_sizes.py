@@ -5,6 +5,7 @@ from conftest import triples_df
 from pyspark.sql import functions as F
 
 from tripleframe import session
+from tripleframe.operators import layouts as L
 from tripleframe.operators import solutions as S
 
 
@@ -25,3 +26,8 @@ def test_positions_are_found_in_small_sorts(spark, tmp_path, small_tasks):
     ranked = S.assign_positions(graph(spark), [F.col("o")], ["p"], work_dir=str(tmp_path / "work"))
     assert [r.pos for r in ranked.where("p = '<http://p/0>'").orderBy("o").collect()] == list(range(1, 501))
     assert largest_file(spark.read.parquet(str(tmp_path / "work" / "rows"))) < 200
+
+
+def test_predicate_order_is_made_in_small_sorts(spark, tmp_path, small_tasks):
+    assert L.write_by_predicate(graph(spark), str(tmp_path / "t")) == 1000
+    assert largest_file(spark.read.parquet(str(tmp_path / "t"))) < 200

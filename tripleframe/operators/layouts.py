@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripleframe.operators.cleaning import known_namespaces
+from tripleframe.session import task_count
 
 SLOTS = ("s", "p", "o")
 
@@ -251,7 +252,7 @@ def write_by_predicate(triples: DataFrame, path: str, partitions: int | None = N
     let a filter on the predicate skip the other files. ``path`` must not exist yet.
     """
     keys = ("p", "s", "o")
-    ranged = triples.repartitionByRange(partitions, *keys) if partitions else triples.repartitionByRange(*keys)
+    ranged = triples.repartitionByRange(partitions or task_count(triples), *keys)
     obs = Observation("rows_by_predicate")
     # Observed after the range exchange: the sampling pass that picks the
     # range bounds reads the input too, and must not be counted.
