@@ -28,6 +28,12 @@ def test_positions_are_found_in_small_sorts(spark, tmp_path, small_tasks):
     assert largest_file(spark.read.parquet(str(tmp_path / "work" / "rows"))) < 200
 
 
+def test_sorted_copies_are_made_in_small_sorts(spark, tmp_path, small_tasks):
+    names = spark.createDataFrame([(1, "s", "http://s/")], "ns_id int, prefix string, namespace string")
+    paths = L.write_sorted_copies(L.encode_namespaces(graph(spark), names), str(tmp_path))
+    assert all(largest_file(spark.read.parquet(path)) < 200 for path in paths.values())
+
+
 def test_predicate_order_is_made_in_small_sorts(spark, tmp_path, small_tasks):
     assert L.write_by_predicate(graph(spark), str(tmp_path / "t")) == 1000
     assert largest_file(spark.read.parquet(str(tmp_path / "t"))) < 200

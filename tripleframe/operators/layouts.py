@@ -175,12 +175,11 @@ def sorted_copy(encoded: DataFrame, slot: str, partitions: int | None = None) ->
     """The encoded table range-partitioned and sorted on one slot's (id, local).
 
     The other two terms follow as sort keys, so the rows of a frequent term (a common
-    predicate, say) are split over many partitions. Spark picks their number by default.
+    predicate, say) are split over many partitions. By default their number follows from the row count.
     """
     order = [slot, *[other for other in SLOTS if other != slot]]
     keys = [F.col(f"{name}_{part}") for name in order for part in ("ns", "local")]
-    ranged = encoded.repartitionByRange(partitions, *keys) if partitions else encoded.repartitionByRange(*keys)
-    return ranged.sortWithinPartitions(*keys)
+    return encoded.repartitionByRange(partitions or task_count(encoded), *keys).sortWithinPartitions(*keys)
 
 
 def write_sorted_copies(encoded: DataFrame, out_dir: str, partitions: int | None = None) -> dict[str, str]:
