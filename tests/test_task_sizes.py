@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tripleframe import session
 from tripleframe.operators import layouts as L
 from tripleframe.operators import solutions as S
+from tripleframe.plans.graph_queries import void_statistics
 
 
 @pytest.fixture
@@ -37,3 +38,11 @@ def test_sorted_copies_are_made_in_small_sorts(spark, tmp_path, small_tasks):
 def test_predicate_order_is_made_in_small_sorts(spark, tmp_path, small_tasks):
     assert L.write_by_predicate(graph(spark), str(tmp_path / "t")) == 1000
     assert largest_file(spark.read.parquet(str(tmp_path / "t"))) < 200
+
+
+def test_statistics_deal_out_the_terms(spark, tmp_path, small_tasks):
+    rows = graph(spark).union(triples_df(spark, [("<http://s/000>", "<http://p/0>", None)]))
+    rows.selectExpr("s subject", "p predicate", "o object", "'x' source").write.parquet(str(tmp_path / "graph_triples.parquet"))
+    found = void_statistics(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("<http://p/0>", 501, 250, 500), ("<http://p/1>", 500, 250, 500)}
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
