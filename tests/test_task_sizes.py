@@ -8,6 +8,7 @@ from tripleframe import session
 from tripleframe.operators import layouts as L
 from tripleframe.operators import solutions as S
 from tripleframe.plans.graph_queries import void_statistics
+from tripleframe.sinks.rdf_text import jsonld_nodes
 
 
 @pytest.fixture
@@ -40,6 +41,12 @@ def test_predicate_order_is_made_in_small_sorts(spark, tmp_path, small_tasks):
     assert largest_file(spark.read.parquet(str(tmp_path / "t"))) < 200
 
 
+def test_nodes_are_put_together_in_small_groups(spark, tmp_path, small_tasks):
+    jsonld_nodes(graph(spark)).write.parquet(str(tmp_path / "nodes"))
+    nodes = spark.read.parquet(str(tmp_path / "nodes"))
+    assert nodes.count() == 500 and largest_file(nodes) < 100
+
+
 def test_statistics_deal_out_the_terms(spark, tmp_path, small_tasks):
     rows = graph(spark).union(triples_df(spark, [("<http://s/000>", "<http://p/0>", None)]))
     rows.selectExpr("s subject", "p predicate", "o object", "'x' source").write.parquet(str(tmp_path / "graph_triples.parquet"))

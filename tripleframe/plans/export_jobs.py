@@ -14,7 +14,7 @@ from tripleframe.operators import cleaning as C
 from tripleframe.operators import patterns as P
 from tripleframe.operators.cleaning import header_namespaces
 from tripleframe.operators import solutions as S
-from tripleframe.session import job_dir, materialize, union_all
+from tripleframe.session import job_dir, materialize, task_count, union_all
 from tripleframe.sinks import rdf_text as W
 from tripleframe.sinks.files import write_files
 from tripleframe.sources.tables import read_graph_triples, read_table
@@ -78,7 +78,8 @@ def write_trig(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_jsonld(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid triples as one JSON-LD node per subject, one node per line."""
     out = job_dir(spark, "jsonld_export")
-    nodes = materialize(W.jsonld_nodes(_valid_triples(spark, tables_dir)), f"{out}/nodes_table")
+    partitions = task_count(read_graph_triples(spark, tables_dir))
+    nodes = materialize(W.jsonld_nodes(_valid_triples(spark, tables_dir), partitions), f"{out}/nodes_table")
     W.write_lines(nodes.select("node"), f"{out}/jsonld")
     return nodes
 
