@@ -5,6 +5,7 @@ from conftest import triples_df
 from pyspark.sql import functions as F
 
 from tripleframe import session
+from tripleframe.operators import fragments as FR
 from tripleframe.operators import layouts as L
 from tripleframe.operators import solutions as S
 from tripleframe.plans.graph_queries import void_statistics
@@ -53,3 +54,11 @@ def test_statistics_deal_out_the_terms(spark, tmp_path, small_tasks):
     found = void_statistics(spark, str(tmp_path))
     assert {tuple(r) for r in found.collect()} == {("<http://p/0>", 501, 250, 500), ("<http://p/1>", 500, 250, 500)}
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+
+
+def test_published_pages_are_put_together_in_small_groups(spark, tmp_path, small_tasks):
+    names = spark.createDataFrame([(1, "s", "http://s/")], "ns_id int, prefix string, namespace string")
+    rows = graph(spark)
+    FR.publish_pages(FR.checked_pages(rows, names, 5), FR.fragment_metadata(rows, 5)).write.parquet(str(tmp_path / "site"))
+    site = spark.read.parquet(str(tmp_path / "site"))
+    assert site.agg(F.sum("triples")).first()[0] == 1000 and largest_file(site) < 50

@@ -19,6 +19,7 @@ from tripleframe.functions.terms import XSD_INTEGER, lexical, percent_decode, pe
 from tripleframe.operators.cleaning import expand_prefixes, validate_triples
 from tripleframe.operators.patterns import pattern_condition
 from tripleframe.operators.solutions import assign_positions, slice_rows
+from tripleframe.session import task_count
 from tripleframe.vocab import HYDRA, RDF, VOID, hydra, rdf, void
 
 DEFAULT_PAGE_SIZE = 100
@@ -49,6 +50,11 @@ def fragment_url(base: str, params: Sequence[tuple[str, Column]], page: Column |
     return F.concat(F.lit(base), *pieces)
 
 
+def page_url(fragment: Column, page: Column) -> Column:
+    """The URL of a page, given that of its fragment."""
+    return F.concat(fragment, F.lit("&page="), page.cast("string"))
+
+
 def page_of(triples: DataFrame, pattern: tuple, page: int, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Page ``page`` (1-based) of a pattern's matches in s, p, o order, with positions.
 
@@ -67,12 +73,12 @@ def fragment_pages(triples: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
     large share of the graph (such as rdf:type) is split over many tasks.
     """
     keys = [F.col("s").asc_nulls_first(), F.col("o").asc_nulls_first()]
-    ranked = assign_positions(triples.select("s", "p", "o"), keys, group_cols=["p"])
+    fragment = fragment_url(base, [("predicate", F.col("p"))], None)
+    ranked = assign_positions(triples.select("s", "p", "o"), keys, group_cols=["p"], per_group={"fragment": fragment})
     page = F.ceil(F.col("pos") / F.lit(page_size)).cast("long")
     return ranked.select(
         F.col("s").alias("subject"), F.col("p").alias("predicate"), F.col("o").alias("object"),
-        page.alias("page"),
-        fragment_url(base, [("predicate", F.col("p"))], page).alias("page_url"))
+        page.alias("page"), page_url(F.col("fragment"), page).alias("page_url"))
 
 
 def fragment_metadata(triples: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
@@ -85,15 +91,16 @@ def fragment_metadata(triples: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
     """
     totals = triples.groupBy("p").agg(F.count(F.lit(1)).alias("total"))
     n_pages = F.ceil(F.col("total") / F.lit(page_size)).cast("long")
-    blocks = totals.select("p", "total", F.explode(F.sequence(
+    fragment = fragment_url(base, [("predicate", F.col("p"))], None).alias("fragment")
+    blocks = totals.select("p", "total", fragment, F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((n_pages - 1) / PAGES_PER_BLOCK).cast("long"))).alias("block"))
     first = F.col("block") * PAGES_PER_BLOCK
-    pages = blocks.repartition("p", "block").select("p", "total", F.explode(F.sequence(
+    pages = blocks.repartition("p", "block").select("p", "total", "fragment", F.explode(F.sequence(
         first + 1, F.least(first + PAGES_PER_BLOCK, n_pages))).alias("page"))
     n = F.col("page")
 
     def url(k: Column) -> Column:
-        return fragment_url(base, [("predicate", F.col("p"))], k)
+        return page_url(F.col("fragment"), k)
 
     return pages.select(
         F.col("p").alias("predicate"), n.alias("page"), url(n).alias("url"), F.col("total"),
@@ -170,9 +177,14 @@ def turtle_line(s: Column, p: Column, o: Column) -> Column:
 def checked_pages(triples: DataFrame, namespaces: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
                   base: str = FRAGMENT_BASE) -> DataFrame:
     """The triples of every page with full IRIs, and the ``reason`` why one cannot be published."""
-    pages = fragment_pages(triples, page_size, base).select(
+    return check_pages(fragment_pages(triples, page_size, base), namespaces)
+
+
+def check_pages(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """:func:`checked_pages` of rows that already have their pages."""
+    terms = pages.select(
         "page_url", F.col("subject").alias("s"), F.col("predicate").alias("p"), F.col("object").alias("o"))
-    return validate_triples(expand_prefixes(pages, namespaces))
+    return validate_triples(expand_prefixes(terms, namespaces))
 
 
 def publish_pages(checked: DataFrame, meta: DataFrame, base: str = FRAGMENT_BASE,
@@ -182,16 +194,22 @@ def publish_pages(checked: DataFrame, meta: DataFrame, base: str = FRAGMENT_BASE
     ``checked`` comes from :func:`checked_pages`, ``meta`` from :func:`fragment_metadata`.
     ``triples`` is the number of distinct triples on the page. Each document is put
     together from at most a page of lines plus a fixed number, so groups are bounded.
+    The triples are dealt out by page once; finding the distinct ones and joining the
+    metadata then happens where they are.
     """
-    data = checked.where(F.col("reason").isNull()).select("page_url", "s", "p", "o").distinct()
-    lines = (data.withColumn("is_data", F.lit(1)).unionByName(page_triples(meta).withColumn("is_data", F.lit(0)))
-             .select("page_url", "is_data", turtle_line(F.col("s"), F.col("p"), F.col("o")).alias("line")))
-    url = F.col("page_url")
+    line = turtle_line(F.col("s"), F.col("p"), F.col("o")).alias("line")
+    data = checked.where(F.col("reason").isNull()).select("page_url", "s", "p", "o")
+    n = task_count(checked)
+    stated = (data.repartition(n, "page_url").distinct().select("page_url", line)
+              .groupBy("page_url").agg(F.collect_list("line").alias("stated")))
+    links = (page_triples(meta).select("page_url", line).repartition(n, "page_url")
+             .groupBy("page_url").agg(F.collect_list("line").alias("links")))
+    url, none = F.col("page_url"), F.array().cast("array<string>")
     described = dataset_description(url, base) if describe_dataset else F.lit("")
-    return lines.groupBy("page_url").agg(
-        F.sum("is_data").alias("triples"), F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("lines")
-    ).select(url.alias("url"), page_path(url).alias("path"), "triples",
-             F.concat(F.lit(TURTLE_PREFIXES), "lines", F.lit("\n"), F.lit(search_form(base)), described).alias("body"))
+    lines = F.array_join(F.sort_array(F.concat("links", F.coalesce("stated", none))), "\n")
+    return links.join(stated, "page_url", "left").select(
+        url.alias("url"), page_path(url).alias("path"), F.size(F.coalesce("stated", none)).cast("long").alias("triples"),
+        F.concat(F.lit(TURTLE_PREFIXES), lines, F.lit("\n"), F.lit(search_form(base)), described).alias("body"))
 
 
 def serve_fragment(triples: DataFrame, subject: str | None, predicate: str | None,
