@@ -24,17 +24,25 @@ def _marked(term: str) -> Column:
 
 
 def page_digests(triples: DataFrame, page_size: int = FR.DEFAULT_PAGE_SIZE) -> DataFrame:
-    """``predicate, page, url, digest`` of each page of the predicate fragments.
+    """``predicate, page, url, digest`` of each page of the predicate fragments."""
+    return digest_pages(FR.fragment_pages(triples, page_size))
+
+
+def digest_pages(pages: DataFrame) -> DataFrame:
+    """:func:`page_digests` of rows that already have their pages.
 
     The digest covers the page's subjects and objects, whatever their order, and the
-    fragment's total, from which the links follow. A page is at most ``page_size`` hashes.
+    fragment's total, from which the links follow. It rests on sums of the rows' hashes,
+    so that only a few numbers per page leave the task that reads its rows.
     """
-    rows = FR.fragment_pages(triples, page_size).select(
-        "predicate", "page", F.col("page_url").alias("url"), F.sha2(F.concat(_marked("subject"), _marked("object")), 256).alias("row"))
-    pages = rows.groupBy("predicate", "page", "url").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    totals = triples.groupBy(F.col("p").alias("predicate")).agg(F.count("*").alias("total"))
-    return pages.join(totals, "predicate").select(
-        "predicate", "page", "url", F.sha2(F.concat_ws(" ", F.col("total").cast("string"), "rows"), 256).alias("digest"))
+    row = F.sha2(F.concat(_marked("subject"), _marked("object")), 256)
+    parts = [F.conv(row.substr(start, 12), 16, 10).cast("long") for start in range(1, 61, 12)]
+    sums = pages.groupBy("predicate", "page").agg(F.count("*").alias("rows"), *(F.sum(part).alias(f"sum{i}") for i, part in enumerate(parts)))
+    totals = sums.groupBy("predicate").agg(F.sum("rows").alias("total"))
+    fragment = FR.fragment_url(FR.FRAGMENT_BASE, [("predicate", F.col("predicate"))], None)
+    return sums.join(totals.withColumn("fragment", fragment), "predicate").select(
+        "predicate", "page", FR.page_url(F.col("fragment"), F.col("page")).alias("url"),
+        F.sha2(F.concat_ws(" ", "total", "rows", *(f"sum{i}" for i in range(len(parts)))), 256).alias("digest"))
 
 
 def compare_publications(last: DataFrame, new: DataFrame) -> DataFrame:
@@ -52,11 +60,14 @@ def publish_changes(triples: DataFrame, namespaces: DataFrame, last: DataFrame |
     Only documents of new and changed pages are written. Pass the publication as ``last``
     next time.
     """
-    digests = materialize(page_digests(triples, page_size), f"{out}/digests")
+    pages = FR.fragment_pages(triples, page_size)
+    digests = materialize(digest_pages(pages), f"{out}/digests")
     known = digests.limit(0).withColumn("folder", F.lit("")) if last is None else last
     statuses = materialize(compare_publications(known, digests), f"{out}/statuses")
     fresh = statuses.where(F.col("status").isin(NEW, CHANGED)).select("url")
-    checked = FR.checked_pages(triples, namespaces, page_size).join(fresh.withColumnRenamed("url", "page_url"), "page_url", "left_semi")
+    # Stored first: a filter on the reason would otherwise check every row a second time.
+    checked = materialize(FR.check_pages(pages.join(fresh.withColumnRenamed("url", "page_url"), "page_url", "left_semi"), namespaces),
+                          f"{out}/checked")
     documents = FR.publish_pages(checked, FR.fragment_metadata(triples, page_size).join(fresh, "url", "left_semi"))
     write_files(documents, f"{out}/site", "path", "body")
     kept = statuses.where(F.col("status") == SAME).select("url").join(known.select("url", "folder"), "url")
