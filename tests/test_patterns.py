@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import triples_df
@@ -46,6 +47,27 @@ def test_match_graph_is_order_independent(spark):
     assert P.match_graph(g, []).count() == 1
 
 
+STAR = [("?u", f"<{p}>", f"?{p}") for p in ("land", "name", "age", "mail")]
+
+
+def star_rows():
+    """One subject with eight values per predicate, one of them twice, beside ordinary subjects."""
+    rows = [("", p, f'"{i}"') for _, p, _ in STAR for i in (*range(7), 0)]
+    return rows + [(f"<u{i}>", p, f'"{i}"') for _, p, _ in STAR for i in range(5)] + [("", "<name>", None), ("<u9>", "<name>", '"9"')]
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_star_in_blocks_has_the_solutions_of_the_join(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(P, "SOLUTIONS_PER_BLOCK", 100)
+    monkeypatch.setattr(P, "ROWS_PER_TASK", few)
+    g = triples_df(spark, star_rows())
+    for n, patterns in enumerate([STAR, [*STAR[:3], ("?u", "<mail>", '"0"')], [*STAR[:3], ("?u", "<mail>", "?name")],
+                                  [("_:x", p, o) for _, p, o in STAR]]):
+        want = P.match_graph(g, patterns)
+        got = P.match_star(g, patterns, str(tmp_path / str(n)))
+        assert got.columns == want.columns and bag(got) == bag(want)
+
+
 def test_join_pattern_unbound_takes_right_value(spark):
     g = triples_df(spark, ROWS)
     left = spark.createDataFrame([("<u1>", "<u2>"), ("<u9>", None)], "x string, b string")

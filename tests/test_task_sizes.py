@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from tripleframe import session
 from tripleframe.operators import fragments as FR
 from tripleframe.operators import layouts as L
+from tripleframe.operators import patterns as P
 from tripleframe.operators import solutions as S
 from tripleframe.plans.graph_queries import void_statistics
+from tripleframe.plans.workload_jobs import SHAPES, answer_workload
 from tripleframe.sinks.rdf_text import jsonld_nodes
 
 
@@ -62,3 +64,12 @@ def test_published_pages_are_put_together_in_small_groups(spark, tmp_path, small
     FR.publish_pages(FR.checked_pages(rows, names, 5), FR.fragment_metadata(rows, 5)).write.parquet(str(tmp_path / "site"))
     site = spark.read.parquet(str(tmp_path / "site"))
     assert site.agg(F.sum("triples")).first()[0] == 1000 and largest_file(site) < 50
+
+
+def test_solutions_of_one_subject_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "SOLUTIONS_PER_BLOCK", 100, raising=False)
+    star = SHAPES["S"]
+    rows = triples_df(spark, [("", p, f'"{i}"') for _, p, _ in star[1] for i in range(8)])
+    answers = answer_workload(rows, {"S": star}, str(tmp_path))
+    assert {tuple(r) for r in answers.collect()} == {("S", f'"{i}"', 8 ** 3) for i in range(8)}
+    assert largest_file(spark.read.parquet(str(tmp_path / "S"))) <= 100

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleframe.operators.patterns import Pattern, match_graph
+from tripleframe.operators.patterns import Pattern, is_star, match_graph, match_star
 from tripleframe.plans import graph_queries as GQ
 from tripleframe.session import job_dir, materialize, union_all
 from tripleframe.sources.tables import read_graph_triples
@@ -36,7 +36,8 @@ def answer_workload(triples: DataFrame, shapes: dict[str, tuple[str, list]], out
     """
     counts = []
     for shape, (predicate, patterns) in shapes.items():
-        solutions = materialize(match_graph(triples, patterns).where("constant is not null"), f"{out}/{shape}")
+        matched = match_star(triples, patterns, f"{out}/{shape}_parts") if is_star(patterns) else match_graph(triples, patterns)
+        solutions = materialize(matched.where("constant is not null"), f"{out}/{shape}")
         asked = triples.where((F.col("p") == predicate) & F.col("o").isNotNull()).select(F.col("o").alias("constant")).distinct()
         found = solutions.groupBy("constant").agg(F.count("*").alias("results"))
         counts.append(asked.join(found, "constant", "left").select(
