@@ -77,6 +77,19 @@ def test_join_pattern_unbound_takes_right_value(spark):
         ("<u9>", "<u2>", '"Bo"'): 1, ("<u9>", "<u4>", '"Cy"'): 1})
 
 
+@pytest.mark.parametrize("few", [7, 1000])
+def test_rows_with_and_without_a_value_meet_their_matches(spark, monkeypatch, few):
+    monkeypatch.setattr(P, "SOLUTIONS_PER_BLOCK", 20)
+    monkeypatch.setattr(P, "ROWS_PER_TASK", few)
+    left = [("<a>", "1", None), ("<a>", "1", None), (None, "2", "<c1>"), ("<b>", None, "<c0>"), ("<b>", "3", "<none>")]
+    right = [(f"<c{i % 9}>", f"<k{i % 5}>") for i in range(30)] + [("", "<k>"), ("<c0>", "<k0>")]
+    want = Counter((u, n, c, k) for u, n, known in left for c, k in right if known in (None, c))
+    a, b = spark.createDataFrame(left, "u string, n string, c string"), spark.createDataFrame(right, "c string, k string")
+    assert bag(P.extend_bindings(a, b)) == want
+    assert bag(P.extend_bindings(a.where("c is not null"), b)) == Counter({r: n for r, n in want.items() if r[0] != "<a>"})
+    assert P.extend_bindings(a, b.limit(0)).count() == 0
+
+
 def test_optional_filter_stays_inside(spark):
     g = triples_df(spark, ROWS)
     names = P.match_pattern(g, ("?u", "<name>", "?n"))

@@ -38,3 +38,7 @@ def test_scan_reads_only_needed_columns(spark, tables_dir):
 def test_derived_graph_prunes_unused_tables(spark, tables_dir):
     plan = plan_text(OG.flagship_orders_query(spark, tables_dir))
     assert "lineitem.parquet" not in plan and "documents.parquet" not in plan
+
+
+def test_joins_with_unbound_variables_read_the_graph_once_per_pattern(spark, tables_dir):
+    assert "graph_triples" not in plan_text(GQ.join_pattern_query(spark, tables_dir))

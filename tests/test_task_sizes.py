@@ -73,3 +73,12 @@ def test_solutions_of_one_subject_are_made_by_many_tasks(spark, tmp_path, monkey
     answers = answer_workload(rows, {"S": star}, str(tmp_path))
     assert {tuple(r) for r in answers.collect()} == {("S", f'"{i}"', 8 ** 3) for i in range(8)}
     assert largest_file(spark.read.parquet(str(tmp_path / "S"))) <= 100
+
+
+def test_matches_of_an_unbound_variable_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "SOLUTIONS_PER_BLOCK", 100)
+    left = spark.range(40).selectExpr("id", "cast(null as string) c").coalesce(1)
+    right = spark.range(50).selectExpr("cast(id as string) c", "id k").coalesce(1)
+    P.extend_bindings(left, right).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert rows.distinct().count() == 2000 and largest_file(rows) <= 200

join_pattern: read each pattern once when a shared variable can be unbound

Symptom: join_pattern's CPU time grew faster than its input, as Spark read the whole graph again for every partition of the users whose city is unbound.
Evidence: on the large input (3.7 million triples) the profiler counted 22.1 million rows read for three patterns, 12.4 million of them in the stage with the Cartesian product. On 22 million triples it was 419 million rows.
Fix: both sides of the join are worked out once and stored, and the product is made from the stored rows, dealt to tasks by the number of solutions.
Effect: at 1 GB of input CPU 713 -> 437 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 20.86 -> 1.77 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 110 -> 71 MB; at 6 GB of input CPU 14850 -> 5154 s, shuffle 0.40 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 701.90 -> 10.53 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 236 -> 168 MB; with hot keys, at 1 GB of input CPU 584 -> 338 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 19.20 -> 1.63 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 71 MB.

@@ -22,13 +22,13 @@ from operator import mul, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleframe.session import ROWS_PER_TASK, materialize
+from tripleframe.session import ROWS_PER_TASK, job_dir, materialize
 from tripleframe.sources.records import PredicateGraph
 
 Pattern = tuple[str | None, str | None, str | None]
 SLOTS = ("s", "p", "o")
 
-# Solutions of one subject that are made at a time, and the most tasks that share them.
+# Solutions of one subject or product that are made at a time, and the most tasks that share them.
 SOLUTIONS_PER_BLOCK = 1_000_000
 MOST_TASKS = 10_000
 
@@ -222,6 +222,20 @@ def cross_patterns(triples: DataFrame, first: Sequence[Pattern],
     return a.crossJoin(b)
 
 
+def stored_product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Product of two stored tables, dealt to tasks by the number of rows it has.
+
+    Spark makes a product from every pair of partitions and works both out again for each
+    pair. Partitions therefore hold nothing but rows to combine, and those of the smaller
+    table, which a task keeps, have at most ``ROWS_PER_TASK`` rows.
+    """
+    (n_few, few), (n_many, many) = sorted(((t.count(), t) for t in (left, right)), key=lambda pair: pair[0])
+    parts = max(1, -(-n_few // ROWS_PER_TASK))
+    tasks = min(-(-n_few * n_many // SOLUTIONS_PER_BLOCK), MOST_TASKS)
+    many = many.repartition(max(left.sparkSession.sparkContext.defaultParallelism, tasks // parts))
+    return many.crossJoin(few.repartition(parts).hint("shuffle_replicate_nl"))
+
+
 def join_pattern(left: DataFrame, triples: DataFrame, pattern: Pattern,
                  nullable: Sequence[str] | None = None) -> DataFrame:
     """Extend solutions with a pattern's matches.
@@ -229,8 +243,9 @@ def join_pattern(left: DataFrame, triples: DataFrame, pattern: Pattern,
     A shared variable that is unbound (NULL) in a left row takes the right
     value. Rows are split by which of the nullable shared variables are bound;
     each part is an equi-join on the variables it has bound, and the parts are
-    unioned. Variables not listed in ``nullable`` are treated as always bound,
-    which keeps the common case a single join.
+    unioned. All parts read both sides, which are therefore worked out once and
+    stored in a job folder. Variables not listed in ``nullable`` are treated as
+    always bound, which keeps the common case a single join.
     """
     right = match_pattern(triples, pattern)
     return extend_bindings(left, right, nullable)
@@ -244,6 +259,8 @@ def extend_bindings(left: DataFrame, right: DataFrame,
     out_cols = left.columns + [c for c in right.columns if c not in left.columns]
     if not nullable:
         return join_bindings(left, right).select(*out_cols)
+    out = job_dir(left.sparkSession, "bindings")
+    left, right = materialize(left, f"{out}/left"), materialize(right, f"{out}/right")
     parts = []
     n = len(nullable)
     for mask in range(1 << n):
@@ -257,7 +274,7 @@ def extend_bindings(left: DataFrame, right: DataFrame,
         if keys:
             joined = part_left.join(right, on=keys, how="inner")
         else:
-            joined = part_left.crossJoin(right)
+            joined = stored_product(part_left, right)
         parts.append(joined.select(*out_cols))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
