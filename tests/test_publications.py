@@ -2,7 +2,8 @@
 
 import os
 
-from tripleframe.operators.publications import publish_changes
+from tripleframe.operators.fragments import fragment_metadata
+from tripleframe.operators.publications import page_digests, publish_changes
 from tripleframe.session import job_dir
 
 
@@ -34,3 +35,23 @@ def test_only_changed_pages_are_written(spark):
 
     statuses, _ = publish_changes(second, namespaces, now, f"{out}/3", page_size=10)
     assert {r.status for r in statuses.collect()} == {"same"} and not files(f"{out}/3/site")
+
+
+def test_totals_are_taken_from_the_pages(spark):
+    rows = [(f"<s{i // 2}>", "<p>" if i % 3 else "<q>", None if i % 5 else f'"{i}"') for i in range(60)] + [("<s>", None, '"x"')] * 2
+    graph = spark.createDataFrame(rows, "s string, p string, o string")
+    digests = page_digests(graph, page_size=10)
+    assert "positions-" not in digests._jdf.queryExecution().toString()  # the table of all rows, read once before
+    assert {(r.predicate, r.page, r.total) for r in digests.collect()} == {("<p>", n, 40) for n in range(1, 5)} | {("<q>", 1, 20), ("<q>", 2, 20)}
+    totals = digests.selectExpr("predicate p", "total").distinct()
+    counted = fragment_metadata(graph.where("p is not null"), 10)
+    assert sorted(fragment_metadata(graph, 10, totals=totals).collect()) == sorted(counted.collect())
+
+
+def test_triples_without_a_predicate_are_on_no_page(spark):
+    namespaces = spark.createDataFrame([(1, "e", "http://e/")], "ns_id int, prefix string, namespace string")
+    graph = spark.createDataFrame([("<s>", "<p>", '"1"'), ("<s>", "<p>", '"1"'), ("<s>", None, '"1"')], "s string, p string, o string")
+    out = job_dir(spark, "site")
+    statuses, now = publish_changes(graph, namespaces, None, out)
+    assert [(r.predicate, r.page, r.status) for r in statuses.collect()] == [("<p>", 1, "new")]
+    assert now.count() == len(files(f"{out}/site")) == 1

@@ -82,14 +82,16 @@ def fragment_pages(triples: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
 
 
 def fragment_metadata(triples: DataFrame, page_size: int = DEFAULT_PAGE_SIZE,
-                      base: str = FRAGMENT_BASE) -> DataFrame:
+                      base: str = FRAGMENT_BASE, totals: DataFrame | None = None) -> DataFrame:
     """One row per page of each predicate fragment: count, page size and links.
 
     The count is an aggregate per predicate (partial counts before the
     shuffle), and pages are generated from it, so no triple moves. A frequent
-    predicate's pages are made in blocks, dealt to many tasks.
+    predicate's pages are made in blocks, dealt to many tasks. If the counts are
+    known already, pass them as ``totals`` (``p, total``), and no triple is read.
     """
-    totals = triples.groupBy("p").agg(F.count(F.lit(1)).alias("total"))
+    if totals is None:
+        totals = triples.groupBy("p").agg(F.count(F.lit(1)).alias("total"))
     n_pages = F.ceil(F.col("total") / F.lit(page_size)).cast("long")
     fragment = fragment_url(base, [("predicate", F.col("p"))], None).alias("fragment")
     blocks = totals.select("p", "total", fragment, F.explode(F.sequence(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframe.operators import fragments as FR
-from tripleframe.session import materialize
+from tripleframe.session import job_dir, materialize
 from tripleframe.sinks.files import write_files
 
 NEW, GONE, CHANGED, SAME = "new", "gone", "changed", "same"
@@ -24,7 +24,7 @@ def _marked(term: str) -> Column:
 
 
 def page_digests(triples: DataFrame, page_size: int = FR.DEFAULT_PAGE_SIZE) -> DataFrame:
-    """``predicate, page, url, digest`` of each page of the predicate fragments."""
+    """``predicate, page, url, digest, total`` of each page of the predicate fragments."""
     return digest_pages(FR.fragment_pages(triples, page_size))
 
 
@@ -33,16 +33,18 @@ def digest_pages(pages: DataFrame) -> DataFrame:
 
     The digest covers the page's subjects and objects, whatever their order, and the
     fragment's total, from which the links follow. It rests on sums of the rows' hashes,
-    so that only a few numbers per page leave the task that reads its rows.
+    so that only a few numbers per page leave the task that reads its rows. These are
+    stored in a job folder, as the totals would otherwise read all rows a second time.
     """
     row = F.sha2(F.concat(_marked("subject"), _marked("object")), 256)
     parts = [F.conv(row.substr(start, 12), 16, 10).cast("long") for start in range(1, 61, 12)]
     sums = pages.groupBy("predicate", "page").agg(F.count("*").alias("rows"), *(F.sum(part).alias(f"sum{i}") for i, part in enumerate(parts)))
+    sums = materialize(sums, job_dir(pages.sparkSession, "page_sums"))
     totals = sums.groupBy("predicate").agg(F.sum("rows").alias("total"))
     fragment = FR.fragment_url(FR.FRAGMENT_BASE, [("predicate", F.col("predicate"))], None)
     return sums.join(totals.withColumn("fragment", fragment), "predicate").select(
         "predicate", "page", FR.page_url(F.col("fragment"), F.col("page")).alias("url"),
-        F.sha2(F.concat_ws(" ", "total", "rows", *(f"sum{i}" for i in range(len(parts)))), 256).alias("digest"))
+        F.sha2(F.concat_ws(" ", "total", "rows", *(f"sum{i}" for i in range(len(parts)))), 256).alias("digest"), "total")
 
 
 def compare_publications(last: DataFrame, new: DataFrame) -> DataFrame:
@@ -68,7 +70,8 @@ def publish_changes(triples: DataFrame, namespaces: DataFrame, last: DataFrame |
     # Stored first: a filter on the reason would otherwise check every row a second time.
     checked = materialize(FR.check_pages(pages.join(fresh.withColumnRenamed("url", "page_url"), "page_url", "left_semi"), namespaces),
                           f"{out}/checked")
-    documents = FR.publish_pages(checked, FR.fragment_metadata(triples, page_size).join(fresh, "url", "left_semi"))
+    totals = digests.select(F.col("predicate").alias("p"), "total").distinct()
+    documents = FR.publish_pages(checked, FR.fragment_metadata(triples, page_size, totals=totals).join(fresh, "url", "left_semi"))
     write_files(documents, f"{out}/site", "path", "body")
     kept = statuses.where(F.col("status") == SAME).select("url").join(known.select("url", "folder"), "url")
     folders = kept.union(fresh.withColumn("folder", F.lit(f"{out}/site")))
