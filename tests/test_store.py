@@ -43,7 +43,10 @@ def test_a_batch_adds_only_new_triples_and_no_old_file_changes(spark):
         assert rows_of(L.decode_namespaces(triple_store.read_layout(spark, path, layout), namespaces)) == Counter(GRAPH)
     # A batch that was not finished does not count.
     L.encode_namespaces(graph(spark), namespaces).write.parquet(f"{path}/encoded/batch=bhalf")
-    assert triple_store.read_layout(spark, path, "encoded").count() == len(GRAPH)
+    graph(spark, [("<half>", "<p/x>", None)] * 2).write.parquet(f"{path}/triples/batch=bhalf")
+    L.encode_namespaces(graph(spark), namespaces).write.parquet(f"{path}/by_o/batch=bother")
+    for layout in ("triples", "encoded", "by_o"):
+        assert triple_store.read_layout(spark, path, layout).count() == len(GRAPH)
 
 
 def test_extended_graph(spark, tables_dir):
@@ -91,3 +94,15 @@ def test_a_batch_is_worked_out_once_for_all_layouts(spark):
     batch = graph(spark).withColumn("s", F.udf(count, "string")("s"))
     assert rows_of(triple_store.add_batch(batch, namespaces, job_dir(spark, "store"))) == Counter(GRAPH)
     assert seen.value == len(GRAPH)
+
+
+def test_each_row_of_a_batch_is_stored_once_per_layout(spark):
+    namespaces = spark.createDataFrame(NAMESPACES, "ns_id int, prefix string, namespace string")
+    path = job_dir(spark, "store")
+    folder = os.path.dirname(path).removeprefix("file:")
+    before = {*os.listdir(folder)}
+    added = triple_store.add_batch(graph(spark, GRAPH + [("<s>", "<p>", None), ("", "<p/x>", "")]), namespaces, path)
+    assert added.count() == len(GRAPH) + 2
+    assert triple_store.add_batch(added.limit(0), namespaces, path).count() == 0
+    assert {*os.listdir(folder)} - before == {os.path.basename(path)}
+    assert rows_of(triple_store.read_layout(spark, path)) == rows_of(added)
